@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from almoner.operators.skew import HotKeys, hot_keys, salted_join, with_group_values
-from almoner.session import materialize
+from almoner.operators.skew import hot_keys, salted_join, with_group_values
+from almoner.session import materialize, materialize_as_table
+
+EDGES_PER_TASK = 500_000
 
 
 def links_by_shared_key(memberships: DataFrame, node: str, key: str) -> DataFrame:
@@ -20,26 +26,28 @@ def links_by_shared_key(memberships: DataFrame, node: str, key: str) -> DataFram
     return _simple_edges(with_hub.withColumnRenamed(node, "b"))
 
 
-def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
+def with_component(
+    nodes: DataFrame, node: str, edges: DataFrame, edges_per_task: int = EDGES_PER_TASK
+) -> DataFrame:
     """Add ``component`` to distinct ``nodes``: a member that stands for all that are connected.
 
-    In each pass every node moves to whichever of itself and its neighbours hashes lowest, and the
-    edges move along. A quarter of the nodes are expected to go each time, whatever the graph's
-    shape, so even a long chain takes a logarithmic number of ever cheaper passes.
+    In each pass every node moves to the lowest-hashing node that any task sees it connected to,
+    and the edges move along. A fixed share of the nodes is expected to go each time, whatever the
+    graph's shape, so even a long chain takes a logarithmic number of ever cheaper passes. Edges
+    may lie in any task, so a hub's are never brought together.
     """
     passes = []
-    edges = materialize(edges)
     for seed in count():
-        if edges.isEmpty():
-            break
-        both_ways = edges.union(edges.select("b", "a"))
-        moves = materialize(_moves(both_ways, seed))
-        hot = hot_keys(both_ways, ["a"])
-        edges = materialize(_simple_edges(_follow(_follow(edges, "a", moves, hot), "b", moves, hot)))
+        edges = materialize_as_table(edges)
+        tasks = math.ceil(edges.count() / edges_per_task)
+        moves = materialize(_moves(edges.coalesce(max(tasks, 1)), seed, edges_per_task))
         passes.append(moves)
+        if tasks <= 1:
+            break
+        edges = _simple_edges(_follow(edges, ["a", "b"], moves))
 
-    labelled = nodes.withColumn("component", F.col(node))
-    return _follow(labelled, "component", _compose(passes)) if passes else labelled
+    final = _compose(passes).toDF(node, "component")
+    return nodes.join(final, node, "left").withColumn("component", F.coalesce("component", node))
 
 
 def _simple_edges(edges: DataFrame) -> DataFrame:
@@ -48,27 +56,59 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
 
 
-def _moves(both_ways: DataFrame, seed: int) -> DataFrame:
-    """(source, target) for each node that has a neighbour with a lower hash than its own."""
-    own, neighbour = (F.xxhash64(F.lit(seed), end) for end in "ab")
+def _moves(edges: DataFrame, seed: int, edges_at_once: int) -> DataFrame:
+    """(source, target) for each node that is seen connected to one with a lower hash."""
+
+    # Nested functions travel to the executors by value, so those need not have this package.
+    def lowest_connected(piece: pa.Table) -> pa.Table:
+        ends = pa.concat_arrays(piece["a"].chunks + piece["b"].chunks).dictionary_encode()
+        names, numbers = ends.dictionary, ends.indices.to_numpy()
+        hashes = np.empty(len(names), dtype=np.int64)
+        hashes[numbers] = np.concatenate([piece["hash_a"], piece["hash_b"]])
+        by_hash = np.argsort(hashes, kind="stable")
+        a, b = np.split(np.argsort(by_hash)[numbers], 2)
+        root = np.arange(len(names))
+        while (root[a] != root[b]).any():
+            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+            while (root != root[root]).any():
+                root = root[root]
+        moved = root != np.arange(len(names))
+        return pa.table(
+            {"source": names.take(by_hash[moved]), "target": names.take(by_hash[root[moved]])}
+        )
+
+    def in_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        piece = []
+        for batch in batches:
+            piece.append(batch)
+            if sum(map(len, piece)) >= edges_at_once:
+                yield from lowest_connected(pa.Table.from_batches(piece)).to_batches()
+                piece = []
+        if piece:
+            yield from lowest_connected(pa.Table.from_batches(piece)).to_batches()
+
+    hashed = edges.withColumns({f"hash_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
     return (
-        both_ways.where(neighbour < own)
-        .groupBy(F.col("a").alias("source"))
-        .agg(F.min_by("b", neighbour).alias("target"))
+        hashed.mapInArrow(in_pieces, edges.toDF("source", "target").schema)
+        .groupBy("source")
+        .agg(F.min_by("target", F.xxhash64(F.lit(seed), "target")).alias("target"))
     )
 
 
-def _follow(df: DataFrame, column: str, moves: DataFrame, hot: HotKeys = ()) -> DataFrame:
-    """Replace the nodes in ``column`` by where they move to, if they move."""
-    lookup = moves.select(F.col("source").alias(column), F.col("target").alias("_moved"))
-    moved = salted_join(df, lookup, [column], hot_left=hot)
-    return moved.withColumn(column, F.coalesce("_moved", column)).select(*df.columns)
+def _follow(df: DataFrame, columns: list[str], moves: DataFrame) -> DataFrame:
+    """Replace the nodes in ``columns`` by where they move to, if they move."""
+    moved = df
+    for column in columns:
+        lookup = moves.toDF(column, "_target")
+        moved = salted_join(moved, lookup, [column], hot_left=hot_keys(df, [column]))
+        moved = moved.withColumn(column, F.coalesce("_target", column)).select(*df.columns)
+    return moved
 
 
 def _compose(passes: list[DataFrame]) -> DataFrame:
     """One move per node that does what all passes do in turn, built from the smallest up."""
     later = passes[-1]
     for moves in reversed(passes[:-1]):
-        continued = _follow(moves, "target", later, hot_keys(moves, ["target"]))
-        later = materialize(continued.unionByName(later.join(moves, "source", "left_anti")))
+        only_later = later.join(moves, "source", "left_anti")
+        later = materialize_as_table(_follow(moves, ["target"], later).unionByName(only_later))
     return later

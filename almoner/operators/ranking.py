@@ -35,12 +35,16 @@ def rank_rows(
     the shared folder, so the numbers cannot change if an executor is lost. One count per
     partition then says where each partition's numbers start. Only ``keep`` columns are written.
     """
+    kept = df.columns if keep is None else keep
     numbered = materialize(
         # Rows that tie on the whole order can be split by where they came from, so even a
         # large group of copies is not forced into one range.
         df.withColumn("_origin", F.spark_partition_id())
+        # A sort reads its input twice, first to sample it. With a shuffle in between, the
+        # joins and aggregations that make ``df`` run only once.
+        .repartition("_origin", *kept)
         .orderBy(*order, "_origin")
-        .select(*(df.columns if keep is None else keep), F.monotonically_increasing_id().alias(name))
+        .select(*kept, F.monotonically_increasing_id().alias(name))
     )
     partition = F.shiftright(name, ROW_BITS).cast("int")
     sizes = dict(numbered.groupBy(partition).count().collect())

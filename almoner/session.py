@@ -60,6 +60,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_as_table(df: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet, whose true size Spark then plans with.
+
+    Use this in loops. A checkpoint inherits its plan's estimated size, which every join
+    multiplies, until after a dozen passes the planner spends hours on the digits.
+    """
+    path = new_shared_folder(df.sparkSession)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks a shuffle is spread over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

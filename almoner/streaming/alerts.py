@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from almoner.codes import MAJOR, PERSON
 from almoner.functions.predicates import has_level, is_active, is_hard_credit
 from almoner.operators.skew import HotKeys, hot_keys, salted_join
+from almoner.session import materialize
 from almoner.sources.store import Delivery, TableStore
 from almoner.streaming.running import run_stream
 
@@ -33,11 +34,8 @@ def follow_major_gifts(
         )
 
     def write(batch: DataFrame, delivery: Delivery) -> None:
-        batch.persist()
-        try:
-            part = store.stage(ALERTS, alerts_for(batch, hot_keys(batch, [PERSON])))
-        finally:
-            batch.unpersist()
+        gifts = materialize(batch)
+        part = store.stage(ALERTS, alerts_for(gifts, hot_keys(gifts, [PERSON])))
         store.commit(append=[part], delivery=delivery)
 
     store.create_if_absent({ALERTS: alerts_for(unseen).schema})

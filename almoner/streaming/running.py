@@ -34,12 +34,14 @@ def run_stream(
     Without ``every`` this handles what has arrived and returns. With an interval such as
     '1 minute' it runs until the query is stopped. Spark's progress is kept inside the store, so
     a later run resumes there; a batch that Spark replays after a stop is not written again.
+
+    Spark saves a batch's state as its rows are consumed. So ``write`` must consume each row of a
+    stateful stream once, and should materialize the batch before a join, which might skip some.
     """
 
     def write_once(batch: DataFrame, number: int) -> None:
         delivery = Delivery(name, number)
         if store.is_applied(delivery):
-            # Spark saves a batch's state only while its rows are consumed.
             batch.write.format("noop").mode("append").save()
         else:
             write(batch, delivery)

@@ -1,0 +1,28 @@
+"""Stopping a job at the worst moments: just before or just after it commits."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import count
+
+import pytest
+
+from almoner.sources.store import TableStore
+
+
+@contextmanager
+def stopped_at_commit(number: int = 1, *, after: bool = False) -> Iterator[None]:
+    """Expect the job in the block to die at its ``number``-th commit."""
+    commit, calls = TableStore.commit, count(1)
+
+    def stopping(store: TableStore, **changes) -> None:
+        is_due = next(calls) == number
+        if after or not is_due:
+            commit(store, **changes)
+        if is_due:
+            raise RuntimeError("stopped on purpose")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
+        patch.setattr(TableStore, "commit", stopping)
+        yield
