@@ -27,8 +27,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     result = argparse.ArgumentParser(add_help=False)
-    result.add_argument("--output", help="write the result to this new folder, instead of showing it")
-    result.add_argument("--format", default="parquet", help="the output's format (default: parquet)")
+    result.add_argument("--output", help="a new folder to write the result to")
+    result.add_argument("--format", default="parquet", help="its format (default: parquet)")
     result.add_argument("--rows", type=int, default=50, help="how many rows to show (default: 50)")
 
     parser = argparse.ArgumentParser(prog="almoner", description="Donor and prospect analytics.")

@@ -28,6 +28,5 @@ def folded(text: Column | str) -> Column:
 
 
 def trigrams(text: Column | str) -> Column:
-    """The distinct runs of three code points in a text of at least three."""
-    starts = F.sequence(F.lit(1), F.length(text) - 2)
-    return F.array_distinct(F.transform(starts, lambda start: F.substring(text, start, 3)))
+    """The distinct runs of three code points in a text."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...))."), 1))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from almoner.codes import ALUMNI_TYPES, PERSON
@@ -22,6 +24,8 @@ ROLLUP_LEVELS = {
     "year": ("fiscal_year",),
     "total": (),
 }
+# The least amount of each band of a gift range chart.
+RANGE_FLOORS = (0, 100, 1_000, 10_000, 25_000, 50_000, 100_000, 250_000, 500_000, 1_000_000)
 
 
 def campaign_gifts(gift: DataFrame, years: Years = CAMPAIGN) -> DataFrame:
@@ -104,6 +108,44 @@ def donor_concentration(gift: DataFrame, groups: int = 100) -> DataFrame:
     )
 
 
+def gift_range_chart(
+    constituent: DataFrame,
+    gift: DataFrame,
+    years: Years = CAMPAIGN,
+    floors: Sequence[int] = RANGE_FLOORS,
+) -> DataFrame:
+    """Donors and giving by band of campaign total, beside the prospects rated for each band.
+
+    ``open_prospects`` are the eligible people rated in a band whose own total lies below it:
+    those who can still be asked for a gift of that size.
+    """
+
+    def band_of(amount: str) -> Column:
+        reached = (F.when(F.col(amount) >= floor, floor) for floor in sorted(floors, reverse=True))
+        return F.when(F.col(amount) > 0, F.coalesce(*reached))
+
+    totals = campaign_gifts(gift, years).groupBy(PERSON).agg(F.sum("gift_amount").alias("total"))
+    ratings = eligible(constituent).groupBy(PERSON).agg(F.max("research_rating_amt").alias("rated"))
+    bands = (
+        totals.join(ratings, PERSON, "full")
+        .select("total", band_of("total").alias("gave"), band_of("rated").alias("could_give"))
+        .unpivot("total", None, "role", "band_floor")
+        .where(F.isnotnull("band_floor"))
+    )
+    gave, total = F.col("role") == "gave", F.col("total")
+    is_below = ~(band_of("total") >= F.col("band_floor")).eqNullSafe(True)
+    return (
+        bands.groupBy("band_floor")
+        .agg(
+            F.count_if(gave).alias("donors"),
+            money_sum_or_zero(F.when(gave, total)).alias("giving"),
+            F.count_if(~gave).alias("rated_prospects"),
+            F.count_if(~gave & is_below).alias("open_prospects"),
+        )
+        .orderBy(F.desc("band_floor"))
+    )
+
+
 def fund_giving_rollup(gift: DataFrame, years: Years = CAMPAIGN) -> DataFrame:
     """Giving by fund, year and gift type, with subtotals and exact distinct counts at each level.
 
@@ -197,7 +239,7 @@ def _at_every_level(detail: DataFrame, column: str) -> DataFrame:
     """Repeat ``column`` for each level, with the dimensions that the level ignores set to null."""
     level = F.col("rollup_level")
 
-    def at_level(dimension: str):
+    def at_level(dimension: str) -> Column:
         grouping = [name for name, dimensions in ROLLUP_LEVELS.items() if dimension in dimensions]
         return F.when(level.isin(grouping), F.col(dimension)).alias(dimension)
 

@@ -7,7 +7,7 @@ record with millions of gifts weighs no more than anyone else.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from almoner.codes import PERSON
@@ -59,6 +59,52 @@ def donor_retention(gift: DataFrame, years: Years = CAMPAIGN) -> DataFrame:
     )
 
 
+def giving_gain_loss(gift: DataFrame, years: Years = CAMPAIGN) -> DataFrame:
+    """Explain each year's growth in giving by how each donor moved from the year before.
+
+    A donor is new, reactivated, upgraded, level, downgraded or lapsed. Over a year's movements,
+    ``giving_change`` adds up to that year's giving less the previous year's.
+    """
+    year, giving = F.col("fiscal_year"), F.col("giving")
+    by_year = Window.partitionBy(PERSON).orderBy(year)
+    donor_years = (
+        _dated_gifts(gift)
+        .where(year <= years.last)
+        .groupBy(PERSON, year)
+        .agg(money_sum_or_zero("gift_amount").alias("giving"))
+        .withColumns(
+            {
+                "last_year": F.lag(year).over(by_year),
+                "last_giving": F.lag(giving).over(by_year),
+                "next_year": F.lead(year).over(by_year),
+            }
+        )
+    )
+    prior = F.when(F.col("last_year") + 1 == year, F.col("last_giving"))
+    movement = (
+        F.when(F.isnull("last_year"), "new")
+        .when(prior.isNull(), "reactivated")
+        .when(giving > prior, "upgraded")
+        .when(giving < prior, "downgraded")
+        .otherwise("level")
+    )
+
+    def entry(of_year: Column, kind: Column, change: Column) -> Column:
+        return F.struct(of_year.alias("fiscal_year"), kind.alias("movement"), change.alias("by"))
+
+    lapses = ~F.col("next_year").eqNullSafe(year + 1)
+    entries = F.array(
+        entry(year, movement, giving - F.zeroifnull(prior)),
+        F.when(lapses, entry(year + 1, F.lit("lapsed"), -giving)),
+    )
+    return (
+        donor_years.select(F.inline(entries))
+        .where(years.contains())
+        .groupBy("fiscal_year", "movement")
+        .agg(F.count("*").alias("donors"), money_sum_or_zero("by").alias("giving_change"))
+    )
+
+
 def donor_cohorts(gift: DataFrame) -> DataFrame:
     """Follow each year's first-time donors: how many still give, and their value so far."""
     cohort_years = (

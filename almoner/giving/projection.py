@@ -45,7 +45,8 @@ def level_transitions(gift: DataFrame, years: Years = CAMPAIGN) -> DataFrame:
     )
 
     def state_in(year: Column) -> Column:
-        return F.coalesce(*(F.when(has_year(f"years_{s}", years, year), s) for s in _GIVING), F.lit(0))
+        giving_states = (F.when(has_year(f"years_{s}", years, year), s) for s in _GIVING)
+        return F.coalesce(*giving_states, F.lit(0))
 
     steps = paths.withColumn("path", F.transform(F.lit(list(years)), state_in)).select(
         "*", F.posexplode("path").alias("step", "state")

@@ -15,6 +15,11 @@ def donor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return loyalty.donor_retention(read_table(spark, data_dir, GIFT))
 
 
+def giving_gain_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each year's growth by donors who came, went, or gave more or less."""
+    return loyalty.giving_gain_loss(read_table(spark, data_dir, GIFT))
+
+
 def donor_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each year's first-time donors through the later years."""
     return loyalty.donor_cohorts(read_table(spark, data_dir, GIFT))
@@ -41,6 +46,12 @@ def donor_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaign.donor_concentration(read_table(spark, data_dir, GIFT))
 
 
+def gift_range_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count donors by size of campaign total, beside the prospects rated for each size."""
+    tables = (read_table(spark, data_dir, spec) for spec in (CONSTITUENT, GIFT))
+    return campaign.gift_range_chart(*tables)
+
+
 def fund_giving_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break campaign giving down by fund, year and gift type, with subtotals."""
     return campaign.fund_giving_rollup(read_table(spark, data_dir, GIFT))

@@ -28,12 +28,11 @@ def duplicate_constituents(constituent: DataFrame) -> DataFrame:
     Case and outer spaces are ignored, accents are not. A missing value agrees with nothing.
     """
 
-    def match_keys(rule: tuple[str, ...]) -> DataFrame:
+    def matches(rule: tuple[str, ...]) -> DataFrame:
         values = (folded(F.col(name).cast("string")).alias(name) for name in rule)
-        complete = constituent.select(PERSON, *values).dropna()
-        return complete.select(PERSON, F.to_json(F.struct(*rule)).alias("match_key"))
+        return links_by_shared_key(constituent.select(PERSON, *values).dropna(), PERSON, rule)
 
-    links = links_by_shared_key(stack(map(match_keys, MATCH_RULES)), PERSON, "match_key")
+    links = stack(map(matches, MATCH_RULES))
     ids = materialize(with_component(constituent.select(PERSON).distinct(), PERSON, links))
     totals = {"master_id": F.min(PERSON), "id_count": F.count("*")}
     return with_group_values(ids, ["component"], totals).drop("component")
@@ -47,7 +46,7 @@ def shared_credit_groups(gift: DataFrame) -> DataFrame:
     """
     own_giving = money_sum_or_zero(F.when(is_hard_credit(), F.col("gift_amount")))
     donors = gift.groupBy(PERSON).agg(own_giving.alias("own_giving"))
-    links = links_by_shared_key(gift, PERSON, "gift_id")
+    links = links_by_shared_key(gift, PERSON, ["gift_id"])
     members = materialize(with_component(donors, PERSON, links))
     totals = {"group_id": F.min(PERSON), "group_size": F.count("*"), "joint": F.sum("own_giving")}
     return with_group_values(members, ["component"], totals).select(

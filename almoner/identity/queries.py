@@ -1,11 +1,12 @@
-"""Finding and merging related ids, run on a folder of source tables."""
+"""Finding related ids, run on a folder of source tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from almoner.identity import linking
-from almoner.sources.readers import read_table
+from almoner.identity import households, linking
+from almoner.model.people import person_scores
+from almoner.sources.readers import read_sources, read_table
 from almoner.sources.schemas import CONSTITUENT, GIFT
 
 
@@ -17,3 +18,10 @@ def duplicate_constituents(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_credit_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find families and giving circles, with their joint giving."""
     return linking.shared_credit_groups(read_table(spark, data_dir, GIFT))
+
+
+def household_prospects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each family's lead prospect, and show where several officers work one family."""
+    sources = read_sources(spark, data_dir)
+    groups = linking.shared_credit_groups(sources.gift)
+    return households.household_prospects(groups, person_scores(sources))

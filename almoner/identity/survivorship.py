@@ -40,7 +40,7 @@ def merge_people(sources: Sources, masters: DataFrame) -> Sources:
 
 
 def surviving_records(constituent: DataFrame) -> DataFrame:
-    """One record per id. Each group of columns comes from its most complete, then newest, record."""
+    """One record per id. Each group of columns comes from the fullest, then newest, record."""
     picks = {f"pick_{index}": _best(group) for index, group in enumerate(COLUMN_GROUPS)}
     merged = constituent.groupBy(PERSON).agg(
         *(pick.alias(name) for name, pick in picks.items()),
@@ -52,6 +52,6 @@ def surviving_records(constituent: DataFrame) -> DataFrame:
 
 
 def _best(columns: tuple[str, ...]) -> Column:
-    """Aggregate: the values of the winning record. They break a tie themselves, to be repeatable."""
+    """Aggregate: the winning record's values. They break a tie themselves, to be repeatable."""
     filled = F.size(F.array_compact(F.array(*(folded(F.col(c).cast("string")) for c in columns))))
     return F.max(F.struct(filled, "updated_at", F.struct(*columns).alias("values")))["values"]

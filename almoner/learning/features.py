@@ -86,7 +86,7 @@ def known_as_of(sources: Sources, fiscal_years: Sequence[int]) -> DataFrame:
             ),
         )
     )
-    year_in_habit = F.when(age < HABIT_YEARS, F.call_function("shiftleft", F.lit(1), age.cast("int")))
+    age_bit = F.call_function("shiftleft", F.lit(1), age.cast("int"))
     gifts = (
         past(sources.gift.where(is_hard_credit()), fiscal_year)
         .groupBy(PERSON, AS_OF)
@@ -97,7 +97,7 @@ def known_as_of(sources: Sources, fiscal_years: Sequence[int]) -> DataFrame:
             mean_log("gift_amount").alias("mean_log_gift"),
             F.max(has_level(MAJOR)).alias("has_major_gift"),
             F.max(has_level(LEADERSHIP)).alias("has_leadership_gift"),
-            F.bit_or(year_in_habit).alias("habit"),
+            F.bit_or(F.when(age < HABIT_YEARS, age_bit)).alias("habit"),
             F.min(age).alias("years_since_gift"),
         )
     )

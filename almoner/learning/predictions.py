@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almoner.codes import MAJOR, PERSON
-from almoner.functions.numbers import MONEY
 from almoner.functions.predicates import has_level, is_hard_credit
 from almoner.learning.features import (
     ACTIVITY_FEATURES,
@@ -24,6 +21,8 @@ from almoner.sources.readers import Sources
 
 # Rated people whose id ends in one of these are held out, to check the capacity estimates on.
 CHECK_ID_ENDINGS = ("0", "5")
+# Far outside its training data a linear fit can run off, so it is held to what money can express.
+LEAST_CAPACITY, GREATEST_CAPACITY = 0.01, 1e13
 
 
 def next_year_giving_model(sources: Sources, as_of: int = CURRENT_FISCAL_YEAR - 1) -> DataFrame:
@@ -60,12 +59,11 @@ def capacity_estimate(sources: Sources, as_of: int = CURRENT_FISCAL_YEAR) -> Dat
     )
     shown = (PERSON, "known_capacity", "data_role")
     people = materialize(with_features(known, ACTIVITY_FEATURES, shown))
-    training = people.where(F.col("data_role") == "train").withColumn("size", F.ln("known_capacity"))
-    size = fitted_mean(training, list(ACTIVITY_FEATURES), "size")
-    # Far outside the training data a linear fit can run off; keep to what money can express.
-    least, most = (digits * math.log(10) for digits in (-MONEY.scale, MONEY.precision - MONEY.scale))
-    bounded = F.greatest(F.lit(least), F.least(size, F.lit(most)))
-    return people.select(*shown, F.exp(bounded).alias("estimated_capacity"))
+    training = people.where(F.col("data_role") == "train")
+    logged = training.withColumn("log_capacity", F.ln("known_capacity"))
+    estimate = F.exp(fitted_mean(logged, list(ACTIVITY_FEATURES), "log_capacity"))
+    bounded = F.greatest(F.lit(LEAST_CAPACITY), F.least(estimate, F.lit(GREATEST_CAPACITY)))
+    return people.select(*shown, bounded.alias("estimated_capacity"))
 
 
 def _forecast(
@@ -88,7 +86,8 @@ def _forecast(
     shown_name = candidates.columns[-1]
     labelled = candidates.join(outcomes, [PERSON, AS_OF], "left").fillna(False, "outcome")
     features = ACTIVITY_FEATURES | RATING_FEATURES
-    examples = materialize(with_features(labelled, features, (PERSON, AS_OF, shown_name, "outcome")))
+    kept = (PERSON, AS_OF, shown_name, "outcome")
+    examples = materialize(with_features(labelled, features, kept))
 
     training, current = (examples.where(F.col(AS_OF) == origin) for origin in origins)
     probability = fitted_probability(training, list(features), "outcome")

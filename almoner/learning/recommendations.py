@@ -91,7 +91,8 @@ def _ranked_lists(supports: DataFrame, donors: DataFrame, funds: DataFrame) -> D
     )
     of_signature = Window.partitionBy("signature")
     prior = POPULARITY_WEIGHT * VOTE_PARTS
-    score = (F.col("votes") + prior * F.col("popularity")) / (F.sum("votes").over(of_signature) + prior)
+    all_votes = F.sum("votes").over(of_signature)
+    score = (F.col("votes") + prior * F.col("popularity")) / (all_votes + prior)
     return (
         stack([votes, fallback])
         .groupBy("signature", FUND)

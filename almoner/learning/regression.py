@@ -19,13 +19,13 @@ WEIGHT_PLACES = 6
 
 
 def fitted_probability(training: DataFrame, features: Sequence[str], outcome: str) -> Column:
-    """The chance of a boolean ``outcome`` by logistic regression, as an expression of ``features``."""
+    """The chance of a boolean ``outcome`` given ``features``, by logistic regression."""
     log_odds = _fit(training, features, outcome, "binomial")
     return 1 / (1 + F.exp(-log_odds))
 
 
 def fitted_mean(training: DataFrame, features: Sequence[str], outcome: str) -> Column:
-    """The expected ``outcome`` by linear regression, as an expression of ``features``."""
+    """The expected ``outcome`` given ``features``, by linear regression."""
     return _fit(training, features, outcome, "gaussian")
 
 
@@ -47,7 +47,7 @@ def _fit(training: DataFrame, features: Sequence[str], outcome: str, family: str
         name: f"({name} - {_number(moments[name].mean)}) / {_number(moments[name].spread)}"
         for name in varying
     }
-    columns = labelled.selectExpr("label", *(f"{sql} AS {name}" for name, sql in standardized.items()))
+    columns = labelled.selectExpr("label", *standardized.values()).toDF("label", *varying)
     vectors = VectorAssembler(inputCols=varying, outputCol="features").transform(columns)
     vectors = vectors.select("label", "features").persist()
     try:

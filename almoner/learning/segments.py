@@ -65,7 +65,7 @@ def _best_centres(points: np.ndarray, weights: np.ndarray, grades: np.ndarray) -
 
 
 def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Lloyd's iteration until nothing moves. A centre that nobody picks goes to the farthest point."""
+    """Lloyd's iteration until nothing moves. An unused centre goes to the farthest point."""
     while True:
         moved = _means(points, weights, _distances(points, centres).argmin(axis=1))
         while len(moved) < len(GRADES):

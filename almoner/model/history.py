@@ -64,7 +64,7 @@ def scores_as_of(
     timelines = (
         _gift_timeline(sources.gift.where(F.col("fiscal_year") <= years.last), span),
         _contact_timeline(sources.engagement.where(F.col("fiscal_year") <= years.last), span),
-        *_external_timelines(sources.external_giving.where(F.col("gift_year") <= years.last), years),
+        *_external_timelines(sources.external_giving, years),
     )
     people = with_summaries(eligible_people(sources.constituent, rules), timelines)
     summary = _summary_as_of(F.col("as_of_fy"), years, span, rules)
@@ -143,7 +143,8 @@ def _contact_timeline(engagement: DataFrame, span: Years) -> DataFrame:
 
 
 def _external_timelines(external: DataFrame, years: Years) -> tuple[DataFrame, DataFrame]:
-    """Running maxima, and running distinct counts in which each value counts from its first year."""
+    """Running maxima, and running distinct counts that take each value from its first year."""
+    external = external.where(F.col("gift_year") <= years.last)
 
     def greatest_so_far(column: str) -> Column:
         year, value = F.col("gift_year"), F.col(column)

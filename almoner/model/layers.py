@@ -53,7 +53,8 @@ LAYER_SIZE = """
 def build_layers(sources: Sources, rules: ScoringRules = DEFAULT_RULES) -> dict[str, DataFrame]:
     """All six layers by name. Each activity table is read once, however often they are queried."""
     people = eligible(sources.constituent)
-    summaries = Summaries(*concurrently(people.sparkSession, materialize, summarize(sources, rules)))
+    spark = people.sparkSession
+    summaries = Summaries(*concurrently(spark, materialize, summarize(sources, rules)))
     hot = hot_keys(people, [PERSON])
     scored = score_records(people, summaries, rules, hot)
     layers = (

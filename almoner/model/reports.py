@@ -92,6 +92,7 @@ def trend_rollup(years: Years = CAMPAIGN) -> Rollup:
 
     return Rollup(
         key="fiscal_year",
+        row_id="gift_id",
         where=is_hard_credit() & years.contains(),
         measures={
             "total_giving": Measure(money_sum, amount),
@@ -100,7 +101,8 @@ def trend_rollup(years: Years = CAMPAIGN) -> Rollup:
             "major_gift_total": at_level(MAJOR),
             "leadership_gift_total": at_level(LEADERSHIP),
         },
-        distinct={"unique_donors": F.col(PERSON), "total_gifts": F.col("gift_id")},
+        id_counts={"total_gifts": F.lit(True)},
+        value_counts={"unique_donors": F.col(PERSON)},
         derived={"avg_gift": rounded_quotient(F.col("total_giving"), F.col("amounts"), MONEY)},
     )
 

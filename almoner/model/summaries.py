@@ -22,7 +22,7 @@ from almoner.functions.predicates import (
 )
 from almoner.functions.years import year_bit
 from almoner.operators.rollup import Measure, Rollup
-from almoner.rules import DEFAULT_RULES, ScoringRules
+from almoner.rules import DEFAULT_RULES, ScoringRules, Years
 from almoner.sources.readers import Sources
 
 GIVING_COLUMNS = (
@@ -63,6 +63,10 @@ EXTERNAL_COLUMNS = (
     "recent_ext_giver_flag",
 )
 
+# Different years are counted as bits within this span, and the slower way outside it. The span
+# only decides the speed.
+USUAL_YEARS = Years(1980, 2042)
+
 
 class Summaries(NamedTuple):
     """The three summaries, with the working columns that only the scores read."""
@@ -78,6 +82,7 @@ def giving_rollup(rules: ScoringRules = DEFAULT_RULES) -> Rollup:
     campaign_years = F.bit_count("campaign_year_set")
     return Rollup(
         key=PERSON,
+        row_id="gift_id",
         where=is_hard_credit(),
         measures={
             "lifetime_giving": Measure(money_sum, amount),
@@ -90,9 +95,12 @@ def giving_rollup(rules: ScoringRules = DEFAULT_RULES) -> Rollup:
             "has_annual_gift": Measure(F.max, flag(has_level(ANNUAL))),
             "recent_giver_flag": Measure(F.max, flag(rules.recent_giving_years.contains())),
             "campaign_year_set": Measure(F.bit_or, year_bit(rules.consistency_years)),
+            "usual_gift_years": Measure(F.bit_or, year_bit(USUAL_YEARS)),
         },
-        distinct={"total_gift_count": F.col("gift_id"), "giving_years": year},
+        id_counts={"total_gift_count": F.lit(True)},
+        value_counts={"other_gift_years": F.when(~USUAL_YEARS.contains(), year)},
         derived={
+            "giving_years": F.bit_count("usual_gift_years") + F.col("other_gift_years"),
             "avg_gift": rounded_quotient(F.col("lifetime_giving"), F.col("amounts"), MONEY_MEAN),
             "campaign_giving_years": campaign_years.cast("long"),
             "consistency_score": tier_points(campaign_years, rules.consistency_tiers),
@@ -102,40 +110,40 @@ def giving_rollup(rules: ScoringRules = DEFAULT_RULES) -> Rollup:
 
 def engagement_rollup(rules: ScoringRules = DEFAULT_RULES) -> Rollup:
     """How a person's contacts are summarized. Declined opportunities count as contacts."""
-    contact, year, visit = F.col("engagement_id"), F.col("fiscal_year"), is_visit()
+    year, visit = F.col("fiscal_year"), is_visit()
     return Rollup(
         key=PERSON,
+        row_id="engagement_id",
         measures={
             "has_visit": Measure(F.max, flag(visit)),
             "recent_visit_flag": Measure(F.max, flag(visit & rules.recent_visit_years.contains())),
             "has_declined": Measure(F.max, flag(is_declined())),
             "most_recent_engagement_fy": Measure(F.max, year),
+            "usual_contact_years": Measure(F.bit_or, year_bit(USUAL_YEARS)),
         },
-        distinct={
-            "total_engagements": contact,
-            "total_visits": F.when(visit, contact),
-            "engagement_years": year,
+        id_counts={"total_engagements": F.lit(True), "total_visits": visit},
+        value_counts={"other_contact_years": F.when(~USUAL_YEARS.contains(), year)},
+        derived={
+            "engagement_years": F.bit_count("usual_contact_years") + F.col("other_contact_years")
         },
     )
 
 
 def external_rollup(rules: ScoringRules = DEFAULT_RULES) -> Rollup:
     """How a person's gifts elsewhere are summarized, each valued at the top of its range."""
-    gift, amount = F.col("ext_gift_id"), F.col("high_gift_amount")
+    amount = F.col("high_gift_amount")
     organizations, latest_year = F.col("total_orgs_supported"), F.col("most_recent_ext_gift_year")
     return Rollup(
         key=PERSON,
+        row_id="ext_gift_id",
         measures={
             "most_recent_ext_gift_year": Measure(F.max, F.col("gift_year")),
             "total_ext_giving_high": Measure(money_sum, amount),
             "largest_ext_gift": Measure(F.max, amount),
             "has_nonprofit_affiliation": Measure(F.max, flag(F.col("is_nonprofit"))),
         },
-        distinct={
-            "total_ext_gifts": gift,
-            "total_orgs_supported": F.col("organization_name"),
-            "higher_ed_gift_count": F.when(is_higher_ed(), gift),
-        },
+        id_counts={"total_ext_gifts": F.lit(True), "higher_ed_gift_count": is_higher_ed()},
+        value_counts={"total_orgs_supported": F.col("organization_name")},
         derived={
             "broad_giving_flag": flag(organizations >= rules.broad_giving_organizations),
             "high_frequency_flag": flag(F.col("total_ext_gifts") >= rules.frequent_giving_gifts),

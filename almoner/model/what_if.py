@@ -69,8 +69,9 @@ def scenario_scores(sources: Sources, rules: ScoringRules = DEFAULT_RULES) -> Da
             "equal_scales": 2 * affinity + 3 * propensity,
         }
     )
-    from_outright = scored.withColumns({name: F.col(f"outright_{name}") for name in giving.measures})
-    rescored = giving.finish(from_outright).withColumn("outright_only", affinity + propensity)
+    # The same expressions score the last scenario, once the outright totals stand in for all.
+    swapped = scored.withColumns({name: F.col(f"outright_{name}") for name in giving.measures})
+    rescored = giving.finish(swapped).withColumn("outright_only", affinity + propensity)
     return rescored.select(PERSON, BASE, *SCENARIOS)
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import count
 
 import numpy as np
@@ -14,15 +14,15 @@ from pyspark.sql import functions as F
 from almoner.operators.skew import hot_keys, salted_join, with_group_values
 from almoner.session import materialize, materialize_as_table
 
-EDGES_PER_TASK = 500_000
+EDGES_PER_TASK = 250_000
 
 
-def links_by_shared_key(memberships: DataFrame, node: str, key: str) -> DataFrame:
-    """Edges (a, b) that connect all nodes with a ``key`` in common.
+def links_by_shared_key(memberships: DataFrame, node: str, keys: Sequence[str]) -> DataFrame:
+    """Edges (a, b) that connect all nodes with a value of ``keys`` in common.
 
     Each node is tied to its key's least node only: n nodes on a key give n - 1 edges, not n².
     """
-    with_hub = with_group_values(memberships.select(node, key), [key], {"a": F.min(node)})
+    with_hub = with_group_values(memberships.select(node, *keys), keys, {"a": F.min(node)})
     return _simple_edges(with_hub.withColumnRenamed(node, "b"))
 
 

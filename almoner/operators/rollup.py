@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -21,31 +21,50 @@ class Measure(NamedTuple):
 class Rollup:
     """What to compute per ``key``, over the rows that pass ``where``.
 
-    ``measures`` merge across any split of the rows. ``distinct`` names exact counts of different
-    values; those merge once each value is counted only on first sight. ``derived`` columns are
-    worked out from the other two at the end.
+    * ``measures`` merge across any split of the rows.
+    * ``id_counts`` count the different values of ``row_id`` on the rows that meet a condition.
+    * ``value_counts`` count the different non-null values of an expression.
+    * ``derived`` columns are worked out from those three at the end.
+
+    Both kinds of count are exact. They merge too, once each value counts only on first sight.
     """
 
     key: str
+    row_id: str
     measures: Mapping[str, Measure]
-    distinct: Mapping[str, Column] = field(default_factory=dict)
-    derived: Mapping[str, Column] = field(default_factory=dict)
+    id_counts: Mapping[str, Column]
+    value_counts: Mapping[str, Column]
+    derived: Mapping[str, Column]
     where: Column | None = None
 
     def over(self, rows: DataFrame) -> DataFrame:
-        """The summary of a whole table. Spark prunes the aggregates that a caller never reads."""
-        totals = self._used(rows).groupBy(self.key).agg(
+        """The summary of a whole table. Spark prunes whatever a caller never reads.
+
+        For several distinct counts at once, Spark copies every row once per count and shuffles
+        all copies at full width. Ids seldom repeat, so they are counted as rows instead, less
+        the few repeats that a narrow pass of their own finds. That halves the work.
+        """
+        rows = self._used(rows)
+        totals = rows.groupBy(self.key).agg(
             *(merge(value).alias(name) for name, (merge, value) in self.measures.items()),
-            *(F.count_distinct(value).alias(name) for name, value in self.distinct.items()),
+            *self._row_counts(),
+            *(F.count_distinct(value).alias(name) for name, value in self.value_counts.items()),
         )
+        if self.id_counts:
+            exact = {name: F.col(name) - F.zeroifnull(f"repeats.{name}") for name in self.id_counts}
+            corrected = totals.join(self._repeats(rows), self.key, "left").withColumns(exact)
+            totals = corrected.drop("repeats")
         return self.finish(totals)
 
-    def members(self, rows: DataFrame) -> DataFrame:
-        """The different (key, counter, member) values that the distinct counts are made of."""
+    def members(self, rows: DataFrame) -> DataFrame | None:
+        """The different (key, counter, member) values behind the counts, if there are counts."""
+        ids = {name: F.when(on, F.col(self.row_id)) for name, on in self.id_counts.items()}
         members = [
             F.struct(F.lit(name).alias("counter"), value.cast("string").alias("member"))
-            for name, value in self.distinct.items()
+            for name, value in {**ids, **self.value_counts}.items()
         ]
+        if not members:
+            return None
         every = self._used(rows).select(self.key, F.inline(F.array(*members)))
         return every.where(F.isnotnull("member")).dropDuplicates()
 
@@ -55,14 +74,14 @@ class Rollup:
         measured = self._used(rows).select(self.key, *values)
         if new_members is None:
             return measured
-        ones = ((F.col("counter") == name).cast("long").alias(name) for name in self.distinct)
+        ones = ((F.col("counter") == name).cast("long").alias(name) for name in self._counters())
         return measured.unionByName(new_members.select(self.key, *ones), allowMissingColumns=True)
 
     def mergers(self) -> list[Column]:
         """The aggregates that add up increments, earlier totals or a mix of both."""
         return [
             *(measure.merge(name).alias(name) for name, measure in self.measures.items()),
-            *(F.zeroifnull(F.sum(name)).alias(name) for name in self.distinct),
+            *(F.zeroifnull(F.sum(name)).alias(name) for name in self._counters()),
         ]
 
     def finish(self, totals: DataFrame) -> DataFrame:
@@ -78,9 +97,31 @@ class Rollup:
         return replace(
             self,
             measures=kept(self.measures),
-            distinct=kept(self.distinct),
+            id_counts=kept(self.id_counts),
+            value_counts=kept(self.value_counts),
             derived=kept(self.derived),
         )
 
     def _used(self, rows: DataFrame) -> DataFrame:
         return rows if self.where is None else rows.where(self.where)
+
+    def _counters(self) -> list[str]:
+        return [*self.id_counts, *self.value_counts]
+
+    def _row_counts(self) -> list[Column]:
+        return [F.count_if(counted).alias(name) for name, counted in self.id_counts.items()]
+
+    def _repeats(self, rows: DataFrame) -> DataFrame:
+        """For keys with a repeated or null id: by how much counting rows overstates each count."""
+        has_id = F.isnotnull(self.row_id)
+        surplus = (
+            (F.sum(name) - F.count_if(has_id & (F.col(name) > 0))).alias(name)
+            for name in self.id_counts
+        )
+        return (
+            rows.groupBy(self.key, self.row_id)
+            .agg(F.count("*").alias("rows"), *self._row_counts())
+            .where((F.col("rows") > 1) | ~has_id)
+            .groupBy(self.key)
+            .agg(F.struct(*surplus).alias("repeats"))
+        )

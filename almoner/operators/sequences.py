@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from almoner.functions.numbers import flag
-from almoner.operators.skew import hot_keys
+from almoner.operators.skew import hot_keys, is_hot
 from almoner.session import materialize, shuffle_partitions
 
 MAX_BLOCKS = 1_024
@@ -26,10 +26,10 @@ def state_periods(events: DataFrame, key: str, order: str, state: str, time: str
     events = materialize(events)
     hot = hot_keys(events, [key])
     if hot:
-        is_hot = F.xxhash64(key).isin(*hot)
-        block = F.when(is_hot, _quantile_block(events.where(is_hot), order)).otherwise(0)
+        crowded = is_hot([key], hot)
+        block = F.when(crowded, _quantile_block(events.where(crowded), order)).otherwise(0)
         blocked = events.withColumn("_block", block)
-        context = _block_context(blocked.where(is_hot), key, order, state, time)
+        context = _block_context(blocked.where(crowded), key, order, state, time)
         blocked = blocked.join(context, [key, "_block"], "left")
         state_before, periods_before, end_after = map(F.col, context.columns[2:])
     else:

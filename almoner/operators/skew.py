@@ -12,11 +12,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from almoner.session import shuffle_partitions
+from almoner.session import estimated_bytes, shuffle_partitions
 
+# Input below this size is too small for any key to swamp a task, and is not worth sampling.
+MIN_SAMPLED_BYTES = 4 * 2**20
 SAMPLE_FRACTION = 0.002
 MIN_HOT_ROWS = 20_000
 SALTS_PER_PARTITION = 4
+# A few leading columns tell most rows apart, and leave Spark free to prune the others.
+SALTED_COLUMNS = 4
 
 # The hashes of the key values that are too frequent for one task.
 HotKeys = Sequence[int]
@@ -28,6 +32,8 @@ def hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
     There cannot be more than two of them per partition, which bounds what is collected. This
     reads the key columns of ``df`` once, so pass a table or a materialized frame.
     """
+    if estimated_bytes(df) < MIN_SAMPLED_BYTES:
+        return []
     most = 2 * shuffle_partitions(df.sparkSession)
     frequent = (
         df.select(F.xxhash64(*keys).alias("key"))
@@ -43,6 +49,10 @@ def hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
     return [key for key, rows in sampled.items() if rows * most > total]
 
 
+def is_hot(keys: Sequence[str], hot: HotKeys) -> Column:
+    return F.xxhash64(*keys).isin(*hot)
+
+
 def salted_join(
     left: DataFrame,
     right: DataFrame,
@@ -62,16 +72,18 @@ def salted_join(
         raise ValueError(f"cannot scatter the right side of this {how} join")
     salts = []
     if hot_left:
-        left, right = _scatter(left, right, keys, hot_left, "_left_salt")
+        left = _with_one_salt(left, keys, hot_left, "_left_salt")
+        right = _with_every_salt(right, keys, hot_left, "_left_salt")
         salts.append("_left_salt")
     if hot_right:
-        right, left = _scatter(right, left, keys, hot_right, "_right_salt")
+        left = _with_every_salt(left, keys, hot_right, "_right_salt")
+        right = _with_one_salt(right, keys, hot_right, "_right_salt")
         right = right.withColumn("_matched", F.lit(True))
         salts.append("_right_salt")
     joined = join_using(left, right, [*keys, *salts], how, condition)
     if hot_right:
         # A copy sent to a salt that no right row drew is not an unmatched row.
-        joined = joined.where(F.col("_matched") | ~F.xxhash64(*keys).isin(*hot_right))
+        joined = joined.where(F.col("_matched") | ~is_hot(keys, hot_right))
     return joined.drop("_matched", *salts) if salts else joined
 
 
@@ -91,15 +103,24 @@ def with_group_values(
 ) -> DataFrame:
     """Add to every row some aggregates over the rows that share its non-null ``keys``.
 
-    A window does that in one shuffle, but holds each group in one task. It is used only once the
-    groups are known to be small; otherwise they are aggregated in parts and joined back.
+    A window does that in one shuffle, but holds each group in one task. So the rows of hot keys
+    are scattered, and take their values from an aggregation of just those keys.
     """
+
+    def windowed(rows: DataFrame, *salt: str) -> DataFrame:
+        group = Window.partitionBy(*keys, *salt)
+        return rows.withColumns({name: value.over(group) for name, value in aggregates.items()})
+
     hot = hot_keys(df, keys)
     if not hot:
-        group = Window.partitionBy(*keys)
-        return df.withColumns({name: value.over(group) for name, value in aggregates.items()})
-    groups = df.groupBy(*keys).agg(*(value.alias(name) for name, value in aggregates.items()))
-    return salted_join(df, groups, keys, hot_left=hot).select(*df.columns, *aggregates)
+        return windowed(df)
+    values = F.struct(*(value.alias(name) for name, value in aggregates.items()))
+    # One row per hot key, and there are at most two of those per shuffle partition.
+    hot_groups = F.broadcast(df.where(is_hot(keys, hot)).groupBy(*keys).agg(values.alias("_hot")))
+    scattered = _with_one_salt(df, keys, hot, "_salt")
+    joined = windowed(scattered, "_salt").join(hot_groups, list(keys), "left")
+    whole = (F.coalesce(f"_hot.{name}", name).alias(name) for name in aggregates)
+    return joined.select(*df.columns, *whole)
 
 
 def join_using(
@@ -114,14 +135,17 @@ def join_using(
     return joined.drop(*renamed.values())
 
 
-def _scatter(
-    crowded: DataFrame, partners: DataFrame, keys: Sequence[str], hot: HotKeys, salt: str
-) -> tuple[DataFrame, DataFrame]:
-    """Give each hot row of ``crowded`` one salt, and each of its partners every salt."""
-    most = SALTS_PER_PARTITION * shuffle_partitions(crowded.sparkSession)
-    salts = F.when(F.xxhash64(*keys).isin(*hot), most).otherwise(1)
+def _with_one_salt(df: DataFrame, keys: Sequence[str], hot: HotKeys, salt: str) -> DataFrame:
     # The partition id separates exact copies. Unlike a random number, this salt is the same
     # when a lost task runs again, so a retry can neither lose nor double a row.
-    drawn = F.pmod(F.hash(F.spark_partition_id(), *crowded.columns), salts)
-    every = F.explode(F.sequence(F.lit(0), salts - 1))
-    return crowded.withColumn(salt, drawn), partners.withColumn(salt, every)
+    drawn = F.hash(F.spark_partition_id(), *df.columns[:SALTED_COLUMNS])
+    return df.withColumn(salt, F.pmod(drawn, _salt_count(df, keys, hot)))
+
+
+def _with_every_salt(df: DataFrame, keys: Sequence[str], hot: HotKeys, salt: str) -> DataFrame:
+    return df.withColumn(salt, F.explode(F.sequence(F.lit(0), _salt_count(df, keys, hot) - 1)))
+
+
+def _salt_count(df: DataFrame, keys: Sequence[str], hot: HotKeys) -> Column:
+    salts = SALTS_PER_PARTITION * shuffle_partitions(df.sparkSession)
+    return F.when(is_hot(keys, hot), salts).otherwise(1)

@@ -13,6 +13,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from almoner.functions.evaluation import evaluated_once
 from almoner.functions.numbers import ratio, whole_quotient
 from almoner.functions.text import folded, trigrams
 from almoner.operators.skew import lookup_join
@@ -49,8 +50,7 @@ def similar_organization_names(
         .distinct()
     )
     shared = F.size(F.array_intersect(trigrams("name_a"), trigrams("name_b")))
-    # As a generator's output, the count is not worked out a second time for the filter.
-    compared = candidates.withColumn("shared", F.explode(F.array(shared)))
+    compared = candidates.withColumn("shared", evaluated_once(shared))
     shared, either = F.col("shared"), F.col("both_sizes") - F.col("shared")
     return compared.where(shared * least.denominator >= either * least.numerator).select(
         "name_a", "name_b", ratio(shared, either).alias("similarity")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almoner.codes import ORG_CATEGORIES, PERSON
-from almoner.functions.numbers import flag, money_sum, ratio
+from almoner.functions.numbers import flag, money_sum, money_sum_or_zero, ratio
 from almoner.functions.predicates import is_hard_credit, is_higher_ed
 from almoner.model.scoring import eligible_ids
 from almoner.operators.skew import lookup_join, with_group_values
@@ -26,8 +26,11 @@ def wallet_share(constituent: DataFrame, gift: DataFrame, external_giving: DataF
 
     An outside gift is valued at the top of its reported range, or else at the bottom.
     """
-    here = gift.where(is_hard_credit()).groupBy(PERSON)
-    here = here.agg(money_sum("gift_amount").alias("lifetime_giving"), F.lit(True).alias("is_donor"))
+    here = (
+        gift.where(is_hard_credit())
+        .groupBy(PERSON)
+        .agg(money_sum_or_zero("gift_amount").alias("lifetime_giving"))
+    )
     value = F.coalesce("high_gift_amount", "low_gift_amount", F.lit(0))
     preference = F.when(F.isnotnull(ORGANIZATION), F.struct(-F.col("value"), ORGANIZATION))
     elsewhere = (
@@ -47,7 +50,7 @@ def wallet_share(constituent: DataFrame, gift: DataFrame, external_giving: DataF
         eligible_ids(constituent)
         .join(here, PERSON, "left")
         .join(elsewhere, PERSON, "left")
-        .where(F.col("is_donor") | F.isnotnull("ext_giving"))
+        .where(F.isnotnull("lifetime_giving") | F.isnotnull("ext_giving"))
         .fillna(0, amounts)
         .select(PERSON, *amounts, share.alias("wallet_share"), "top_organization")
     )

@@ -36,7 +36,10 @@ class IncrementalSummary:
 
         members, earlier_totals = rollup.members(rows), []
         if self._counted in store:
-            members = members.join(store.read(self._counted), members.columns, "left_anti")
+            # An anti join alone would shuffle all that was ever counted. The semi join lets a
+            # small delivery be looked up where the stored values lie.
+            seen = store.read(self._counted).join(members, members.columns, "left_semi")
+            members = members.join(seen, members.columns, "left_anti")
             earlier_totals.append(self._totals.read(rows.select(rollup.key).distinct()))
         new_members = store.stage(self._counted, members)
 

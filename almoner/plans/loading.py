@@ -10,7 +10,7 @@ from almoner.operators.stacking import stack
 from almoner.session import materialize
 from almoner.sources.export import accepted_rows, check_records, is_rejected, rejected_records
 from almoner.sources.schemas import GIFT, SOURCE_TABLES, TableSpec
-from almoner.sources.store import Part, TableStore
+from almoner.sources.store import TableStore
 
 QUARANTINE = "quarantine"
 APPENDED_RECORDS = "appended_record"
@@ -38,29 +38,30 @@ def load_table(export: DataFrame, spec: TableSpec, store: TableStore) -> DataFra
 
 
 def offer_gift_batches(export: DataFrame, store: TableStore) -> DataFrame:
-    """Start an empty gift table, and offer it each export batch in turn as its whole content.
+    """Offer each export batch in turn as the whole content of a gift table that starts empty.
 
     A batch with any bad record is refused, and the table keeps what it had. Returns what became
     of each batch, and what the table held afterwards.
     """
-    store.commit(replace=[Part(GIFT.name, GIFT.schema)])
+    store.create_if_absent({GIFT.name: GIFT.schema})
     checked = _checked_for(export, GIFT)
     batches = checked.groupBy("batch_no").agg(F.count("*"), F.count_if(is_rejected()))
-    offers = [store.spark.read.schema(OFFER_SCHEMA).parquet()]
+    offers = []
     for batch_no, records, bad_records in sorted(batches.collect()):
         if not bad_records:
-            store.replace(GIFT.name, accepted_rows(checked.where(F.col("batch_no") == batch_no), GIFT))
+            batch = checked.where(F.col("batch_no") == batch_no)
+            store.replace(GIFT.name, accepted_rows(batch, GIFT))
         offers.append(
             store.read(GIFT.name).agg(
                 F.lit(batch_no).alias("batch_no"),
-                F.lit(records).alias("records"),
-                F.lit(bad_records).alias("bad_records"),
+                F.lit(records).cast("long").alias("records"),
+                F.lit(bad_records).cast("long").alias("bad_records"),
                 F.lit(not bad_records).alias("replaced"),
                 F.count("*").alias("table_rows"),
                 money_sum_or_zero("gift_amount").alias("table_amount"),
             )
         )
-    return stack(offers)
+    return stack(offers) if offers else store.spark.createDataFrame([], OFFER_SCHEMA)
 
 
 def append_export(export: DataFrame, store: TableStore) -> None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,6 @@ from almoner.model.people import newest_assignments
 from almoner.model.scoring import AFFINITY, COMBINED, PROPENSITY, with_summaries
 from almoner.model.summaries import summarize
 from almoner.model.unified import (
-    REPORTING_NAMES,
     STANDING_COLUMNS,
     best_standing,
     score_records,
@@ -23,12 +24,13 @@ from almoner.model.unified import (
 from almoner.operators.stacking import stack
 from almoner.plans.loading import append_export
 from almoner.rules import DEFAULT_RULES, ScoringRules, Years
+from almoner.session import concurrently
 from almoner.sources.readers import Sources
 from almoner.sources.store import TableStore
 
 SNAPSHOTS = "score_history"
 MASTER_IDS = "master_id"
-MERGED_ACTIVITY = ("gift_count", "lifetime_giving", "total_engagements", "ext_gift_count")
+MERGED_ACTIVITY = ("total_gift_count", "lifetime_giving", "total_engagements", "total_ext_gifts")
 
 
 def append_and_rescore(
@@ -38,12 +40,17 @@ def append_and_rescore(
 
     Returns the people whose score or grade differs from the model of ``sources`` alone.
     """
-    absent = {name: df for name, df in sources._asdict().items() if name not in store}
-    if absent:
-        store.commit(replace=store.stage_all(absent).values())
-    append_export(export, store)
-    after = store.replace("unified_prospect_model", unified_prospect_model(store.read_sources(), rules))
-    return standing_changes(unified_prospect_model(sources, rules, STANDING_COLUMNS), after)
+
+    def rebuild() -> DataFrame:
+        absent = {name: df for name, df in sources._asdict().items() if name not in store}
+        if absent:
+            store.commit(replace=store.stage_all(absent).values())
+        append_export(export, store)
+        enlarged = unified_prospect_model(store.read_sources(), rules)
+        return store.replace("unified_prospect_model", enlarged)
+
+    original = partial(unified_prospect_model, sources, rules, STANDING_COLUMNS)
+    return standing_changes(*concurrently(store.spark, lambda build: build(), [original, rebuild]))
 
 
 def standing_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -74,13 +81,13 @@ def merge_and_rescore(
     sizes = store.read(MASTER_IDS).where(F.col("master_id") == F.col(PERSON)).drop("master_id")
     scored = score_records(merged.constituent, summarize(merged, rules), rules, hot=())
     survivors = with_summaries(scored, [sizes, newest_assignments(merged.prospect_assignment)])
-    summary_names = {new: old for old, new in REPORTING_NAMES.items()}
+    scores = (AFFINITY, PROPENSITY, COMBINED)
     return survivors.select(
         *merged.constituent.columns,
         "id_count",
-        *(F.zeroifnull(summary_names.get(name, name)).alias(name) for name in MERGED_ACTIVITY),
+        *(F.zeroifnull(name).alias(name) for name in MERGED_ACTIVITY),
         "assigned_to",
-        *(F.when(is_eligible(), F.col(name)).alias(name) for name in (AFFINITY, PROPENSITY, COMBINED)),
+        *(F.when(is_eligible(), F.col(name)).alias(name) for name in scores),
     )
 
 

@@ -27,6 +27,11 @@ def build_session(
             "spark.ui.showConsoleProgress": "false",
             # Recording the Python call site of every column triples the time to build a plan.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # One model run generates more classes than the default cache of 100 keeps compiled.
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            # Join without sorting wherever every partition of one side is measured to be small.
+            "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             **(settings or {}),
         }
     )
@@ -71,6 +76,11 @@ def materialize_as_table(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's own estimate of a frame's size, from the sizes of its files. No job runs."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks a shuffle is spread over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from almoner.functions.evaluation import evaluated_once
 from almoner.functions.numbers import MONEY
 from almoner.sources.constraints import Check, field_checks
 from almoner.sources.readers import default_of
@@ -101,12 +102,8 @@ def _with_text(export: DataFrame, fields: Sequence[Field]) -> DataFrame:
     complete = F.try_variant_get("_json", "$[1]", "string") == _END_MARK
     as_text = ", ".join(f"{field.name}: string" for field in fields)
     text = F.when(complete, F.try_variant_get("_json", "$[0]", f"struct<{as_text}>"))
-    return export.withColumn("_json", _once(parsed)).withColumn("_text", _once(text))
-
-
-def _once(costly: Column) -> Column:
-    """The same value from a generator, which Spark does not copy into each later use."""
-    return F.explode(F.array(costly))
+    with_json = export.withColumn("_json", evaluated_once(parsed))
+    return with_json.withColumn("_text", evaluated_once(text))
 
 
 def _typed_value(field: Field) -> Column:
@@ -115,7 +112,7 @@ def _typed_value(field: Field) -> Column:
     if field.type in SPELLINGS:
         well_written = value.rlike(rf"\A(?:{SPELLINGS[field.type]})\z")
         value = F.when(well_written, value.try_cast(field.type))
-    if field.default is None and not field.defaults_to_now:
+    if not field.has_default:
         return value
     omitted = F.isnull(F.try_variant_get("_json", f"$[0].{field.name}", "variant"))
     return F.when(omitted, default_of(field, F.col("received_at"))).otherwise(value)

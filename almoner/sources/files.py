@@ -22,6 +22,9 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._files.exists(self._entry(name))
 
+    def size_of(self, name: str) -> int:
+        return self._files.getContentSummary(self._entry(name)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._entry(name))
         try:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -11,21 +11,17 @@ from pyspark.sql import functions as F
 from almoner.operators.stacking import stack
 from almoner.sources.store import Delivery, Part, TableStore
 
-MAX_FOLDERS = 16
-
 
 @dataclass(frozen=True)
 class KeyedTable:
     """An upsert writes only the changed keys' rows, which hide all earlier rows of those keys.
 
-    So a small change to a large table is a small write. Once ``max_folders`` writes have piled
-    up, they are folded into one.
+    So a small change to a large table is a small write.
     """
 
     store: TableStore
     name: str
     key: str
-    max_folders: int = MAX_FOLDERS
 
     def upsert(
         self, rows: DataFrame, delivery: Delivery | None = None, along_with: Iterable[Part] = ()
@@ -33,29 +29,29 @@ class KeyedTable:
         """Make ``rows`` the rows of their keys, in one commit with other tables' new parts."""
         part = self.store.stage(self.name, rows)
         self.store.commit(append=[part, *along_with], delivery=delivery)
-        if len(self.store.content(self.name).folders) > self.max_folders:
-            self.store.replace(self.name, self.read())
+        self.store.compact(self.name, self._newest_rows)
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows: all of them, or those whose key is in ``keys``."""
-        content = self.store.content(self.name)
+        return self._newest_rows(self.store.content(self.name), keys)
 
-        def rows_in(folders: list[str]) -> DataFrame:
-            return self.store.read_part(content._replace(folders=folders))
+    def _newest_rows(self, writes: Part, keys: DataFrame | None = None) -> DataFrame:
+        def rows_in(folders: Sequence[str]) -> DataFrame:
+            return self.store.read_part(writes._replace(folders=folders))
 
         def wanted(rows: DataFrame) -> DataFrame:
             return rows if keys is None else rows.join(keys, self.key, "left_semi")
 
-        current = wanted(rows_in(content.folders[:1]))
-        if later := content.folders[1:]:
-            changes = stack(
-                rows_in([folder]).withColumn("_write", F.lit(write))
-                for write, folder in enumerate(later)
+        current = wanted(rows_in(writes.folders[:1]))
+        if later := writes.folders[1:]:
+            changed = wanted(
+                stack(rows_in([f]).withColumn("_write", F.lit(n)) for n, f in enumerate(later))
             )
-            newest_first = Window.partitionBy(self.key).orderBy(F.desc("_write"))
-            changed = wanted(changes).withColumn("_age", F.rank().over(newest_first))
+            if len(later) > 1:
+                age = F.rank().over(Window.partitionBy(self.key).orderBy(F.desc("_write")))
+                changed = changed.withColumn("_age", age).where(F.col("_age") == 1)
             # The oldest folder is the bulk of the table, and stays out of the window. Both sides
             # of its join are plain scans, so adaptive execution can split a hot key.
             unchanged = current.join(rows_in(later).select(self.key), self.key, "left_anti")
-            current = stack([unchanged, changed.where(F.col("_age") == 1)])
-        return current.select(*content.schema.names)
+            current = stack([unchanged, changed])
+        return current.select(*writes.schema.names)

@@ -58,8 +58,8 @@ def stream_table(
     """Read a table's files as they appear, working off a backlog in batches of bounded size."""
     # A file stream refuses the path of a single file, but a pattern may match a file or a folder.
     pattern = f"{data_dir}/{{{spec.name}.parquet}}"
-    reader = spark.readStream.schema(spec.input_schema).option("maxBytesPerTrigger", bytes_per_batch)
-    return with_generated(reader.parquet(pattern), spec)
+    reader = spark.readStream.option("maxBytesPerTrigger", bytes_per_batch)
+    return with_generated(reader.schema(spec.input_schema).parquet(pattern), spec)
 
 
 def conform(df: DataFrame, spec: TableSpec, now: datetime | None = None) -> DataFrame:

@@ -47,6 +47,10 @@ class Field:
     fallback: Callable[[], Column] | None = None
     generated: Callable[[], Column] | None = None
 
+    @property
+    def has_default(self) -> bool:
+        return self.default is not None or self.defaults_to_now
+
 
 @dataclass(frozen=True)
 class TableSpec:

@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +25,8 @@ from almoner.sources.files import Folder
 from almoner.sources.readers import Sources, conform
 from almoner.sources.schemas import TableSpec
 
+MAX_FOLDERS = 16
+
 
 class Part(NamedTuple):
     """Rows that are written for a table. They belong to it once they are committed."""
@@ -44,8 +46,10 @@ class Delivery(NamedTuple):
 class TableStore:
     """The tables under one root folder; without a root, a new one in the shared folder."""
 
-    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
-        self.spark = spark
+    def __init__(
+        self, spark: SparkSession, root: str | None = None, max_folders: int = MAX_FOLDERS
+    ) -> None:
+        self.spark, self._max_folders = spark, max_folders
         self.folder = Folder(spark, root or new_shared_folder(spark))
         self._version = 0
         self._listing: dict = {"tables": {}, "applied": {}}
@@ -148,6 +152,23 @@ class TableStore:
         self.commit(replace=[part])
         return self.read(spec.name).select(*spec.columns)
 
+    def compact(self, table: str, merged: Callable[[Part], DataFrame] | None = None) -> None:
+        """Once appends have piled up too many folders, rewrite the newest ones as one.
+
+        ``merged`` gives the rows to keep of some consecutive folders; by default, all. An older
+        folder is left alone until those after it are as large, so the bulk is seldom rewritten.
+        """
+        content = self.content(table)
+        if len(content.folders) <= self._max_folders:
+            return
+        sizes = [self.folder.size_of(folder) for folder in content.folders]
+        kept = 0
+        while kept < len(sizes) - 2 and sizes[kept] > sum(sizes[kept + 1 :]):
+            kept += 1
+        newest = content._replace(folders=content.folders[kept:])
+        [folder] = self.stage(table, (merged or self.read_part)(newest)).folders
+        self.commit(replace=[content._replace(folders=[*content.folders[:kept], folder])])
+
     def _current(self) -> dict:
         """The newest listing. Numbers have no gaps, so a few probes find it among any number."""
 

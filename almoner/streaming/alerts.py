@@ -37,6 +37,7 @@ def follow_major_gifts(
         gifts = materialize(batch)
         part = store.stage(ALERTS, alerts_for(gifts, hot_keys(gifts, [PERSON])))
         store.commit(append=[part], delivery=delivery)
+        store.compact(ALERTS)
 
     store.create_if_absent({ALERTS: alerts_for(unseen).schema})
     run_stream(unseen, store, ALERTS, write, every)

@@ -28,6 +28,8 @@ def ingest_export(export: DataFrame, store: TableStore, every: str | None = None
         finally:
             batch.unpersist()
         store.commit(append=parts.values(), delivery=delivery)
+        for table in parts:
+            store.compact(table)
 
     run_stream(checked, store, "export_ingest", write, every)
     return ingest_tally(store)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
@@ -20,6 +21,7 @@ STATE_SETTINGS = {
     f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = threading.Lock()
 
 
 def run_stream(
@@ -65,10 +67,7 @@ def running_totals(feeds: Iterable[tuple[Rollup, DataFrame]]) -> DataFrame:
     """
     feeds = list(feeds)
     rollups = [rollup for rollup, _ in feeds]
-    increments = stack(
-        rollup.increments(rows, rollup.members(rows) if rollup.distinct else None)
-        for rollup, rows in feeds
-    )
+    increments = stack(rollup.increments(rows, rollup.members(rows)) for rollup, rows in feeds)
     totals = increments.groupBy(rollups[0].key).agg(
         *(merger for rollup in rollups for merger in rollup.mergers())
     )
@@ -80,11 +79,12 @@ def running_totals(feeds: Iterable[tuple[Rollup, DataFrame]]) -> DataFrame:
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Apply the state settings that the session leaves open, just while a query copies them."""
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
+    with _STARTING:
+        unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, STATE_SETTINGS[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

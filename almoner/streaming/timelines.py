@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from almoner.codes import PERSON
-from almoner.functions.numbers import MONEY_TOTAL, flag, money_sum
+from almoner.functions.numbers import MONEY_TOTAL, money_sum
 from almoner.functions.predicates import is_declined, is_hard_credit, is_visit
 from almoner.operators.skew import lookup_join
 from almoner.operators.stacking import stack
-from almoner.sources.keyed import MAX_FOLDERS, KeyedTable
+from almoner.sources.keyed import KeyedTable
 from almoner.sources.store import Delivery, Part, TableStore
 from almoner.streaming.running import run_stream
 
@@ -79,12 +79,11 @@ def _follow(
     def write(batch: DataFrame, delivery: Delivery) -> None:
         part = store.stage(timeline, condense(batch))
         known = arrived = store.read_part(part)
-        if earlier := store.content(timeline).folders:
+        if store.content(timeline).folders:
             touched = arrived.select(PERSON).distinct()
             known = stack([arrived, lookup_join(store.read(timeline), touched, [PERSON], "inner")])
         results.upsert(work_out(known), delivery, along_with=[part])
-        if len(earlier) >= MAX_FOLDERS:
-            store.replace(timeline, condense(store.read(timeline)))
+        store.compact(timeline, lambda pieces: condense(store.read_part(pieces)))
 
     run_stream(activity, store, results.name, write, every)
     return results.read()

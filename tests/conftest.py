@@ -9,9 +9,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from almoner.operators import skew
 from almoner.session import SHARED_FOLDER_SETTING, build_session
 from almoner.sources.store import TableStore
+from tests.conditions import planned_as_if_large
 from tests.tables import DataFolder
 
 
@@ -23,7 +23,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.sql.shuffle.partitions": "8",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             # Far from UTC, so that a result which depends on the time zone shows.
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.driver.memory": "4g",
@@ -51,16 +50,6 @@ def store(spark: SparkSession, tmp_path: Path) -> TableStore:
 
 
 @pytest.fixture
-def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Plan small tables like large ones: many partitions, no broadcasts, frequent keys salted."""
-    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
-    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 2)
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    with planned_as_if_large(spark):
+        yield

@@ -146,7 +146,8 @@ def assert_same_table(result: DataFrame, expected: pa.Table) -> None:
     actual = result.toArrow()
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     exact = [field.name for field in actual.schema if field.type != pa.float64()]
-    actual, expected = (t.sort_by([(name, "ascending") for name in exact]) for t in (actual, expected))
+    order = [(name, "ascending") for name in exact]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
     assert actual.select(exact).to_pylist() == expected.select(exact).to_pylist()
     for name in set(actual.column_names) - set(exact):
         np.testing.assert_allclose(actual[name].to_numpy(), expected[name].to_numpy(), rtol=1e-9)

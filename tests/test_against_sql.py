@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import nullcontext
+
 import pytest
 
 from almoner.catalog import all_queries, sql_statements
+from almoner.sources.readers import Sources
+from tests.conditions import planned_as_if_large
 from tests.messy_data import messy_tables
-from tests.tables import DataFolder, assert_same_table, sql_result
+from tests.tables import DataFolder, assert_same_table, rows, sql_result
 
 QUERIES, STATEMENTS = all_queries(), sql_statements()
 
@@ -16,29 +21,50 @@ def messy_dir(spark, tmp_path_factory) -> str:
     return DataFolder(spark, tmp_path_factory.mktemp("messy")).add(**messy_tables()).path
 
 
-@pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory) -> str:
-    return DataFolder(spark, tmp_path_factory.mktemp("empty")).path
-
+@pytest.fixture(scope="module", params=["messy", "sample", "empty"])
+def comparisons(request, spark, messy_dir, tmp_path_factory) -> dict[str, Future]:
+    """The outcome of each selected comparison on one set of tables.
 
-def assert_matches_sql(spark, name: str, data_dir: str) -> None:
-    assert_same_table(QUERIES[name](spark, data_dir), sql_result(STATEMENTS[name], data_dir))
+    On small tables most time goes into planning, on one core, so they are made side by side.
+    """
+    data_dir, conditions = messy_dir, planned_as_if_large(spark)
+    if request.param == "sample":
+        data_dir, conditions = str(request.getfixturevalue("sample_data") / "sf0.01"), nullcontext()
+    elif request.param == "empty":
+        data_dir = DataFolder(spark, tmp_path_factory.mktemp("empty")).path
 
+    def compare(name: str) -> None:
+        assert_same_table(QUERIES[name](spark, data_dir), sql_result(STATEMENTS[name], data_dir))
 
-@pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_messy_tables_with_a_hot_person(spark, messy_dir, name):
-    assert_matches_sql(spark, name, messy_dir)
+    selected = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    names = dict.fromkeys(test.callspec.params["name"] for test in selected)
+    with conditions, ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(compare, name) for name in names}
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_tables(spark, sample_data, name):
-    assert_matches_sql(spark, name, str(sample_data / "sf0.01"))
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    if name in STATEMENTS:
-        assert_matches_sql(spark, name, empty_dir)
-    else:
-        assert QUERIES[name](spark, empty_dir).collect() == []
+def test_query_equals_its_sql(comparisons, name):
+    comparisons[name].result()
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATEMENTS])
+def test_other_queries_return_nothing_for_empty_tables(spark, data, name):
+    assert QUERIES[name](spark, data.path).collect() == []
+
+
+def test_rescoring_equals_the_sql_model_before_and_after_the_sql_loads(spark, messy_dir, data):
+    for table in Sources._fields:
+        both = f"SELECT * FROM {table} UNION ALL BY NAME ({STATEMENTS[f'load_{table}']})"
+        data.add(**{table: sql_result(both, messy_dir).to_pylist()})
+    best = f"""SELECT constituent_id, max(combined_score) AS score, min(prospect_grade) AS grade
+               FROM ({STATEMENTS["prospect_grade"]}) GROUP BY ALL"""
+    old, new = (
+        {row.pop("constituent_id"): row for row in sql_result(best, folder).to_pylist()}
+        for folder in (messy_dir, data.path)
+    )
+    moved = [
+        (who, *(side.get(who, {}).get(name) for name in ("score", "grade") for side in (old, new)))
+        for who in sorted(new)
+        if old.get(who) != new[who]
+    ]
+    assert moved and sorted(rows(QUERIES["append_and_rescore"](spark, messy_dir))) == moved

@@ -47,7 +47,8 @@ def test_overlap_is_exact_whoever_counts_as_a_broad_supporter(data, broad_suppor
         for organization in random.sample(range(90), breadth):
             rolls[f"O{organization}"].add(f"C{number}")
     gifts = [outside_gift(who, name) for name, roll in rolls.items() for who in roll]
-    data.add(external_giving=[*gifts, *gifts[:50], outside_gift("C0", None), outside_gift("C1", None)])
+    unnamed = [outside_gift("C0", None), outside_gift("C1", None)]
+    data.add(external_giving=[*gifts, *gifts[:50], *unnamed])
 
     expected = [
         (a, b, len(shared), len(rolls[a]), len(rolls[b]), len(shared) / len(rolls[a] | rolls[b]))
@@ -85,7 +86,8 @@ def test_similar_names_equal_comparing_all_pairs(data, least):
         for a, b in combinations(sorted(grams), 2)
         if (similarity := len(grams[a] & grams[b]) / len(grams[a] | grams[b])) >= least
     ]
-    assert sorted(rows(similar_organization_names(data.table("external_giving"), least))) == expected
+    found = similar_organization_names(data.table("external_giving"), least)
+    assert sorted(rows(found)) == expected
 
 
 def test_donor_reach_is_within_a_few_percent(spark, data, store):

@@ -15,7 +15,7 @@ from almoner.plans.rescoring import backfill_scores, read_score_history
 from almoner.rules import Years
 from almoner.sources.constraints import ConstraintError
 from almoner.sources.readers import SchemaError
-from tests.interruptions import stopped_at_commit
+from tests.conditions import stopped_at_commit
 from tests.messy_data import messy_tables
 from tests.tables import (
     DataFolder,
@@ -41,7 +41,7 @@ def run(spark, data, store):
     return lambda job: job(spark, data.path, store.folder.path)
 
 
-def test_an_interrupted_refresh_changes_nothing_and_a_rerun_doubles_nothing(spark, data, store, run):
+def test_a_stopped_refresh_changes_nothing_and_a_rerun_doubles_nothing(spark, data, store, run):
     data.add(constituent=[person("C1")], gift=[gift("C1")])
     first = bag(run(queries.model_refresh))
     assert set(store.tables()) == set(OBJECT_KINDS)
@@ -85,8 +85,9 @@ def test_a_load_quarantines_bad_records_and_can_be_repeated(data, store, run):
 
 
 def test_a_refused_batch_leaves_the_last_sound_one(data, store, run):
-    batches = [(1, gift(None)), (2, gift("C1")), (3, gift("C2", amount=7)), (4, gift("C3")), (4, "")]
-    data.add(crm_export=[export_record(n, "gift", g, batch) for n, (batch, g) in enumerate(batches)])
+    payloads = [gift(None), gift("C1"), gift("C2", amount=7), gift("C3"), ""]
+    records = enumerate(zip(payloads, [1, 2, 3, 4, 4]))
+    data.add(crm_export=[export_record(n, "gift", *record) for n, record in records])
     assert sorted(rows(run(queries.checked_table_replace))) == [
         (1, 1, 1, False, 0, 0),
         (2, 1, 0, True, 1, 100),
@@ -98,7 +99,7 @@ def test_a_refused_batch_leaves_the_last_sound_one(data, store, run):
 
 def test_a_late_change_neither_overwrites_nor_revives(data, store):
     data.add(
-        constituent=[person("kept"), person("kept"), person("moved"), person("moved"), person("gone")],
+        constituent=map(person, ["kept", "kept", "moved", "moved", "gone"]),
         constituent_change=[
             change(1, "moved", city="Old"),
             change(2, "gone", city="Old"),
@@ -112,7 +113,8 @@ def test_a_late_change_neither_overwrites_nor_revives(data, store):
     for piece in (feed.where("change_id > 10"), feed.where("change_id < 10"), feed):
         people.seed(data.table("constituent"))
         people.merge(piece)
-    assert bag(people.read(), ID, "city") == {("kept", None): 2, ("moved", "New"): 1, ("new", "Here"): 1}
+    current = bag(people.read(), ID, "city")
+    assert current == {("kept", None): 2, ("moved", "New"): 1, ("new", "Here"): 1}
 
 
 def test_a_delivery_is_applied_once_and_never_read_again(spark, data, store, tmp_path):

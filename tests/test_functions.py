@@ -37,7 +37,8 @@ def test_quotients_are_rounded_once_and_away_from_zero(spark, places):
         *((Decimal(random.randint(-9999, 9999)) / 100, random.randint(1, 64)) for _ in range(500)),
     ]
     quotient = rounded_quotient(F.col("total"), F.col("n"), DecimalType(25, places))
-    for total, n, result in rows(frame(spark, "total decimal(25,2), n long", cases).select("*", quotient)):
+    inputs = frame(spark, "total decimal(25,2), n long", cases)
+    for total, n, result in rows(inputs.select("*", quotient)):
         exact = abs(Fraction(total)) / n * 10**places
         rounded = Decimal(math.floor(exact + Fraction(1, 2))).scaleb(-places)
         assert result == rounded.copy_sign(total)

@@ -109,7 +109,8 @@ def test_segments_are_settled_and_tighter_than_the_grades(sources):
 def test_there_are_no_more_segments_than_different_scores(spark):
     people = [("C1", 1, 2, "A"), ("C2", 2, 1, "B"), ("C3", 1, 2, "C"), ("C4", -2, 0, "D")]
     model = frame(spark, "a string, b int, c int, d string", people).toDF(*SEGMENT_INPUT)
-    assert dict(rows(prospect_segments(model), ID, "segment")) == dict(C1="B", C2="A", C3="B", C4="C")
+    segments = dict(rows(prospect_segments(model), ID, "segment"))
+    assert segments == {"C1": "B", "C2": "A", "C3": "B", "C4": "C"}
 
 
 def test_recommendations_beat_the_most_popular_funds_without_seeing_later_gifts(sources):
@@ -138,10 +139,10 @@ def test_recommendations_beat_the_most_popular_funds_without_seeing_later_gifts(
 
 
 def test_recommendations_run_out_with_the_funds(data):
-    funds = {"all": "abc", "two": "aab", "one": "c", "deceased": "a"}
+    funds = {"all": "abc", "two": "aab", "one": ["c", None], "deceased": "a"}
     data.add(
-        constituent=[*map(person, ["all", "two", "one", "one"]), person("deceased", is_deceased=True)],
-        gift=[gift(who, 2010, fund_code=fund) for who, own in funds.items() for fund in [*own, None]],
+        constituent=[person(who, is_deceased=who == "deceased") for who in [*funds, "one"]],
+        gift=[gift(who, 2010, fund_code=fund) for who, own in funds.items() for fund in own],
     )
     proposals = rows(fund_recommendations(*data.sources()[:2]), ID, "fund_rank", "fund_code")
     assert sorted(proposals) == [("one", 1, "a"), ("one", 2, "b"), ("two", 1, "c")]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from almoner.operators.asof import as_of_join
 from almoner.operators.components import with_component
 from almoner.operators.ranking import rank_rows, tile_of
+from almoner.operators.rollup import Rollup
 from almoner.operators.sequences import state_periods
 from almoner.operators.skew import hot_keys, lookup_join, salted_join, with_group_values
 from almoner.operators.tiling import tiled_join
@@ -55,6 +56,14 @@ def test_tiles_equal_ntile(spark, tiles):
     assert all(ours == sparks for ours, sparks in rows(positions.select(tile, ntile)))
 
 
+def test_counting_rows_less_repeats_equals_counting_distinct_ids(spark):
+    df = skewed(spark, 900, "n").dropna().withColumn("id", F.nullif(F.col("n") % 7, F.lit(0)))
+    conditions = {"every": F.lit(True), "some": F.col("n") > 40}
+    rollup = Rollup("key", "id", measures={}, id_counts=conditions, value_counts={}, derived={})
+    distinct = (F.count_distinct(F.when(met, F.col("id"))) for met in conditions.values())
+    assert bag(rollup.over(df)) == bag(df.groupBy("key").agg(*distinct))
+
+
 def test_only_keys_that_would_swamp_a_task_are_hot(spark):
     keys = spark.range(9_000).select(F.when(F.col("id") % 3 > 0, F.col("id") % 1000).alias("key"))
     [(hash_of_null,)] = rows(keys.where("key IS NULL").select(F.xxhash64("key")).limit(1))

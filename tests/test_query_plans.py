@@ -37,9 +37,12 @@ def nodes(plan: str, name: str) -> int:
     return len(re.findall(rf"^\(\d+\) {name}\b", plan, re.MULTILINE))
 
 
-def test_the_model_reads_each_table_once_and_broadcasts_nothing(spark, data_dir, plan_of):
+def test_the_model_rereads_only_ids_and_broadcasts_nothing(spark, data_dir, plan_of):
     plan = plan_of(ungraded_model(read_sources(spark, data_dir)))
-    assert nodes(plan, "Scan parquet") == 5
+    scans = re.findall(r"ReadSchema: struct<(.*)>", plan)
+    for_repeats = [scan for scan in scans if re.match("gift_id|engagement_id|ext_gift_id", scan)]
+    assert len(scans) - len(for_repeats) == 5
+    assert [scan.count(":") for scan in for_repeats] == [3, 3, 3]
     assert not re.search("Broadcast|Cartesian|Python|SinglePartition", plan)
 
 

@@ -76,7 +76,7 @@ def test_values_that_do_not_fit_their_type(data):
         "fiscal_year": ["FY18", " 2018", "2018.0", 2018.5, 2**31, True, ""],
         "gift_amount": ["$1,200.00", "12,50", "1.005", "1e3", "10000000000000", "NaN", [1]],
         "is_hard_credit": ["yes", "TRUE", 1],
-        "gift_date": ["2018-02-30", "2018-7-1", "2018-07-01 00:00:00", "0000-01-01", "2018-07-01\n"],
+        "gift_date": ["2018-02-30", "2018-7-1", "2018-07-01 10:00", "0000-01-01", "2018-07-01\n"],
         "created_at": ["2018-07-01", "2018-07-01T10:00:00", "2018-07-01 24:00:00"],
     }
     cases = [(column, value) for column, values in unfit.items() for value in values]

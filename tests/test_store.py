@@ -66,8 +66,9 @@ def test_a_checked_replace_refuses_rows_that_break_a_constraint(data, store):
     assert rows(store.read("gift"), "constituent_id") == [("C1",)]
 
 
-def test_upserts_replace_all_rows_of_their_keys_and_are_folded_together(spark, store):
-    table, expected = KeyedTable(store, "items", "key", max_folders=3), {}
+def test_upserts_replace_all_rows_of_their_keys_and_are_folded_together(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path), max_folders=3)
+    table, expected = KeyedTable(store, "items", "key"), {}
     for write in [{1: "aa", 2: "b"}, {1: "c"}, {1: "de", 3: "f"}, {2: "g"}, {}, {3: "hh"}]:
         records = [(key, item) for key, items in write.items() for item in items]
         table.upsert(frame(spark, "key int, item string", records))
@@ -78,6 +79,17 @@ def test_upserts_replace_all_rows_of_their_keys_and_are_folded_together(spark, s
     assert rows(table.read(frame(spark, "key int", [(2,), (9,)]))) == [(2, "g")]
 
 
+def test_compaction_leaves_the_bulk_of_a_table_alone(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path), max_folders=3)
+    store.replace("numbers", spark.range(100_000))
+    [bulk] = store.content("numbers").folders
+    for _ in range(3):
+        store.commit(append=[store.stage("numbers", spark.range(1))])
+        store.compact("numbers")
+    assert store.content("numbers").folders[:-1] == [bulk]
+    assert store.read("numbers").count() == 100_003
+
+
 def test_a_store_without_a_root_lies_in_the_shared_folder(spark):
     assert spark.conf.get(SHARED_FOLDER_SETTING) in TableStore(spark).folder.path
 

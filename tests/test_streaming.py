@@ -14,7 +14,7 @@ from almoner.sources.store import Delivery
 from almoner.streaming import queries
 from almoner.streaming.running import STATE_SETTINGS
 from almoner.streaming.summaries import follow_giving_trend
-from tests.interruptions import stopped_at_commit
+from tests.conditions import stopped_at_commit
 from tests.messy_data import messy_tables
 from tests.tables import assert_same_table, contact, gift, rows, sql_result
 
@@ -51,13 +51,15 @@ def test_a_late_contact_joins_two_episodes(spark, data, store):
         stored = queries.stream_contact_episodes(spark, data.path, store.folder.path)
         return sorted((str(start), n) for start, n in rows(stored, "start_date", "contacts"))
 
-    assert episodes("2013-01-01", "2014-01-01", "2015-01-02") == [("2013-01-01", 2), ("2015-01-02", 1)]
+    apart = episodes("2013-01-01", "2014-01-01", "2015-01-02")
+    assert apart == [("2013-01-01", 2), ("2015-01-02", 1)]
     assert episodes("2014-06-01") == [("2013-01-01", 4)]
 
 
 def test_a_visit_is_matched_with_gifts_entered_before_and_after_it(spark, data, store):
     def conversions(**arrivals) -> list[tuple]:
-        stored = queries.stream_visit_conversion(spark, data.add(**arrivals).path, store.folder.path)
+        data.add(**arrivals)
+        stored = queries.stream_visit_conversion(spark, data.path, store.folder.path)
         return rows(stored, "gift_rows", "giving")
 
     def gifts_on(*days: str) -> list[dict]:
