@@ -13,6 +13,7 @@ from almoner.functions.predicates import is_hard_credit
 from almoner.functions.years import closing_day
 from almoner.model.scoring import eligible
 from almoner.operators.ranking import rank_rows, tile_of
+from almoner.operators.skew import lookup_join
 from almoner.operators.stacking import stack
 from almoner.rules import CAMPAIGN, Years
 
@@ -149,18 +150,29 @@ def gift_range_chart(
 def fund_giving_rollup(gift: DataFrame, years: Years = CAMPAIGN) -> DataFrame:
     """Giving by fund, year and gift type, with subtotals and exact distinct counts at each level.
 
-    ``rollup_level`` tells a subtotal's null from a null in the data.
+    ``rollup_level`` tells a subtotal's null from a null in the data. Grouping sets with two
+    distinct counts would shuffle every row fifteen times, so the counts are worked out apart.
     """
-    gifts = campaign_gifts(gift, years)
-    amounts = gifts.groupBy(*FUND_DIMENSIONS).agg(F.sum("gift_amount").alias("giving"))
-    parts = [
-        _at_every_level(amounts, "giving"),
-        _distinct_per_level(gifts, PERSON).withColumnRenamed("count", "donors"),
-        _distinct_per_level(gifts, "gift_id").withColumnRenamed("count", "gifts"),
-    ]
+    gifts, groups = campaign_gifts(gift, years), ("rollup_level", *FUND_DIMENSIONS)
+    totals = gifts.groupBy(*FUND_DIMENSIONS).agg(
+        F.count("*").alias("gifts"), F.sum("gift_amount").alias("giving")
+    )
+    # Few gift ids repeat. Only those are counted per level, to correct the count of rows.
+    repeated_ids = gifts.groupBy("gift_id").count().where(F.col("count") > 1).drop("count")
+    repeated = lookup_join(
+        gifts.select("gift_id", *FUND_DIMENSIONS), repeated_ids, ["gift_id"], "inner"
+    )
+    corrections = (
+        _at_every_level(repeated)
+        .groupBy(*groups)
+        .agg((F.count_distinct("gift_id") - F.count("*")).alias("gifts"))
+    )
+    # A donor's few detail groups are brought together, then repeated and deduplicated in place.
+    supported = gifts.select(PERSON, *FUND_DIMENSIONS).distinct().repartition(PERSON)
+    donors = _at_every_level(supported).distinct().withColumn("donors", F.lit(1))
     return (
-        stack(parts)
-        .groupBy("rollup_level", *FUND_DIMENSIONS)
+        stack([_at_every_level(totals), corrections, donors])
+        .groupBy(*groups)
         .agg(
             F.sum("donors").alias("donors"),
             F.sum("gifts").alias("gifts"),
@@ -235,24 +247,12 @@ def late_gift_restatement(gift: DataFrame, years: Years = CAMPAIGN) -> DataFrame
     )
 
 
-def _at_every_level(detail: DataFrame, column: str) -> DataFrame:
-    """Repeat ``column`` for each level, with the dimensions that the level ignores set to null."""
-    level = F.col("rollup_level")
+def _at_every_level(detail: DataFrame) -> DataFrame:
+    """Repeat each row for every level, with the dimensions that the level ignores set to null."""
 
     def at_level(dimension: str) -> Column:
-        grouping = [name for name, dimensions in ROLLUP_LEVELS.items() if dimension in dimensions]
-        return F.when(level.isin(grouping), F.col(dimension)).alias(dimension)
+        levels = [name for name, dimensions in ROLLUP_LEVELS.items() if dimension in dimensions]
+        return F.when(F.col("rollup_level").isin(levels), F.col(dimension))
 
     repeated = detail.withColumn("rollup_level", F.explode(F.lit(list(ROLLUP_LEVELS))))
-    return repeated.select(level, *map(at_level, FUND_DIMENSIONS), column)
-
-
-def _distinct_per_level(gifts: DataFrame, column: str) -> DataFrame:
-    """Count the different values of ``column`` in every group of every level.
-
-    Grouping sets would shuffle each value once per level. Here a value's few detail groups are
-    brought together first, and are then repeated and deduplicated where they lie.
-    """
-    together = gifts.select(*FUND_DIMENSIONS, column).distinct().repartition(column)
-    levels = _at_every_level(together, column).distinct()
-    return levels.groupBy("rollup_level", *FUND_DIMENSIONS).count()
+    return repeated.withColumns({dimension: at_level(dimension) for dimension in FUND_DIMENSIONS})

@@ -6,8 +6,8 @@ their sum. A person without a summary gets 0 for what it would have shown.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from functools import reduce
+from collections.abc import Iterable, Mapping
+from functools import cache, reduce
 from operator import add
 
 from pyspark.sql import Column, DataFrame
@@ -76,7 +76,8 @@ SCORE_EVIDENCE = frozenset(
 )
 
 
-def record_points(rules: ScoringRules) -> dict[str, Column]:
+@cache
+def record_points(rules: ScoringRules) -> Mapping[str, Column]:
     """Affinity from who the person is."""
     kind = F.col("constituent_type")
     by_type = [F.when(kind == name, points) for name, points in rules.type_points]
@@ -86,7 +87,8 @@ def record_points(rules: ScoringRules) -> dict[str, Column]:
     }
 
 
-def giving_points(rules: ScoringRules) -> dict[str, Column]:
+@cache
+def giving_points(rules: ScoringRules) -> Mapping[str, Column]:
     """Affinity from gifts: the highest level ever given, consistency and recency."""
     levels = {
         "has_major_gift": rules.major_points,
@@ -101,7 +103,8 @@ def giving_points(rules: ScoringRules) -> dict[str, Column]:
     }
 
 
-def contact_points(rules: ScoringRules) -> dict[str, Column]:
+@cache
+def contact_points(rules: ScoringRules) -> Mapping[str, Column]:
     """Affinity from contacts. A recent visit earns both visit points; declining costs only once."""
     return {
         "visit_score": F.zeroifnull("has_visit"),
@@ -110,7 +113,8 @@ def contact_points(rules: ScoringRules) -> dict[str, Column]:
     }
 
 
-def propensity_points(rules: ScoringRules) -> dict[str, Column]:
+@cache
+def propensity_points(rules: ScoringRules) -> Mapping[str, Column]:
     """Propensity, from gifts to other organizations only."""
     largest = F.col("largest_ext_gift")
     return {
@@ -132,7 +136,7 @@ def higher_ed_bonus(rules: ScoringRules, largest_gift: Column) -> Column:
     return tier_points(largest_gift, rules.large_gift_bonus, otherwise=for_many)
 
 
-def total(*components: dict[str, Column]) -> Column:
+def total(*components: Mapping[str, Column]) -> Column:
     return reduce(add, (points for group in components for points in group.values()))
 
 
@@ -157,7 +161,7 @@ def with_summaries(
 
 def with_affinity(people: DataFrame, rules: ScoringRules) -> DataFrame:
     """Add the affinity components and their total to records that carry their summaries."""
-    points = record_points(rules) | giving_points(rules) | contact_points(rules)
+    points = {**record_points(rules), **giving_points(rules), **contact_points(rules)}
     return people.withColumns({**points, AFFINITY: total(points)})
 
 

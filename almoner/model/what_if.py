@@ -64,7 +64,7 @@ def scenario_scores(sources: Sources, rules: ScoringRules = DEFAULT_RULES) -> Da
     scored = evidence.withColumns(
         {
             BASE: affinity + propensity,
-            "higher_ed_only": affinity + total(elsewhere | strict_bonus),
+            "higher_ed_only": affinity + total({**elsewhere, **strict_bonus}),
             "no_penalty": affinity + propensity - contacts["declined_opp_penalty"],
             "equal_scales": 2 * affinity + 3 * propensity,
         }

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -45,43 +46,45 @@ class Rollup:
         the few repeats that a narrow pass of their own finds. That halves the work.
         """
         rows = self._used(rows)
-        totals = rows.groupBy(self.key).agg(
-            *(merge(value).alias(name) for name, (merge, value) in self.measures.items()),
-            *self._row_counts(),
-            *(F.count_distinct(value).alias(name) for name, value in self.value_counts.items()),
-        )
+        totals = rows.groupBy(self.key).agg(*self._aggregates, *self._row_counts)
         if self.id_counts:
-            exact = {name: F.col(name) - F.zeroifnull(f"repeats.{name}") for name in self.id_counts}
-            corrected = totals.join(self._repeats(rows), self.key, "left").withColumns(exact)
-            totals = corrected.drop("repeats")
+            repeats = (
+                rows.groupBy(self.key, self.row_id)
+                .agg(F.count("*").alias("rows"), *self._row_counts)
+                .where(f"rows > 1 OR {self.row_id} IS NULL")
+                .groupBy(self.key)
+                .agg(self._repeats)
+            )
+            exact = {n: F.expr(f"{n} - zeroifnull(repeats.{n})") for n in self.id_counts}
+            totals = totals.join(repeats, self.key, "left").withColumns(exact).drop("repeats")
         return self.finish(totals)
 
     def members(self, rows: DataFrame) -> DataFrame | None:
         """The different (key, counter, member) values behind the counts, if there are counts."""
-        ids = {name: F.when(on, F.col(self.row_id)) for name, on in self.id_counts.items()}
-        members = [
-            F.struct(F.lit(name).alias("counter"), value.cast("string").alias("member"))
-            for name, value in {**ids, **self.value_counts}.items()
-        ]
-        if not members:
+        if not self._counted:
             return None
+        members = (
+            F.struct(F.lit(name).alias("counter"), value.cast("string").alias("member"))
+            for name, value in self._counted.items()
+        )
         every = self._used(rows).select(self.key, F.inline(F.array(*members)))
         return every.where(F.isnotnull("member")).dropDuplicates()
 
     def increments(self, rows: DataFrame, new_members: DataFrame | None) -> DataFrame:
         """What ``rows``, and the members seen for the first time among them, add to the totals."""
-        values = (measure.value.alias(name) for name, measure in self.measures.items())
-        measured = self._used(rows).select(self.key, *values)
+        values = (measure.value for measure in self.measures.values())
+        measured = self._used(rows).select(self.key, *values).toDF(self.key, *self.measures)
         if new_members is None:
             return measured
-        ones = ((F.col("counter") == name).cast("long").alias(name) for name in self._counters())
+        ones = ((F.col("counter") == name).cast("long").alias(name) for name in self._counted)
         return measured.unionByName(new_members.select(self.key, *ones), allowMissingColumns=True)
 
+    @cached_property
     def mergers(self) -> list[Column]:
         """The aggregates that add up increments, earlier totals or a mix of both."""
         return [
             *(measure.merge(name).alias(name) for name, measure in self.measures.items()),
-            *(F.zeroifnull(F.sum(name)).alias(name) for name in self._counters()),
+            *(F.zeroifnull(F.sum(name)).alias(name) for name in self._counted),
         ]
 
     def finish(self, totals: DataFrame) -> DataFrame:
@@ -105,23 +108,29 @@ class Rollup:
     def _used(self, rows: DataFrame) -> DataFrame:
         return rows if self.where is None else rows.where(self.where)
 
-    def _counters(self) -> list[str]:
-        return [*self.id_counts, *self.value_counts]
+    @cached_property
+    def _counted(self) -> dict[str, Column]:
+        """For each count of either kind, the expression whose different values it counts."""
+        ids = {name: F.when(met, F.col(self.row_id)) for name, met in self.id_counts.items()}
+        return {**ids, **self.value_counts}
 
+    @cached_property
+    def _aggregates(self) -> list[Column]:
+        return [
+            *(merge(value).alias(name) for name, (merge, value) in self.measures.items()),
+            *(F.count_distinct(value).alias(name) for name, value in self.value_counts.items()),
+        ]
+
+    @cached_property
     def _row_counts(self) -> list[Column]:
-        return [F.count_if(counted).alias(name) for name, counted in self.id_counts.items()]
+        return [F.count_if(met).alias(name) for name, met in self.id_counts.items()]
 
-    def _repeats(self, rows: DataFrame) -> DataFrame:
-        """For keys with a repeated or null id: by how much counting rows overstates each count."""
+    @cached_property
+    def _repeats(self) -> Column:
+        """Aggregate of each id's row counts: by how much counting rows overstates each id count."""
         has_id = F.isnotnull(self.row_id)
         surplus = (
             (F.sum(name) - F.count_if(has_id & (F.col(name) > 0))).alias(name)
             for name in self.id_counts
         )
-        return (
-            rows.groupBy(self.key, self.row_id)
-            .agg(F.count("*").alias("rows"), *self._row_counts())
-            .where((F.col("rows") > 1) | ~has_id)
-            .groupBy(self.key)
-            .agg(F.struct(*surplus).alias("repeats"))
-        )
+        return F.struct(*surplus).alias("repeats")

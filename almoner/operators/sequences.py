@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,8 +10,6 @@ from almoner.functions.numbers import flag
 from almoner.operators.skew import hot_keys, is_hot
 from almoner.session import materialize, shuffle_partitions
 
-MAX_BLOCKS = 1_024
-
 
 def state_periods(events: DataFrame, key: str, order: str, state: str, time: str) -> DataFrame:
     """The events at which a key enters a new, non-null ``state``. A null state is no state.
@@ -27,8 +26,7 @@ def state_periods(events: DataFrame, key: str, order: str, state: str, time: str
     hot = hot_keys(events, [key])
     if hot:
         crowded = is_hot([key], hot)
-        block = F.when(crowded, _quantile_block(events.where(crowded), order)).otherwise(0)
-        blocked = events.withColumn("_block", block)
+        blocked = _with_block(events, crowded, order)
         context = _block_context(blocked.where(crowded), key, order, state, time)
         blocked = blocked.join(context, [key, "_block"], "left")
         state_before, periods_before, end_after = map(F.col, context.columns[2:])
@@ -53,13 +51,14 @@ def _moment(time: str) -> Column:
     return F.struct(F.col(time).alias("at"))
 
 
-def _quantile_block(events: DataFrame, order: str) -> Column:
-    """A number that never falls as ``order`` rises, and that cuts ``events`` into even blocks."""
-    blocks = min(MAX_BLOCKS, 4 * shuffle_partitions(events.sparkSession))
-    fractions = [index / blocks for index in range(1, blocks)]
-    bounds = sorted(set(events.approxQuantile(order, fractions, 0.1 / blocks)))
-    passed = F.filter(F.lit(bounds).cast("array<double>"), lambda bound: bound <= F.col(order))
-    return F.size(passed)
+def _with_block(events: DataFrame, crowded: Column, order: str) -> DataFrame:
+    """Cut the ``crowded`` events into even blocks that follow ``order``. Others are in block 0."""
+    blocks = max(2, shuffle_partitions(events.sparkSession))
+    quantiles = QuantileDiscretizer(
+        numBuckets=blocks, relativeError=0.1 / blocks, inputCol=order, outputCol="_block"
+    ).fit(events.where(crowded))
+    block = F.zeroifnull(F.when(crowded, F.col("_block").cast("int")))
+    return quantiles.transform(events).withColumn("_block", block)
 
 
 def _block_context(blocked: DataFrame, key: str, order: str, state: str, time: str) -> DataFrame:
@@ -80,7 +79,7 @@ def _block_context(blocked: DataFrame, key: str, order: str, state: str, time: s
     )
     by_block = Window.partitionBy(key).orderBy("_block")
     earlier = by_block.rowsBetween(Window.unboundedPreceding, -1)
-    later = by_block.rowsBetween(1, Window.unboundedFollowing)
+    later = earlier.orderBy(F.desc("_block"))
     turns_at_start = ~F.col("first_state").eqNullSafe(F.col("_state_before"))
     periods = F.col("inner_periods") + flag(turns_at_start & F.isnotnull("first_state"))
     first_turn = F.when(turns_at_start, F.col("first_moment")).otherwise(F.col("inner_end"))
@@ -89,5 +88,5 @@ def _block_context(blocked: DataFrame, key: str, order: str, state: str, time: s
         "_block",
         "_state_before",
         F.sum(periods).over(earlier).alias("_periods_before"),
-        F.first(first_turn, ignorenulls=True).over(later).alias("_end_after"),
+        F.last(first_turn, ignorenulls=True).over(later).alias("_end_after"),
     )

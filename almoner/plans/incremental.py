@@ -40,11 +40,11 @@ class IncrementalSummary:
             # small delivery be looked up where the stored values lie.
             seen = store.read(self._counted).join(members, members.columns, "left_semi")
             members = members.join(seen, members.columns, "left_anti")
-            earlier_totals.append(self._totals.read(rows.select(rollup.key).distinct()))
+            earlier_totals.append(self._totals.look_up(rows.select(rollup.key).distinct()))
         new_members = store.stage(self._counted, members)
 
         increments = rollup.increments(rows, store.read_part(new_members))
-        totals = stack([increments, *earlier_totals]).groupBy(rollup.key).agg(*rollup.mergers())
+        totals = stack([increments, *earlier_totals]).groupBy(rollup.key).agg(*rollup.mergers)
         self._totals.upsert(rollup.finish(totals), delivery, along_with=[new_members])
         return True
 

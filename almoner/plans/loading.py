@@ -45,6 +45,7 @@ def offer_gift_batches(export: DataFrame, store: TableStore) -> DataFrame:
     """
     store.create_if_absent({GIFT.name: GIFT.schema})
     checked = _checked_for(export, GIFT)
+    # One row per delivery, however many records each holds.
     batches = checked.groupBy("batch_no").agg(F.count("*"), F.count_if(is_rejected()))
     offers = []
     for batch_no, records, bad_records in sorted(batches.collect()):

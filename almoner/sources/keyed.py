@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -29,29 +29,35 @@ class KeyedTable:
         """Make ``rows`` the rows of their keys, in one commit with other tables' new parts."""
         part = self.store.stage(self.name, rows)
         self.store.commit(append=[part, *along_with], delivery=delivery)
-        self.store.compact(self.name, self._newest_rows)
-
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows: all of them, or those whose key is in ``keys``."""
-        return self._newest_rows(self.store.content(self.name), keys)
-
-    def _newest_rows(self, writes: Part, keys: DataFrame | None = None) -> DataFrame:
-        def rows_in(folders: Sequence[str]) -> DataFrame:
-            return self.store.read_part(writes._replace(folders=folders))
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if keys is None else rows.join(keys, self.key, "left_semi")
-
-        current = wanted(rows_in(writes.folders[:1]))
-        if later := writes.folders[1:]:
-            changed = wanted(
-                stack(rows_in([f]).withColumn("_write", F.lit(n)) for n, f in enumerate(later))
-            )
-            if len(later) > 1:
-                age = F.rank().over(Window.partitionBy(self.key).orderBy(F.desc("_write")))
-                changed = changed.withColumn("_age", age).where(F.col("_age") == 1)
-            # The oldest folder is the bulk of the table, and stays out of the window. Both sides
-            # of its join are plain scans, so adaptive execution can split a hot key.
-            unchanged = current.join(rows_in(later).select(self.key), self.key, "left_anti")
-            current = stack([unchanged, changed])
-        return current.select(*writes.schema.names)
+        self.store.compact(self.name, self._merged)
+
+    def read(self) -> DataFrame:
+        """The current rows of all keys."""
+        return self._merged(self.store.content(self.name))
+
+    def look_up(self, keys: DataFrame) -> DataFrame:
+        """The current rows of some keys, in a table that is not empty and has few rows per key."""
+        return self._newest(self.store.content(self.name), keys)
+
+    def _merged(self, writes: Part) -> DataFrame:
+        if len(writes.folders) < 2:
+            return self.store.read_part(writes)
+        oldest = self.store.read_part(writes._replace(folders=writes.folders[:1]))
+        later = writes._replace(folders=writes.folders[1:])
+        # The oldest folder is the bulk of the table, and stays out of the window. Both sides of
+        # its join are plain scans, so adaptive execution can split a hot key.
+        unchanged = oldest.join(self.store.read_part(later), self.key, "left_anti")
+        return self._newest(later).unionByName(unchanged)
+
+    def _newest(self, writes: Part, keys: DataFrame | None = None) -> DataFrame:
+        """Each key's rows in the last of the folders that has any."""
+        rows = stack(
+            self.store.read_part(writes._replace(folders=[folder])).withColumn("_write", F.lit(n))
+            for n, folder in enumerate(writes.folders)
+        )
+        if keys is not None:
+            rows = rows.join(keys, self.key, "left_semi")
+        if len(writes.folders) > 1:
+            age = F.rank().over(Window.partitionBy(self.key).orderBy(F.desc("_write")))
+            rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
+        return rows.select(*writes.schema.names)

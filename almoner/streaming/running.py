@@ -69,7 +69,7 @@ def running_totals(feeds: Iterable[tuple[Rollup, DataFrame]]) -> DataFrame:
     rollups = [rollup for rollup, _ in feeds]
     increments = stack(rollup.increments(rows, rollup.members(rows)) for rollup, rows in feeds)
     totals = increments.groupBy(rollups[0].key).agg(
-        *(merger for rollup in rollups for merger in rollup.mergers())
+        *(merger for rollup in rollups for merger in rollup.mergers)
     )
     for rollup in rollups:
         totals = rollup.finish(totals)

@@ -76,7 +76,7 @@ def test_upserts_replace_all_rows_of_their_keys_and_are_folded_together(spark, t
         current = sorted((key, item) for key, items in expected.items() for item in items)
         assert sorted(rows(table.read())) == current
         assert len(store.content("items").folders) <= 3
-    assert rows(table.read(frame(spark, "key int", [(2,), (9,)]))) == [(2, "g")]
+    assert rows(table.look_up(frame(spark, "key int", [(2,), (9,)]))) == [(2, "g")]
 
 
 def test_compaction_leaves_the_bulk_of_a_table_alone(spark, tmp_path):
