@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -18,7 +18,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "list":
-        _list_queries()
+        print("".join(_query_list()), end="")
     elif args.command == "run":
         _deliver(_run_query(parser, args), args)
     else:
@@ -47,11 +47,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _list_queries() -> None:
+def _query_list() -> Iterator[str]:
     for topic in TOPICS:
-        print(topic)
+        yield f"{topic}\n"
         for name, query in topic_queries(topic).items():
-            print(f"  {name:<31}{inspect.getdoc(query).splitlines()[0]}")
+            yield f"  {name:<31}{inspect.getdoc(query).splitlines()[0]}\n"
 
 
 def _run_query(parser: argparse.ArgumentParser, args: argparse.Namespace) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from almoner.codes import PERSON
 from almoner.functions.text import folded
 from almoner.operators.skew import lookup_join
+from almoner.session import materialize_as_table
 from almoner.sources.readers import Sources, with_generated
 from almoner.sources.schemas import CONSTITUENT
 
@@ -29,7 +30,10 @@ def merge_people(sources: Sources, masters: DataFrame) -> Sources:
 
     No activity row is dropped or added. Rows of ids that are not on file stay as they are.
     """
-    renumbered = masters.where(F.col("master_id") != F.col(PERSON)).select(PERSON, "master_id")
+    # Few ids change. Knowing how few, Spark can often move the activity without shuffling it.
+    renumbered = materialize_as_table(
+        masters.where(F.col("master_id") != F.col(PERSON)).select(PERSON, "master_id")
+    )
 
     def moved(df: DataFrame) -> DataFrame:
         matched = lookup_join(df, renumbered, [PERSON])

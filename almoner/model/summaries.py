@@ -28,6 +28,7 @@ from almoner.operators.rollup import Measure, Rollup
 from almoner.rules import DEFAULT_RULES, ScoringRules, Years
 from almoner.sources.readers import Sources
 
+GIVING_INPUT = ("gift_id", PERSON, "fiscal_year", "gift_amount", "gift_level", "is_hard_credit")
 GIVING_COLUMNS = (
     PERSON,
     "total_gift_count",

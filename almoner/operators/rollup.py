@@ -20,7 +20,7 @@ class Measure(NamedTuple):
 
 @dataclass(frozen=True)
 class Rollup:
-    """What to compute per ``key``, over the rows that pass ``where``.
+    """What to compute per non-null ``key``, over the rows that pass ``where``.
 
     * ``measures`` merge across any split of the rows.
     * ``id_counts`` count the different values of ``row_id`` on the rows that meet a condition.

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almoner.operators.rollup import Rollup
 from almoner.operators.stacking import stack
+from almoner.session import materialize_as_table
 from almoner.sources.keyed import KeyedTable
-from almoner.sources.schemas import TIME
 from almoner.sources.store import Delivery, TableStore
 
 
@@ -30,11 +30,11 @@ class IncrementalSummary:
         delivery's name become visible in one commit.
         """
         store, rollup = self._store, self._rollup
-        delivery = Delivery(f"{self._totals.name}/{delivery_name}")
+        delivery = self._delivery(delivery_name)
         if store.is_applied(delivery):
             return False
 
-        members, earlier_totals = rollup.members(rows), []
+        members, earlier_totals = rollup.members(rows).where(F.isnotnull(rollup.key)), []
         if self._counted in store:
             # An anti join alone would shuffle all that was ever counted. The semi join lets a
             # small delivery be looked up where the stored values lie.
@@ -48,24 +48,33 @@ class IncrementalSummary:
         self._totals.upsert(rollup.finish(totals), delivery, along_with=[new_members])
         return True
 
+    def catch_up(self, rows: DataFrame, deliveries: Mapping[str, Column]) -> None:
+        """Apply, in order, the deliveries still missing from a table that holds them all.
+
+        Each is named with the condition that picks its rows. They are first sorted into folders
+        of their own, so that applying one reads no rows of another.
+        """
+        missing = [name for name in deliveries if not self._store.is_applied(self._delivery(name))]
+        if not missing:
+            return
+        turn = F.coalesce(*(F.when(deliveries[name], n) for n, name in enumerate(missing)))
+        waiting = rows.withColumn("turn", turn).where(F.isnotnull("turn"))
+        waiting = materialize_as_table(waiting, partition_by=["turn"])
+        for n, name in enumerate(missing):
+            self.apply(name, waiting.where(F.col("turn") == n))
+
     def read(self) -> DataFrame:
         return self._totals.read()
 
+    def _delivery(self, name: str) -> Delivery:
+        return Delivery(f"{self._totals.name}/{name}")
+
 
-def deliveries_by_entry_year(rows: DataFrame, cut_years: Sequence[int]) -> dict[str, DataFrame]:
-    """Cut a table into named deliveries at the start of each of ``cut_years``, by ``created_at``.
-
-    Rows without an entry time belong to the first.
-    """
-    entered = F.col("created_at")
-    start = {year: F.lit(f"{year:04d}-01-01").cast(TIME) for year in cut_years}
-    first, last = cut_years[0], cut_years[-1]
-    conditions = {
-        f"before {first}": entered.isNull() | (entered < start[first]),
-        **{
-            f"{year} to {following - 1}": (entered >= start[year]) & (entered < start[following])
-            for year, following in pairwise(cut_years)
-        },
-        f"from {last}": entered >= start[last],
+def deliveries_by_entry_year(cut_years: Sequence[int]) -> dict[str, Column]:
+    """Deliveries that end where each of ``cut_years`` starts. The first takes undated rows too."""
+    entered, first, last = F.year("created_at"), cut_years[0], cut_years[-1]
+    return {
+        f"before {first}": entered.isNull() | (entered < first),
+        **{f"{a} to {b - 1}": entered.between(a, b - 1) for a, b in pairwise(cut_years)},
+        f"from {last}": entered >= last,
     }
-    return {name: rows.where(condition) for name, condition in conditions.items()}

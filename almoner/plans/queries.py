@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from almoner.model.summaries import GIVING_COLUMNS, giving_rollup
+from almoner.model.summaries import GIVING_COLUMNS, GIVING_INPUT, giving_rollup
 from almoner.plans import changes, incremental, loading, refresh, rescoring
 from almoner.sources.readers import read_sources, read_table
 from almoner.sources.schemas import (
@@ -95,9 +95,8 @@ def giving_summary_incremental(
     """Build the stored giving summary delivery by delivery, skipping those applied before."""
     store = TableStore(spark, store_dir)
     summary = incremental.IncrementalSummary(store, "running_giving_summary", giving_rollup())
-    gift = read_table(spark, data_dir, GIFT)
-    for name, rows in incremental.deliveries_by_entry_year(gift, GIFT_DELIVERY_YEARS).items():
-        summary.apply(name, rows)
+    gift = read_table(spark, data_dir, GIFT).select(*GIVING_INPUT, "created_at")
+    summary.catch_up(gift, incremental.deliveries_by_entry_year(GIFT_DELIVERY_YEARS))
     return summary.read().select(*GIVING_COLUMNS)
 
 

@@ -16,7 +16,7 @@ from almoner.model.summaries import (
     giving_rollup,
 )
 from almoner.rules import CAMPAIGN, DEFAULT_RULES, ScoringRules, Years
-from almoner.session import materialize
+from almoner.session import materialize_as_table
 from almoner.sources.keyed import KeyedTable
 from almoner.sources.store import Delivery, TableStore
 from almoner.streaming.running import run_stream, running_totals
@@ -67,7 +67,8 @@ def follow_scores(
         store.commit(replace=[population, opening])
 
     def write(evidence: DataFrame, delivery: Delivery) -> None:
-        known = store.read(SCORED_PEOPLE).join(materialize(evidence), PERSON)
+        # Once Spark knows that a batch is small, it joins without shuffling all the people.
+        known = store.read(SCORED_PEOPLE).join(materialize_as_table(evidence), PERSON)
         scores.upsert(with_person_scores(known, rules).select(*SCORE_COLUMNS), delivery)
 
     feeds = {giving_rollup: gift, engagement_rollup: engagement, external_rollup: external_giving}
