@@ -1,4 +1,4 @@
-"""The command line: list the queries, run one, or ask SQL of a store's tables."""
+"""The command line: list the queries, run one, and open a store's tables to SQL."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from almoner.catalog import TOPICS, all_queries, topic_queries
 from almoner.model.layers import publish_all
 from almoner.session import build_session
+from almoner.sources.metastore import publish_database
 from almoner.sources.store import TableStore
 
 
@@ -21,8 +22,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         print("".join(_query_list()), end="")
     elif args.command == "run":
         _deliver(_run_query(parser, args), args)
+    elif args.command == "sql":
+        _deliver(_run_sql(_open_store(parser, args), args.statement), args)
     else:
-        _deliver(_run_sql(parser, args), args)
+        print("\n".join(publish_database(_open_store(parser, args), args.database)))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -44,6 +47,10 @@ def _parser() -> argparse.ArgumentParser:
     sql = commands.add_parser("sql", parents=[result], help="run SQL over a store's tables")
     sql.add_argument("statement")
     sql.add_argument("--store", required=True, help="the store, as a job filled it")
+
+    publish = commands.add_parser("publish", help="name a store's tables in the metastore")
+    publish.add_argument("database", help="the database to create the views in")
+    publish.add_argument("--store", required=True, help="the store, as a job filled it")
     return parser
 
 
@@ -67,12 +74,16 @@ def _run_query(parser: argparse.ArgumentParser, args: argparse.Namespace) -> Dat
     return query(build_session(), args.data, **options)
 
 
-def _run_sql(parser: argparse.ArgumentParser, args: argparse.Namespace) -> DataFrame:
+def _open_store(parser: argparse.ArgumentParser, args: argparse.Namespace) -> TableStore:
     store = TableStore(build_session(), args.store)
     if not store.tables():
         parser.error(f"there are no tables in {args.store}")
+    return store
+
+
+def _run_sql(store: TableStore, statement: str) -> DataFrame:
     publish_all({name: store.read(name) for name in store.tables()})
-    return store.spark.sql(args.statement)
+    return store.spark.sql(statement)
 
 
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:

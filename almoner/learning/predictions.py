@@ -46,8 +46,8 @@ def major_gift_model(
 def capacity_estimate(sources: Sources, as_of: int = CURRENT_FISCAL_YEAR) -> DataFrame:
     """Everyone's giving capacity, learned from the activity of those whom research has rated.
 
-    ``data_role`` says whether a person's rating was learned from ('train'), is held out to judge
-    the estimates by ('check'), or doesn't exist ('unrated').
+    ``data_role`` says whether a person's rating was learned from ('train'), is held out to test
+    the estimates on ('check'), or doesn't exist ('unrated').
     """
     role = (
         F.when(F.isnull("rating"), "unrated")

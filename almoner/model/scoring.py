@@ -17,7 +17,7 @@ from almoner.codes import PERSON
 from almoner.functions.numbers import SCORE, flag, tier_points
 from almoner.functions.predicates import is_eligible
 from almoner.model.summaries import engagement_rollup, external_rollup, giving_rollup
-from almoner.operators.skew import HotKeys, hot_keys, salted_join
+from almoner.operators.skew import NO_HOT_KEYS, HotKeys, hot_keys, salted_join
 from almoner.rules import DEFAULT_RULES, ScoringRules
 
 AFFINITY, PROPENSITY, COMBINED = "total_affinity_score", "total_propensity_score", "combined_score"
@@ -151,7 +151,7 @@ def eligible_ids(constituent: DataFrame) -> DataFrame:
 
 
 def with_summaries(
-    people: DataFrame, summaries: Iterable[DataFrame], hot: HotKeys = ()
+    people: DataFrame, summaries: Iterable[DataFrame], hot: HotKeys = NO_HOT_KEYS
 ) -> DataFrame:
     """Attach per-person summaries. They are already partitioned by person, so only people move."""
     for summary in summaries:

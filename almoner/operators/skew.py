@@ -7,7 +7,8 @@ as it is when one side comes straight from an aggregation, as summaries do.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,23 +19,25 @@ from almoner.session import estimated_bytes, shuffle_partitions
 MIN_SAMPLED_BYTES = 4 * 2**20
 SAMPLE_FRACTION = 0.002
 MIN_HOT_ROWS = 20_000
-SALTS_PER_PARTITION = 4
+SALTS_PER_PARTITION = 8
 # A few leading columns tell most rows apart, and leave Spark free to prune the others.
 SALTED_COLUMNS = 4
 
-# The hashes of the key values that are too frequent for one task.
-HotKeys = Sequence[int]
+# By its hash, each key that is too frequent for one task, and how many salts it is split into.
+HotKeys = Mapping[int, int]
+NO_HOT_KEYS: HotKeys = MappingProxyType({})
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Find the keys that would fill over half of an average shuffle partition on their own.
 
-    There cannot be more than two of them per partition, which bounds what is collected. This
-    reads the key columns of ``df`` once, so pass a table or a materialized frame.
+    There cannot be more than two of them per partition, which bounds what is collected. Each gets
+    salts in proportion to its share, which bounds the copies of its partners. This reads the key
+    columns of ``df`` once, so pass a table or a materialized frame.
     """
     if estimated_bytes(df) < MIN_SAMPLED_BYTES:
-        return []
-    most = 2 * shuffle_partitions(df.sparkSession)
+        return NO_HOT_KEYS
+    partitions = shuffle_partitions(df.sparkSession)
     frequent = (
         df.select(F.xxhash64(*keys).alias("key"))
         .sample(SAMPLE_FRACTION, seed=0)
@@ -42,14 +45,19 @@ def hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
         .count()
         .where(F.col("count") >= MIN_HOT_ROWS * SAMPLE_FRACTION)
         .orderBy(F.desc("count"))
-        .take(most + 1)
+        .take(2 * partitions + 1)
     )
     sampled = dict(frequent)
     total = sampled.pop(None, 0)
-    return [key for key, rows in sampled.items() if rows * most > total]
+    # Powers of two, so that a few set lookups tell any row's number of salts.
+    return {
+        key: 1 << (SALTS_PER_PARTITION * partitions * rows // total).bit_length()
+        for key, rows in sampled.items()
+        if 2 * partitions * rows > total
+    }
 
 
-def is_hot(keys: Sequence[str], hot: HotKeys) -> Column:
+def is_hot(keys: Sequence[str], hot: Iterable[int]) -> Column:
     return F.xxhash64(*keys).isin(*hot)
 
 
@@ -59,14 +67,14 @@ def salted_join(
     keys: Sequence[str],
     how: str = "left",
     *,
-    hot_left: HotKeys = (),
-    hot_right: HotKeys = (),
+    hot_left: HotKeys = NO_HOT_KEYS,
+    hot_right: HotKeys = NO_HOT_KEYS,
     condition: Column | None = None,
 ) -> DataFrame:
     """Join on ``keys``, scattering each side's hot rows and copying their partners to meet them.
 
     ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'. Hot keys on the right need an inner
-    join, or a left join without ``condition``, and must really occur on the right.
+    join, or a left join without ``condition``, and must be non-null keys that occur there.
     """
     if hot_right and not (how == "inner" or (how == "left" and condition is None)):
         raise ValueError(f"cannot scatter the right side of this {how} join")
@@ -139,13 +147,16 @@ def _with_one_salt(df: DataFrame, keys: Sequence[str], hot: HotKeys, salt: str)
     # The partition id separates exact copies. Unlike a random number, this salt is the same
     # when a lost task runs again, so a retry can neither lose nor double a row.
     drawn = F.hash(F.spark_partition_id(), *df.columns[:SALTED_COLUMNS])
-    return df.withColumn(salt, F.pmod(drawn, _salt_count(df, keys, hot)))
+    return df.withColumn(salt, F.pmod(drawn, _salt_count(keys, hot)))
 
 
 def _with_every_salt(df: DataFrame, keys: Sequence[str], hot: HotKeys, salt: str) -> DataFrame:
-    return df.withColumn(salt, F.explode(F.sequence(F.lit(0), _salt_count(df, keys, hot) - 1)))
+    return df.withColumn(salt, F.explode(F.sequence(F.lit(0), _salt_count(keys, hot) - 1)))
 
 
-def _salt_count(df: DataFrame, keys: Sequence[str], hot: HotKeys) -> Column:
-    salts = SALTS_PER_PARTITION * shuffle_partitions(df.sparkSession)
-    return F.when(is_hot(keys, hot), salts).otherwise(1)
+def _salt_count(keys: Sequence[str], hot: HotKeys) -> Column:
+    by_size = (
+        F.when(is_hot(keys, (key for key in hot if hot[key] == salts)), salts)
+        for salts in sorted(set(hot.values()))
+    )
+    return F.coalesce(*by_size, F.lit(1))

@@ -21,6 +21,7 @@ from almoner.model.unified import (
     score_records,
     unified_prospect_model,
 )
+from almoner.operators.skew import NO_HOT_KEYS
 from almoner.operators.stacking import stack
 from almoner.plans.loading import append_export
 from almoner.rules import DEFAULT_RULES, ScoringRules, Years
@@ -79,7 +80,7 @@ def merge_and_rescore(
 
     merged = store.read_sources()
     sizes = store.read(MASTER_IDS).where(F.col("master_id") == F.col(PERSON)).drop("master_id")
-    scored = score_records(merged.constituent, summarize(merged, rules), rules, hot=())
+    scored = score_records(merged.constituent, summarize(merged, rules), rules, NO_HOT_KEYS)
     survivors = with_summaries(scored, [sizes, newest_assignments(merged.prospect_assignment)])
     scores = (AFFINITY, PROPENSITY, COMBINED)
     return survivors.select(

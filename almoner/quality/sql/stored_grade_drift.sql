@@ -2,7 +2,8 @@
 -- uses: graded_records
 SELECT prospect_grade AS stored_grade, model_grade, count(*) AS assignment_rows,
        count(DISTINCT constituent_id) AS constituents,
-       CASE WHEN model_grade IS NULL OR (stored_grade IN ('A', 'B', 'C', 'D')) IS NOT TRUE THEN 'not_comparable'
+       CASE WHEN model_grade IS NULL OR (stored_grade IN ('A', 'B', 'C', 'D')) IS NOT TRUE
+                THEN 'not_comparable'
             WHEN model_grade = stored_grade THEN 'same'
             ELSE if(model_grade < stored_grade, 'model_better', 'model_worse') END AS verdict
 FROM prospect_assignment

@@ -25,7 +25,7 @@ def build_session(
         map={
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
-            # Recording the Python call site of every column triples the time to build a plan.
+            # Recording the Python call site of every column makes wide plans slow to build.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             # One model run generates more classes than the default cache of 100 keeps compiled.
             "spark.sql.codegen.cache.maxEntries": "2000",
@@ -69,7 +69,7 @@ def materialize_as_table(df: DataFrame, partition_by: Sequence[str] = ()) -> Dat
     """Like ``materialize``, but as Parquet, whose true size Spark then plans with.
 
     Use this in loops. A checkpoint inherits its plan's estimated size, which every join
-    multiplies, until after a dozen passes the planner spends hours on the digits.
+    multiplies, until after a dozen passes the planner stalls on its digits.
     """
     path = new_shared_folder(df.sparkSession)
     df.write.partitionBy(*partition_by).parquet(path)

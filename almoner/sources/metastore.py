@@ -1,0 +1,26 @@
+"""Making a store's tables known by name to every user of the cluster's metastore."""
+
+from __future__ import annotations
+
+from almoner.sources.store import Part, TableStore
+
+
+def publish_database(store: TableStore, database: str) -> list[str]:
+    """Create or replace one lasting view in ``database`` per table, and return their names.
+
+    A view reads the table as it is now, so publish again after a job has changed the store.
+    """
+    store.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
+    views = {f"{database}.{table}": store.content(table) for table in store.tables()}
+    for view, content in views.items():
+        store.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_select_all(store, content)}")
+    return list(views)
+
+
+def _select_all(store: TableStore, content: Part) -> str:
+    """SQL for a table's rows. An empty first branch fixes the types, also without any folder."""
+    nulls = (f"CAST(NULL AS {c.dataType.simpleString()}) AS `{c.name}`" for c in content.schema)
+    columns = ", ".join(f"`{name}`" for name in content.schema.names)
+    paths = map(store.folder.path_of, content.folders)
+    branches = [f"SELECT {columns} FROM parquet.`{path}`" for path in paths]
+    return " UNION ALL ".join([f"SELECT {', '.join(nulls)} WHERE false", *branches])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from almoner.codes import MAJOR, PERSON
 from almoner.functions.predicates import has_level, is_active, is_hard_credit
-from almoner.operators.skew import HotKeys, hot_keys, salted_join
+from almoner.operators.skew import NO_HOT_KEYS, HotKeys, hot_keys, salted_join
 from almoner.session import materialize
 from almoner.sources.store import Delivery, TableStore
 from almoner.streaming.running import run_stream
@@ -28,7 +28,7 @@ def follow_major_gifts(
     officers = officers.dropna().distinct()
     unseen = gift.where(is_hard_credit() & has_level(MAJOR)).select(*GIFT_IDENTITY).dropDuplicates()
 
-    def alerts_for(gifts: DataFrame, hot: HotKeys = ()) -> DataFrame:
+    def alerts_for(gifts: DataFrame, hot: HotKeys = NO_HOT_KEYS) -> DataFrame:
         return salted_join(gifts, officers, [PERSON], hot_left=hot).select(
             *GIFT_IDENTITY, "assigned_to", F.isnull("assigned_to").alias("needs_officer")
         )

@@ -67,8 +67,8 @@ def test_counting_rows_less_repeats_equals_counting_distinct_ids(spark):
 def test_only_keys_that_would_swamp_a_task_are_hot(spark):
     keys = spark.range(9_000).select(F.when(F.col("id") % 3 > 0, F.col("id") % 1000).alias("key"))
     [(hash_of_null,)] = rows(keys.where("key IS NULL").select(F.xxhash64("key")).limit(1))
-    assert hot_keys(keys, ["key"]) == [hash_of_null]
-    assert hot_keys(keys.dropna(), ["key"]) == []
+    assert hot_keys(keys, ["key"]) == {hash_of_null: 32}
+    assert hot_keys(keys.dropna(), ["key"]) == {}
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -86,7 +86,7 @@ def test_a_key_may_be_hot_on_both_sides(spark, how):
 
 def test_an_anti_join_cannot_scatter_its_right_side(spark):
     with pytest.raises(ValueError, match="cannot scatter"):
-        salted_join(spark.range(1), spark.range(1), ["id"], "left_anti", hot_right=[1])
+        salted_join(spark.range(1), spark.range(1), ["id"], "left_anti", hot_right={1: 2})
 
 
 def test_lookup_join_spreads_a_hot_key_over_the_tasks(spark):

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from almoner.session import SHARED_FOLDER_SETTING, shared_folder
 from almoner.sources.constraints import ConstraintError
 from almoner.sources.keyed import KeyedTable
+from almoner.sources.metastore import publish_database
 from almoner.sources.schemas import GIFT
 from almoner.sources.store import Delivery, TableStore
 from tests.tables import frame, gift, rows
@@ -90,6 +91,16 @@ def test_compaction_leaves_the_bulk_of_a_table_alone(spark, tmp_path):
     assert store.read("numbers").count() == 100_003
 
 
+def test_published_views_can_be_read_from_another_session(spark, store):
+    store.create_if_absent({"gift": GIFT.schema})
+    for expected in (3, 6):
+        store.commit(append=[store.stage("numbers", spark.range(3))])
+        assert publish_database(store, "reporting") == ["reporting.gift", "reporting.numbers"]
+        analyst = spark.newSession()
+        assert analyst.table("reporting.numbers").count() == expected
+    assert analyst.table("reporting.gift").schema == GIFT.schema
+
+
 def test_a_store_without_a_root_lies_in_the_shared_folder(spark):
     assert spark.conf.get(SHARED_FOLDER_SETTING) in TableStore(spark).folder.path
 
