@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almoner.functions.numbers import whole_quotient
+from almoner.operators.skew import SALTED_COLUMNS
 from almoner.session import materialize
 
 # monotonically_increasing_id() holds the partition above this many bits, and the row below.
@@ -42,7 +43,7 @@ def rank_rows(
         df.withColumn("_origin", F.spark_partition_id())
         # A sort reads its input twice, first to sample it. With a shuffle in between, the
         # joins and aggregations that make ``df`` run only once.
-        .repartition("_origin", *kept)
+        .repartition("_origin", *kept[:SALTED_COLUMNS])
         .orderBy(*order, "_origin")
         .select(*kept, F.monotonically_increasing_id().alias(name))
     )

@@ -60,7 +60,7 @@ class Rollup:
         return self.finish(totals)
 
     def members(self, rows: DataFrame) -> DataFrame | None:
-        """The different (key, counter, member) values behind the counts, if there are counts."""
+        """The (key, counter, member) values that rows offer to the counts, if there are counts."""
         if not self._counted:
             return None
         members = (
@@ -68,7 +68,7 @@ class Rollup:
             for name, value in self._counted.items()
         )
         every = self._used(rows).select(self.key, F.inline(F.array(*members)))
-        return every.where(F.isnotnull("member")).dropDuplicates()
+        return every.where(F.isnotnull("member"))
 
     def increments(self, rows: DataFrame, new_members: DataFrame | None) -> DataFrame:
         """What ``rows``, and the members seen for the first time among them, add to the totals."""

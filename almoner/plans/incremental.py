@@ -34,7 +34,8 @@ class IncrementalSummary:
         if store.is_applied(delivery):
             return False
 
-        members, earlier_totals = rollup.members(rows).where(F.isnotnull(rollup.key)), []
+        members = rollup.members(rows).where(F.isnotnull(rollup.key)).distinct()
+        earlier_totals = []
         if self._counted in store:
             # An anti join alone would shuffle all that was ever counted. The semi join lets a
             # small delivery be looked up where the stored values lie.

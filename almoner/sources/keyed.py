@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from almoner.operators.skew import lookup_join
 from almoner.operators.stacking import stack
 from almoner.sources.store import Delivery, Part, TableStore
 
@@ -44,9 +45,10 @@ class KeyedTable:
             return self.store.read_part(writes)
         oldest = self.store.read_part(writes._replace(folders=writes.folders[:1]))
         later = writes._replace(folders=writes.folders[1:])
-        # The oldest folder is the bulk of the table, and stays out of the window. Both sides of
-        # its join are plain scans, so adaptive execution can split a hot key.
-        unchanged = oldest.join(self.store.read_part(later), self.key, "left_anti")
+        # The oldest folder is the bulk of the table and may hold a hot key, so it stays out of
+        # the window.
+        changed_keys = self.store.read_part(later).select(self.key)
+        unchanged = lookup_join(oldest, changed_keys, [self.key], "left_anti")
         return self._newest(later).unionByName(unchanged)
 
     def _newest(self, writes: Part, keys: DataFrame | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from almoner.functions.predicates import has_level, is_active, is_hard_credit
 from almoner.operators.skew import NO_HOT_KEYS, HotKeys, hot_keys, salted_join
 from almoner.session import materialize
 from almoner.sources.store import Delivery, TableStore
-from almoner.streaming.running import run_stream
+from almoner.streaming.running import first_sightings, run_stream
 
 ALERTS = "major_gift_alert"
 GIFT_IDENTITY = ("gift_id", PERSON, "gift_date", "gift_amount")
@@ -26,7 +26,7 @@ def follow_major_gifts(
     """
     officers = prospect_assignment.where(is_active()).select(PERSON, "assigned_to")
     officers = officers.dropna().distinct()
-    unseen = gift.where(is_hard_credit() & has_level(MAJOR)).select(*GIFT_IDENTITY).dropDuplicates()
+    unseen = first_sightings(gift.where(is_hard_credit() & has_level(MAJOR)).select(*GIFT_IDENTITY))
 
     def alerts_for(gifts: DataFrame, hot: HotKeys = NO_HOT_KEYS) -> DataFrame:
         return salted_join(gifts, officers, [PERSON], hot_left=hot).select(

@@ -6,6 +6,7 @@ import threading
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from almoner.operators.rollup import Rollup
@@ -59,18 +60,35 @@ def run_stream(
     query.awaitTermination()
 
 
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each different row of a stream once, however much later its copies come.
+
+    On a stream, Spark shuffles all copies of a row to one task before it drops any. So they are
+    first thinned out where they lie, to one per Arrow batch.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            alike = pa.Table.from_batches([batch]).group_by(batch.column_names, use_threads=False)
+            yield from alike.aggregate([]).to_batches()
+
+    return stream.mapInArrow(thinned, stream.schema).dropDuplicates()
+
+
 def running_totals(feeds: Iterable[tuple[Rollup, DataFrame]]) -> DataFrame:
     """A stream of the keys whose summary changed, for rollups of streams that share their key.
 
     Spark remembers the values that the distinct counts have seen, spread by value and not by
     key, and holds one row of totals per key. A hot key is merged within each task first.
     """
-    feeds = list(feeds)
-    rollups = [rollup for rollup, _ in feeds]
-    increments = stack(rollup.increments(rows, rollup.members(rows)) for rollup, rows in feeds)
-    totals = increments.groupBy(rollups[0].key).agg(
-        *(merger for rollup in rollups for merger in rollup.mergers)
-    )
+    rollups, increments = [], []
+    for rollup, rows in feeds:
+        members = rollup.members(rows)
+        new_members = None if members is None else first_sightings(members)
+        rollups.append(rollup)
+        increments.append(rollup.increments(rows, new_members))
+    mergers = (merger for rollup in rollups for merger in rollup.mergers)
+    totals = stack(increments).groupBy(rollups[0].key).agg(*mergers)
     for rollup in rollups:
         totals = rollup.finish(totals)
     return totals

@@ -12,7 +12,7 @@ from almoner.sources.readers import stream_table
 from almoner.sources.schemas import GIFT
 from almoner.sources.store import Delivery
 from almoner.streaming import queries
-from almoner.streaming.running import STATE_SETTINGS
+from almoner.streaming.running import STATE_SETTINGS, first_sightings
 from almoner.streaming.summaries import follow_giving_trend
 from tests.conditions import stopped_at_commit
 from tests.messy_data import messy_tables
@@ -79,6 +79,16 @@ def test_a_backlog_is_worked_off_in_bounded_batches(spark, data, store):
     assert [spark.conf.get(key, None) for key in STATE_SETTINGS] == [None] * len(STATE_SETTINGS)
 
 
+def test_copies_are_thinned_out_before_they_meet_in_one_task(spark, data, tmp_path):
+    data.add(gift=[gift("C1", None), gift("C2")] * 15_000)
+    writer = first_sightings(stream_table(spark, data.path, GIFT)).writeStream.format("noop")
+    query = writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "progress"))
+    query.awaitTermination()
+    [state] = query.lastProgress.stateOperators
+    assert state.numRowsUpdated == 2
+    assert state.customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_a_running_stream_picks_up_new_files(spark, data, store):
     def wait_for_batch(number: int) -> None:
         deadline = time.monotonic() + 120
