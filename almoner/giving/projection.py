@@ -2,59 +2,48 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import add
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from almoner.codes import GIFT_LEVELS, LEADERSHIP, MAJOR, PERSON
-from almoner.functions.numbers import ratio
+from almoner.codes import ANNUAL, GIFT_LEVELS, LEADERSHIP, MAJOR, PERSON
 from almoner.functions.predicates import has_level
-from almoner.functions.years import has_year, year_bit
 from almoner.giving.campaign import campaign_gifts
 from almoner.rules import CAMPAIGN, Years
 
-# A person's state in a year, numbered in this order. Any gift below Leadership counts as Annual.
+# A person's state in a year is their highest level in it, numbered in this order.
 STATES = ("None", *GIFT_LEVELS)
-_ALL, _GIVING = range(len(STATES)), range(1, len(STATES))
 
 
 def level_transitions(gift: DataFrame, years: Years = CAMPAIGN) -> DataFrame:
-    """Count the donors' years by ``state`` and ``next_state``, which is null in the last year.
+    """The donors' years and giving by ``state`` and ``next_state``, which is null in the last year.
 
-    ``giving`` adds up, over a state's rows, to all that was given in that state.
+    A gift of any other level than Major or Leadership counts as Annual.
     """
-    level = F.when(has_level(MAJOR), 3).when(has_level(LEADERSHIP), 2).otherwise(1)
-    state = F.col("state")
-    donors = (
+    level = (
+        F.when(has_level(MAJOR), STATES.index(MAJOR))
+        .when(has_level(LEADERSHIP), STATES.index(LEADERSHIP))
+        .otherwise(STATES.index(ANNUAL))
+    )
+    # A calendar has one entry per year at most, however many gifts its donor made.
+    calendars = (
         campaign_gifts(gift, years)
         .groupBy(PERSON, "fiscal_year")
-        .agg(F.max(level).alias("state"), F.sum("gift_amount").alias("giving"))
-        .withColumn("year", year_bit(years))
+        .agg(F.struct(F.max(level).alias("state"), F.sum("gift_amount").alias("sum")).alias("gave"))
         .groupBy(PERSON)
-        .agg(
-            *(F.bit_or(F.when(state == s, F.col("year"))).alias(f"years_{s}") for s in _GIVING),
-            *(F.sum(F.when(state == s, F.col("giving"))).alias(f"giving_{s}") for s in _GIVING),
-        )
-    )
-    # Donors who took the same path through the states are spread over the years together.
-    paths = donors.groupBy(*(f"years_{s}" for s in _GIVING)).agg(
-        F.count("*").alias("people"),
-        F.array(F.lit(None), *(F.sum(f"giving_{s}") for s in _GIVING)).alias("giving"),
+        .agg(F.map_from_entries(F.collect_list(F.struct("fiscal_year", "gave"))).alias("calendar"))
     )
 
-    def state_in(year: Column) -> Column:
-        giving_states = (F.when(has_year(f"years_{s}", years, year), s) for s in _GIVING)
-        return F.coalesce(*giving_states, F.lit(0))
+    def gave_in(year: Column) -> Column:
+        return F.try_element_at("calendar", year)
 
-    steps = paths.withColumn("path", F.transform(F.lit(list(years)), state_in)).select(
-        "*", F.posexplode("path").alias("step", "state")
-    )
-    first_time_in_state = F.array_position("path", state) == F.col("step") + 1
-    return steps.groupBy("state", F.get("path", F.col("step") + 1).alias("next_state")).agg(
-        F.sum("people").alias("people"),
-        F.sum(F.when(first_time_in_state, F.get("giving", state))).alias("giving"),
+    year = F.col("fiscal_year")
+    state, next_state = (F.zeroifnull(gave_in(each)["state"]) for each in (year, year + 1))
+    return (
+        calendars.withColumn("fiscal_year", years.each())
+        .groupBy(state.alias("state"), F.when(year < years.last, next_state).alias("next_state"))
+        .agg(F.count("*").alias("people"), F.sum(gave_in(year)["sum"]).alias("giving"))
     )
 
 
@@ -63,50 +52,28 @@ def giving_level_projection(
 ) -> DataFrame:
     """The expected donors and giving at each level in the years after ``years``.
 
-    People keep moving between levels at the rates seen so far; a level never left keeps its
-    people. Each level keeps its mean giving per person and year.
+    People keep moving between levels at the rates seen so far; a level that was never followed by
+    a year keeps its people. Each level keeps its mean giving per person and year.
     """
-    people, next_state = F.col("people"), F.col("next_state")
-    followed = F.sum(F.when(next_state.isNotNull(), people))
-    moved_to = [F.sum(F.when(next_state == target, people).otherwise(0)) for target in _ALL]
-    levels = (
-        level_transitions(gift, years)
-        .groupBy("state")
-        .agg(
-            F.sum(F.when(next_state.isNull(), people)).alias("today"),
-            ratio(F.sum("giving"), F.sum(people)).alias("mean_giving"),
-            F.array(*(ratio(moved, followed) for moved in moved_to)).alias("shares"),
-        )
-    )
-    chain = levels.agg(
-        F.map_from_entries(
-            F.collect_list(F.struct("state", F.struct("today", "mean_giving", "shares")))
-        ).alias("levels")
-    )
-
-    def of_level(state: Column | int, name: str) -> Column:
-        return F.try_element_at("levels", F.lit(state))[name]
-
-    def one_year_on(counts: Column, _: Column) -> Column:
-        def arriving(source: int, target: int) -> Column:
-            share = F.coalesce(of_level(source, "shares")[target], F.lit(float(source == target)))
-            return counts[source] * share
-
-        return F.array(*(reduce(add, (arriving(s, target) for s in _ALL)) for target in _ALL))
-
-    today = F.array(*(F.zeroifnull(of_level(state, "today")) for state in _ALL))
-    elapsed = F.sequence(F.lit(years.last + 1), "fiscal_year")
-    expected = F.aggregate(elapsed, today.cast("array<double>"), one_year_on)
-    state = F.col("state")
-    return (
-        chain.withColumn("fiscal_year", Years(years.last + 1, years.last + years_ahead).each())
-        .select("*", F.posexplode(expected).alias("state", "expected_people"))
-        .select(
-            "fiscal_year",
-            F.get(F.lit(list(STATES)), state).alias("giving_state"),
-            "expected_people",
-            (F.col("expected_people") * F.zeroifnull(of_level(state, "mean_giving"))).alias(
-                "expected_giving"
-            ),
-        )
-    )
+    size = len(STATES)
+    moves, people, giving = np.zeros((size, size)), np.zeros(size), np.zeros(size)
+    # Twenty rows at most: four states, each followed by one of four or by none.
+    for state, next_state, count, amount in level_transitions(gift, years).collect():
+        giving[state] += float(amount or 0)
+        if next_state is None:
+            people[state] = count
+        else:
+            moves[state, next_state] = count
+
+    followed = moves.sum(axis=1, keepdims=True)
+    shares = np.divide(moves, followed, out=np.eye(size), where=followed > 0)
+    mean_giving = giving / np.maximum(followed.ravel() + people, 1)
+    ahead = np.arange(1, years_ahead + 1, dtype=np.int32)
+    expected = np.array([people @ np.linalg.matrix_power(shares, steps) for steps in ahead])
+    projection = {
+        "fiscal_year": np.repeat(ahead + years.last, size),
+        "giving_state": STATES * years_ahead,
+        "expected_people": expected.ravel(),
+        "expected_giving": (expected * mean_giving).ravel(),
+    }
+    return gift.sparkSession.createDataFrame(pa.table(projection))

@@ -31,7 +31,7 @@ SCENARIOS = ("higher_ed_only", "no_penalty", "outright_only", "equal_scales")
 
 
 def scenario_scores(sources: Sources, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
-    """Each eligible person's points as they are and under four changes, from one scan.
+    """Each eligible person's points as they are and under four changes, worked out together.
 
     * ``higher_ed_only``: a large gift earns the bonus only if it went to higher education.
     * ``no_penalty``: declining an opportunity costs nothing.

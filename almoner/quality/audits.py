@@ -24,7 +24,7 @@ KEY_MEASURES = (
 
 def key_integrity_audit(sources: Sources) -> DataFrame:
     """Per table: repeated ids, ids on differing rows, exact copies, and rows of unknown people."""
-    on_file = sources.constituent.select(PERSON).distinct()
+    on_file = sources.constituent.select(PERSON).distinct().withColumn("on_file", F.lit(True))
     findings = []
     for spec, df in sources.with_specs():
         name = F.lit(spec.name)
@@ -64,7 +64,8 @@ def _repeats(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def _orphans(df: DataFrame, on_file: DataFrame) -> DataFrame:
-    unknown = df.groupBy(PERSON).count().join(on_file, PERSON, "left_anti")
+    # Spark may move an anti join ahead of the count, which would send a hot id's rows to one task.
+    unknown = df.groupBy(PERSON).count().join(on_file, PERSON, "left").where(F.isnull("on_file"))
     return unknown.agg(
         F.sum("count").alias("orphan_rows"), F.count("*").alias("orphan_constituents")
     )

@@ -98,11 +98,12 @@ def _daily(activity: DataFrame) -> DataFrame:
 
 
 def _conversions(activity: DataFrame, within_days: int) -> DataFrame:
-    # One row per person and day enters the window, so the calendar bounds its groups.
+    # The activity is condensed to days already, so the calendar bounds each person's rows, and
+    # one shuffle by person serves both the merging of its pieces and the window.
     after = Window.partitionBy(PERSON).orderBy(F.unix_date("day")).rangeBetween(0, within_days)
     gift_day = F.when(F.isnotnull("gift_rows"), F.col("day"))
     return (
-        _daily(activity)
+        _daily(activity.repartition(PERSON))
         .select(
             PERSON,
             F.col("day").alias("visit_date"),
