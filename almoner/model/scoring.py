@@ -7,6 +7,7 @@ their sum. A person without a summary gets 0 for what it would have shown.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from decimal import Decimal
 from functools import cache, reduce
 from operator import add
 
@@ -173,7 +174,8 @@ def with_propensity(people: DataFrame, rules: ScoringRules) -> DataFrame:
 
 def with_combined_score(scored: DataFrame) -> DataFrame:
     """Add the plain mean of the two totals. Their scales differ, and are not evened out."""
-    return scored.withColumn(COMBINED, ((F.col(AFFINITY) + F.col(PROPENSITY)) / 2).cast(SCORE))
+    mean = (F.col(AFFINITY) + F.col(PROPENSITY)) * Decimal("0.5")
+    return scored.withColumn(COMBINED, mean.cast(SCORE))
 
 
 def affinity_score(
