@@ -1,10 +1,35 @@
-"""Controlling how often an expression is worked out."""
+"""Controlling how often an expression is built and worked out."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import lru_cache, wraps
+from typing import ParamSpec, TypeVar
+
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+Arguments = ParamSpec("Arguments")
+Built = TypeVar("Built")
+
+
+def built_once(build: Callable[Arguments, Built]) -> Callable[Arguments, Built]:
+    """Reuse the expressions that a function builds, since each takes many calls to the JVM.
+
+    They belong to that JVM, so they are built afresh for a new Spark context.
+    """
+
+    @lru_cache
+    def for_context(_: SparkContext, *args: Arguments.args, **kwargs: Arguments.kwargs) -> Built:
+        return build(*args, **kwargs)
+
+    @wraps(build)
+    def reusing(*args: Arguments.args, **kwargs: Arguments.kwargs) -> Built:
+        return for_context(SparkContext.getOrCreate(), *args, **kwargs)
+
+    return reusing
+
 
 def evaluated_once(costly: Column) -> Column:
     """The same value, from a generator of one row.

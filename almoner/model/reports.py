@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from almoner.codes import GRADES, LEADERSHIP, MAJOR, PERSON
+from almoner.functions.evaluation import built_once
 from almoner.functions.numbers import (
     MONEY,
     MONEY_TOTAL,
@@ -83,6 +84,7 @@ def grade_distribution(unified: DataFrame) -> DataFrame:
     )
 
 
+@built_once
 def trend_rollup(years: Years = CAMPAIGN) -> Rollup:
     """How a fiscal year's hard-credit gifts are summarized."""
     amount = F.col("gift_amount")

@@ -8,13 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from decimal import Decimal
-from functools import cache, reduce
+from functools import reduce
 from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almoner.codes import PERSON
+from almoner.functions.evaluation import built_once
 from almoner.functions.numbers import SCORE, flag, tier_points
 from almoner.functions.predicates import is_eligible
 from almoner.model.summaries import engagement_rollup, external_rollup, giving_rollup
@@ -77,7 +78,7 @@ SCORE_EVIDENCE = frozenset(
 )
 
 
-@cache
+@built_once
 def record_points(rules: ScoringRules) -> Mapping[str, Column]:
     """Affinity from who the person is."""
     kind = F.col("constituent_type")
@@ -88,7 +89,7 @@ def record_points(rules: ScoringRules) -> Mapping[str, Column]:
     }
 
 
-@cache
+@built_once
 def giving_points(rules: ScoringRules) -> Mapping[str, Column]:
     """Affinity from gifts: the highest level ever given, consistency and recency."""
     levels = {
@@ -104,7 +105,7 @@ def giving_points(rules: ScoringRules) -> Mapping[str, Column]:
     }
 
 
-@cache
+@built_once
 def contact_points(rules: ScoringRules) -> Mapping[str, Column]:
     """Affinity from contacts. A recent visit earns both visit points; declining costs only once."""
     return {
@@ -114,7 +115,7 @@ def contact_points(rules: ScoringRules) -> Mapping[str, Column]:
     }
 
 
-@cache
+@built_once
 def propensity_points(rules: ScoringRules) -> Mapping[str, Column]:
     """Propensity, from gifts to other organizations only."""
     largest = F.col("largest_ext_gift")

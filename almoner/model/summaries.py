@@ -2,19 +2,17 @@
 
 Counts are of distinct ids, while sums and means are over rows: a repeated gift row is counted
 once and summed twice. Nobody is left out for being ineligible or not on file.
-
-The definitions are cached per set of rules, since building one takes hundreds of calls to the JVM.
 """
 
 from __future__ import annotations
 
-from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almoner.codes import ANNUAL, LEADERSHIP, MAJOR, PERSON
+from almoner.functions.evaluation import built_once
 from almoner.functions.numbers import MONEY_MEAN, flag, money_sum, rounded_quotient, tier_points
 from almoner.functions.predicates import (
     has_level,
@@ -80,7 +78,7 @@ class Summaries(NamedTuple):
     external: DataFrame
 
 
-@cache
+@built_once
 def giving_rollup(rules: ScoringRules = DEFAULT_RULES) -> Rollup:
     """How a donor's hard-credit gifts are summarized."""
     amount, year = F.col("gift_amount"), F.col("fiscal_year")
@@ -113,7 +111,7 @@ def giving_rollup(rules: ScoringRules = DEFAULT_RULES) -> Rollup:
     )
 
 
-@cache
+@built_once
 def engagement_rollup(rules: ScoringRules = DEFAULT_RULES) -> Rollup:
     """How a person's contacts are summarized. Declined opportunities count as contacts."""
     year, visit = F.col("fiscal_year"), is_visit()
@@ -135,7 +133,7 @@ def engagement_rollup(rules: ScoringRules = DEFAULT_RULES) -> Rollup:
     )
 
 
-@cache
+@built_once
 def external_rollup(rules: ScoringRules = DEFAULT_RULES) -> Rollup:
     """How a person's gifts elsewhere are summarized, each valued at the top of its range."""
     amount = F.col("high_gift_amount")

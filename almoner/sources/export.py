@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from almoner.functions.evaluation import evaluated_once
+from almoner.functions.evaluation import built_once, evaluated_once
 from almoner.functions.numbers import MONEY
 from almoner.sources.constraints import Check, field_checks
 from almoner.sources.readers import default_of
@@ -51,19 +51,8 @@ def check_records(export: DataFrame, specs: Sequence[TableSpec] = SOURCE_TABLES)
     supplied = [field for field in fields if not field.generated]
     typed = _with_text(export, supplied).withColumns({f.name: _typed_value(f) for f in supplied})
     typed = typed.withColumns({f.name: f.generated() for f in fields if f.generated})
-
-    target = F.col("target_table")
-    reasons = F.when(
-        ~target.isin(*(spec.name for spec in specs)), F.array(_reason(WHOLE_RECORD, UNKNOWN_TABLE))
-    ).when(F.isnull("_text"), F.array(_reason(WHOLE_RECORD, UNREADABLE)))
-    for spec in specs:
-        breaches = [
-            F.when(check.broken, _reason(check.column_name, check.rule))
-            for field in spec.fields
-            for check in (*field_checks(field), *_type_checks(field))
-        ]
-        reasons = reasons.when(target == spec.name, F.array_compact(F.array(*breaches)))
-    return typed.select(*export.columns, *(f.name for f in fields), reasons.alias("reasons"))
+    reasons = _reasons(tuple(specs)).alias("reasons")
+    return typed.select(*export.columns, *(field.name for field in fields), reasons)
 
 
 def is_rejected() -> Column:
@@ -106,6 +95,7 @@ def _with_text(export: DataFrame, fields: Sequence[Field]) -> DataFrame:
     return with_json.withColumn("_text", evaluated_once(text))
 
 
+@built_once
 def _typed_value(field: Field) -> Column:
     """The field's value, or its default if omitted; null if it doesn't fit the type."""
     value = F.col(f"_text.{field.name}")
@@ -118,6 +108,22 @@ def _typed_value(field: Field) -> Column:
     return F.when(omitted, default_of(field, F.col("received_at"))).otherwise(value)
 
 
+@built_once
+def _reasons(specs: tuple[TableSpec, ...]) -> Column:
+    target = F.col("target_table")
+    is_known = target.isin(*(spec.name for spec in specs))
+    reasons = F.when(~is_known, F.array(_reason(WHOLE_RECORD, UNKNOWN_TABLE)))
+    reasons = reasons.when(F.isnull("_text"), F.array(_reason(WHOLE_RECORD, UNREADABLE)))
+    for spec in specs:
+        breaches = [
+            F.when(check.broken, _reason(check.column_name, check.rule))
+            for field in spec.fields
+            for check in (*field_checks(field), *_type_checks(field))
+        ]
+        reasons = reasons.when(target == spec.name, F.array_compact(F.array(*breaches)))
+    return reasons
+
+
 def _type_checks(field: Field) -> list[Check]:
     if field.type not in SPELLINGS:
         return []

@@ -252,6 +252,14 @@ def test_copies_of_one_record_are_spread_over_the_grades(data):
     assert bag(graded) == {("A",): 3, ("B",): 3, ("C",): 2, ("D",): 2}
 
 
+def test_row_order_and_soft_credit_change_nothing(data):
+    tables = messy_tables(seed=3)
+    expected = bag(unified_prospect_model(data.add(**tables).sources()))
+    soft = [{**given, "gift_level": "Major", "is_hard_credit": False} for given in tables["gift"]]
+    shuffled = Sources(*(df.repartition(5) for df in data.add(gift=soft).sources()))
+    assert bag(unified_prospect_model(shuffled)) == expected
+
+
 def test_scores_as_of_a_year_equal_scoring_only_the_activity_up_to_it(data):
     sources = data.add(**messy_tables(seed=1)).sources()
     rules = replace(
