@@ -47,6 +47,7 @@ class IncrementalSummary:
         increments = rollup.increments(rows, store.read_part(new_members))
         totals = stack([increments, *earlier_totals]).groupBy(rollup.key).agg(*rollup.mergers)
         self._totals.upsert(rollup.finish(totals), delivery, along_with=[new_members])
+        store.compact(self._counted)
         return True
 
     def catch_up(self, rows: DataFrame, deliveries: Mapping[str, Column]) -> None:

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pytest
 
 from almoner.catalog import sql_statements, topic_queries
 from almoner.sources.readers import stream_table
 from almoner.sources.schemas import GIFT
-from almoner.sources.store import Delivery
+from almoner.sources.store import Delivery, TableStore
 from almoner.streaming import queries
 from almoner.streaming.running import STATE_SETTINGS, first_sightings
 from almoner.streaming.summaries import follow_giving_trend
@@ -45,6 +46,20 @@ def test_pieces_and_stops_change_nothing(spark, data, store, name):
     assert_same_table(run(), sql_result(sql_statements()[name], data.path))
 
 
+@pytest.mark.parametrize(
+    "name", ["stream_constituent_upsert", "stream_visit_conversion", "stream_contact_episodes"]
+)
+def test_compacting_between_batches_changes_nothing(spark, data, store, monkeypatch, name):
+    monkeypatch.setattr(queries, "TableStore", partial(TableStore, max_folders=2))
+    monkeypatch.setattr(queries, "stream_table", partial(stream_table, bytes_per_batch=1))
+    tables = messy_tables(seed=4)
+    for piece in range(4):
+        data.add(**{table: records[piece::4] for table, records in tables.items()})
+    result = STREAMS[name](spark, data.path, store.folder.path)
+    assert_same_table(result, sql_result(sql_statements()[name], data.path))
+    assert all(len(store.content(table).folders) <= 2 for table in store.tables())
+
+
 def test_a_late_contact_joins_two_episodes(spark, data, store):
     def episodes(*days: str) -> list[tuple]:
         data.add(engagement=[contact("C1", engagement_date=day) for day in days])
