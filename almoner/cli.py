@@ -25,7 +25,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     elif args.command == "sql":
         _deliver(_run_sql(_open_store(parser, args), args.statement), args)
     else:
-        print("\n".join(publish_database(_open_store(parser, args), args.database)))
+        _publish(parser, _open_store(parser, args), args.database)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -86,6 +86,14 @@ def _run_sql(store: TableStore, statement: str) -> DataFrame:
     return store.spark.sql(statement)
 
 
+def _publish(parser: argparse.ArgumentParser, store: TableStore, database: str) -> None:
+    settings = store.spark.conf
+    in_memory = settings.get("spark.sql.catalogImplementation") == "in-memory"
+    if in_memory and not settings.get("spark.sql.catalog.spark_catalog", None):
+        parser.error("views would end with this session; set spark.sql.catalogImplementation=hive")
+    print("\n".join(publish_database(store, database)))
+
+
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         result.write.format(args.format).option("header", True).save(args.output)

@@ -102,7 +102,8 @@ def giving_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def type_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare participation, giving and affinity across constituent types."""
-    return reports.type_performance(unified.ungraded_model(read_sources(spark, data_dir)))
+    records = unified.weighted_records(read_sources(spark, data_dir))
+    return reports.type_performance(records, weight="model_rows")
 
 
 def high_capacity_unvisited(spark: SparkSession, data_dir: str) -> DataFrame:

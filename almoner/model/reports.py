@@ -114,16 +114,18 @@ def giving_trend(gift: DataFrame, years: Years = CAMPAIGN) -> DataFrame:
     return trend_rollup(years).over(gift).select(*TREND_COLUMNS).orderBy("fiscal_year")
 
 
-def type_performance(unified: DataFrame) -> DataFrame:
+def type_performance(unified: DataFrame, weight: str | None = None) -> DataFrame:
     """Participation, giving and affinity per constituent type. It needs no grade.
 
-    People are counted once, but giving and affinity are summed over their rows.
+    People are counted once, but giving and affinity are summed over their rows. A ``weight``
+    column says for how many rows each one stands.
     """
+    copies = F.col(weight) if weight else F.lit(1)
     people = unified.groupBy("constituent_type", PERSON).agg(
-        F.count("*").alias("rows"),
+        F.sum(copies).alias("rows"),
         F.bool_or(F.col("lifetime_giving") > 0).alias("is_donor"),
-        money_sum("lifetime_giving").alias("giving"),
-        F.sum(AFFINITY).alias("affinity"),
+        money_sum(F.col("lifetime_giving") * copies).alias("giving"),
+        F.sum(F.col(AFFINITY) * copies).alias("affinity"),
     )
     persons, donors, rows = F.count("*"), F.count_if("is_donor"), F.sum("rows")
     return (

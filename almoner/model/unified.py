@@ -121,19 +121,30 @@ def with_assignments(people: DataFrame, prospect_assignment: DataFrame, hot: Hot
 
 
 def reporting_rows(scored: DataFrame, prospect_assignment: DataFrame, hot: HotKeys) -> DataFrame:
-    """Scored records as rows of the reporting table. Missing activity is 0, years included."""
-    named = scored.withColumnsRenamed(REPORTING_NAMES).fillna(0, list(ACTIVITY_COLUMNS))
-    return with_assignments(named, prospect_assignment, hot)
+    """Scored records as rows of the reporting table."""
+    return with_assignments(_as_reported(scored), prospect_assignment, hot)
 
 
 def ungraded_model(sources: Sources, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
-    """The reporting table before grading, which spares the global sort where no grade is read."""
+    """The reporting table before grading."""
     people = eligible(sources.constituent)
     hot = hot_keys(people, [PERSON])
     scored = score_records(people, summarize(sources, rules), rules, hot)
     return reporting_rows(scored, sources.prospect_assignment, hot)
 
 
+def weighted_records(sources: Sources, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
+    """Each scored record once, with its number of ``model_rows`` in place of its assignments.
+
+    A report that reads no grade and no assignment can weigh these, and never build the pairs.
+    """
+    people = eligible(sources.constituent)
+    hot = hot_keys(people, [PERSON])
+    scored = score_records(people, summarize(sources, rules), rules, hot)
+    assigned = sources.prospect_assignment.groupBy(PERSON).agg(F.count("*").alias("model_rows"))
+    return with_summaries(_as_reported(scored), [assigned], hot).fillna(1, "model_rows")
+
+
 def with_grade(
     rows: DataFrame, columns: Sequence[str] = UNIFIED_COLUMNS, labels: Sequence[str] = GRADES
 ) -> DataFrame:
@@ -165,3 +176,8 @@ STANDING_COLUMNS = (PERSON, COMBINED, GRADE)
 def best_standing(unified: DataFrame) -> DataFrame:
     """Each id's highest score and best grade over its rows of the reporting table."""
     return unified.groupBy(PERSON).agg(F.max(COMBINED).alias(COMBINED), F.min(GRADE).alias(GRADE))
+
+
+def _as_reported(scored: DataFrame) -> DataFrame:
+    """Under the reporting table's names, and with missing activity as 0, years included."""
+    return scored.withColumnsRenamed(REPORTING_NAMES).fillna(0, list(ACTIVITY_COLUMNS))

@@ -30,6 +30,13 @@ def test_sql_reads_what_a_job_stored(data, store, capsys):
     assert "24.68" in capsys.readouterr().out
 
 
+def test_publishing_is_refused_without_a_lasting_metastore(spark, store, capsys):
+    store.replace("numbers", spark.range(1))
+    with pytest.raises(SystemExit):
+        main(["publish", "analytics", "--store", store.folder.path])
+    assert "views would end with this session" in capsys.readouterr().err
+
+
 @pytest.mark.parametrize(
     ("arguments", "message"),
     [(["nonsense"], "no query 'nonsense'"), (["giving_trend", "--every", "1 hour"], "no --every")],
