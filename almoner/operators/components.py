@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almoner.operators.skew import hot_keys, salted_join, with_group_values
-from almoner.session import materialize, materialize_as_table
+from almoner.session import materialize_as_table
 
 EDGES_PER_TASK = 250_000
 
@@ -34,17 +34,18 @@ def with_component(
     In each pass every node moves to the lowest-hashing node that any task sees it connected to,
     and the edges move along. A fixed share of the nodes is expected to go each time, whatever the
     graph's shape, so even a long chain takes a logarithmic number of ever cheaper passes. Edges
-    may lie in any task, so a hub's are never brought together.
+    may lie in any task, so a hub's are never brought together. The first pass works on the edges'
+    own partitions, and later ones on as many as the remaining edges fill.
     """
-    passes = []
-    for seed in count():
-        edges = materialize_as_table(edges)
+    edges = materialize_as_table(edges)
+    passes = [materialize_as_table(_moves(edges, 0, edges_per_task))]
+    for seed in count(1):
+        edges = materialize_as_table(_simple_edges(_follow(edges, ["a", "b"], passes[-1])))
         tasks = math.ceil(edges.count() / edges_per_task)
-        moves = materialize(_moves(edges.coalesce(max(tasks, 1)), seed, edges_per_task))
-        passes.append(moves)
+        if tasks:
+            passes.append(materialize_as_table(_moves(edges.coalesce(tasks), seed, edges_per_task)))
         if tasks <= 1:
             break
-        edges = _simple_edges(_follow(edges, ["a", "b"], moves))
 
     final = _compose(passes).toDF(node, "component")
     return nodes.join(final, node, "left").withColumn("component", F.coalesce("component", node))

@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 
 from almoner.session import estimated_bytes, shuffle_partitions
 
-# Input below this size is too small for any key to swamp a task, and is not worth sampling.
-MIN_SAMPLED_BYTES = 4 * 2**20
-SAMPLE_FRACTION = 0.002
-MIN_HOT_ROWS = 20_000
+# A sample covers about this much of a table's files. Copies compress to next to nothing, so a
+# table that looks smaller than this is counted in full.
+SAMPLED_BYTES = 2**20
+MIN_SAMPLE_FRACTION = 0.002
+# A key needs this many rows in the sample to be believed, and this many in all to be split.
+MIN_SAMPLED_ROWS = 20
+MIN_HOT_ROWS = 256
 SALTS_PER_PARTITION = 8
 # A few leading columns tell most rows apart, and leave Spark free to prune the others.
 SALTED_COLUMNS = 4
@@ -35,15 +38,14 @@ def hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
     salts in proportion to its share, which bounds the copies of its partners. This reads the key
     columns of ``df`` once, so pass a table or a materialized frame.
     """
-    if estimated_bytes(df) < MIN_SAMPLED_BYTES:
-        return NO_HOT_KEYS
+    fraction = min(1.0, max(MIN_SAMPLE_FRACTION, SAMPLED_BYTES / max(estimated_bytes(df), 1)))
     partitions = shuffle_partitions(df.sparkSession)
     frequent = (
         df.select(F.xxhash64(*keys).alias("key"))
-        .sample(SAMPLE_FRACTION, seed=0)
+        .sample(fraction, seed=0)
         .rollup("key")
         .count()
-        .where(F.col("count") >= MIN_HOT_ROWS * SAMPLE_FRACTION)
+        .where(F.col("count") >= max(MIN_SAMPLED_ROWS, MIN_HOT_ROWS * fraction))
         .orderBy(F.desc("count"))
         .take(2 * partitions + 1)
     )

@@ -22,8 +22,7 @@ LARGE_TABLE_SETTINGS = {
 def planned_as_if_large(spark: SparkSession) -> Iterator[None]:
     """Plan small tables like large ones: many partitions, no broadcasts, frequent keys salted."""
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(skew, "MIN_SAMPLED_BYTES", 0)
-        patch.setattr(skew, "SAMPLE_FRACTION", 1.0)
+        patch.setattr(skew, "MIN_SAMPLED_ROWS", 2)
         patch.setattr(skew, "MIN_HOT_ROWS", 2)
         for key, value in LARGE_TABLE_SETTINGS.items():
             spark.conf.set(key, value)

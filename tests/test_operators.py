@@ -71,6 +71,11 @@ def test_only_keys_that_would_swamp_a_task_are_hot(spark):
     assert hot_keys(keys.dropna(), ["key"]) == {}
 
 
+def test_a_table_of_copies_is_found_hot_however_small_its_files(spark, tmp_path):
+    spark.range(500_000).select(F.lit("C1").alias("key")).write.parquet(str(tmp_path / "copies"))
+    assert len(hot_keys(spark.read.parquet(str(tmp_path / "copies")), ["key"])) == 1
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_join_equals_a_plain_join(spark, how):
     many, few = skewed(spark, 400, "a"), skewed(spark, 60, "b", seed=1)
