@@ -8,6 +8,8 @@ The table also says which pairs to look at. One pivot is zero and 32 are disjoin
 a distance to one of those, less the distance to zero, depends on two bits only. Fingerprints that
 differ in k bits differ in at most k of these coordinates. The coordinates are put in groups, and
 a fingerprint goes to one cell for each way of leaving out k groups: near ones always share a cell.
+The members of a crowded cell are placed again with more groups, so a large family of near copies
+is not compared all against all.
 """
 
 from __future__ import annotations
@@ -24,12 +26,14 @@ from xxhash import xxh64_intdigest
 from almoner.llm.batches import text_pieces, utf8
 from almoner.llm.documents import document_key, staged, unused_name
 from almoner.operators.components import with_component
-from almoner.operators.skew import lookup_join, with_group_values
+from almoner.operators.skew import join_using, lookup_join, with_group_values
+from almoner.operators.stacking import stack
 from almoner.operators.tiling import tiled_join
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
 HASH_SEED = 42
+CELL_ROWS = 500
 
 _BIT_PAIRS = 32
 _RANDOM_PIVOTS = 15
@@ -85,22 +89,43 @@ def drop_near_duplicates(
     return once_each.join(staged(leaders).toDF(key), key, "left_semi").drop(key)
 
 
-def hamming_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """All pairs a < b of a table's distinct ``fingerprint`` values within ``max_distance`` bits."""
+def hamming_links(
+    fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, cell_rows: int = CELL_ROWS
+) -> DataFrame:
+    """All pairs a < b of a table's distinct ``fingerprint`` values within ``max_distance`` bits.
+
+    A cell of over ``cell_rows`` counts as crowded, which divides the work and changes no result.
+    """
     if not 0 <= max_distance < _BIT_PAIRS:
         raise ValueError(f"max_distance must be from 0 to {_BIT_PAIRS - 1}")
     pivots = np.array(PIVOTS, np.uint64).view(np.int64).tolist()
     distances = F.array(*(_distance(F.col("fingerprint"), F.lit(p)).cast("byte") for p in pivots))
     table = staged(fingerprints.select("fingerprint", distances.alias("distances")))
-    groups = _group_count(table.count(), max_distance)
-    placed = table.withColumn("cell", F.explode(_cells(F.col("distances"), groups, max_distance)))
 
     a, b = F.col("a"), F.col("b")
     differences = (F.abs(F.col("of_a")[at] - F.col("of_b")[at]) for at in range(len(PIVOTS)))
     survives = (a < b) & (F.greatest(*differences) <= max_distance)
     is_link = survives & (_distance(a, b) <= max_distance)
-    left, right = placed.toDF("a", "of_a", "cell"), placed.toDF("b", "of_b", "cell")
-    return tiled_join(left, right, "cell", is_link).select("a", "b").distinct()
+
+    def both_sides(placed: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return placed.toDF("cell", "a", "of_a"), placed.toDF("cell", "b", "of_b")
+
+    links, groups = [], _group_count(table.count(), max_distance)
+    while groups < _BIT_PAIRS:
+        placed = _placed(table, groups, max_distance)
+        crowded = staged(placed.groupBy("cell").count().where(F.col("count") > cell_rows))
+        if crowded.isEmpty():
+            links.append(join_using(*both_sides(placed), ["cell"], "inner", is_link))
+            break
+        roomy = staged(lookup_join(placed, crowded, ["cell"], "left_anti"))
+        links.append(join_using(*both_sides(roomy), ["cell"], "inner", is_link))
+        table = staged(lookup_join(placed, crowded, ["cell"], "left_semi").drop("cell").distinct())
+        groups *= 2
+    else:
+        # Cells get no finer than this, so any that are still crowded are shared among tasks.
+        finest = _placed(table, _BIT_PAIRS, max_distance)
+        links.append(tiled_join(*both_sides(finest), "cell", is_link))
+    return stack(found.select("a", "b") for found in links).distinct()
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:
@@ -127,10 +152,22 @@ def _group_count(fingerprints: int, max_distance: int) -> int:
     return _BIT_PAIRS
 
 
-def _cells(distances: Column, groups: int, max_distance: int) -> Column:
-    coordinates = [distances[1 + pair] - distances[0] for pair in range(_BIT_PAIRS)]
-    digests = [F.xxhash64(F.lit(group), *coordinates[group::groups]) for group in range(groups)]
-    return F.array(*(F.xxhash64(*kept) for kept in combinations(digests, groups - max_distance)))
+def _placed(table: DataFrame, groups: int, max_distance: int) -> DataFrame:
+    """(cell, fingerprint, distances), with a cell for each ``max_distance`` groups left out.
+
+    A cell is the XOR of its groups' digests, so leaving a group out is XORing it in once more.
+    """
+    coordinates = [f"distances[{1 + pair}] - distances[0]" for pair in range(_BIT_PAIRS)]
+    digests = (F.expr(f"xxhash64({n}, {', '.join(coordinates[n::groups])})") for n in range(groups))
+    choices = F.lit(list(map(list, combinations(range(groups), max_distance))))
+    whole = F.aggregate("digests", F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b))
+    cell = F.aggregate("left_out", "whole", lambda kept, n: kept.bitwiseXOR(F.get("digests", n)))
+    return (
+        table.withColumn("digests", F.array(*digests))
+        .withColumn("whole", whole)
+        .withColumn("left_out", F.explode(choices.cast("array<array<int>>")))
+        .select(cell.alias("cell"), "fingerprint", "distances")
+    )
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:

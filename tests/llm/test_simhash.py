@@ -43,8 +43,8 @@ def brute_force(docs) -> list[tuple]:
     ]
 
 
-@pytest.mark.parametrize("max_distance", [2, 3])
-def test_no_link_is_missed_among_crowded_fingerprints(spark, max_distance):
+@pytest.mark.parametrize("max_distance, cell_rows", [(2, 500), (3, 500), (2, 12)])
+def test_no_link_is_missed_among_crowded_fingerprints(spark, max_distance, cell_rows):
     draw, values = random.Random(6), set()
     for centre in (0, 2**64 - 1, *(draw.getrandbits(64) for _ in range(4))):
         for _ in range(200):
@@ -52,7 +52,7 @@ def test_no_link_is_missed_among_crowded_fingerprints(spark, max_distance):
     signed = sorted(value - (value >> 63 << 64) for value in values)
     links = (p for p in combinations(signed, 2) if ((p[0] ^ p[1]) % 2**64).bit_count() <= max_distance)
     table = spark.createDataFrame([(value,) for value in signed], "fingerprint long")
-    assert bag(hamming_links(table, max_distance)) == Counter(links)
+    assert bag(hamming_links(table, max_distance, cell_rows)) == Counter(links)
 
 
 def test_groups_of_copies_near_copies_and_odd_rows(spark, as_if_large):
