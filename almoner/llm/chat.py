@@ -242,7 +242,7 @@ def _verdicts(rows: DataFrame, template: ChatTemplate) -> DataFrame:
 
     def read_part(so_far: Column, part: Column) -> Column:
         entered_in = F.array_position(F.lit(states), so_far["state"]).cast("int")
-        return F.coalesce(F.element_at(part["runs"], entered_in), so_far)
+        return F.coalesce(F.get(part["runs"], entered_in - 1), so_far)
 
     from_every_state = F.transform(
         F.lit(states), lambda state: F.aggregate("turns", run(state, F.lit(None)), read_turn)
