@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,6 +17,8 @@ Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_FOLDERS_MADE: ContextVar[list[str]] = ContextVar("folders_made")
+
 
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
@@ -56,7 +59,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_shared_folder(spark: SparkSession) -> str:
     """The path of an unused folder inside the shared one."""
-    return f"{shared_folder(spark)}/almoner-{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark)}/almoner-{uuid.uuid4().hex}"
+    _FOLDERS_MADE.get([]).append(path)
+    return path
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -76,6 +81,29 @@ def materialize_as_table(df: DataFrame, partition_by: Sequence[str] = ()) -> Dat
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def through_tables(
+    df: DataFrame,
+    steps: Iterable[Callable[[DataFrame], DataFrame]],
+    write: Callable[[DataFrame], DataFrame] = materialize_as_table,
+) -> DataFrame:
+    """Apply ``steps`` in turn, each to the result of the last as ``write`` stored it.
+
+    Once a result is stored, the folders that this call made before it are removed. So a long job
+    needs room for two of its tables, not for all.
+    """
+    spark, made = df.sparkSession, []
+    tracking = _FOLDERS_MADE.set(made)
+    try:
+        for step in steps:
+            df = write(step(df))
+            while len(made) > 1:
+                spent = spark._jvm.org.apache.hadoop.fs.Path(made.pop(0))
+                spent.getFileSystem(spark._jsc.hadoopConfiguration()).delete(spent, True)
+    finally:
+        _FOLDERS_MADE.reset(tracking)
+    return df
+
+
 def estimated_bytes(df: DataFrame) -> int:
     """Spark's own estimate of a frame's size, from the sizes of its files. No job runs."""
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
