@@ -7,11 +7,14 @@ empty and repeated rows; no documents give no rows.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almoner.llm import line_dedup, mixing, queries, simhash
 from almoner.llm.documents import set_aside, staged, text_or_empty
+from almoner.session import through_tables
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,8 +68,5 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents, passing each one's result on through the shared folder."""
-    docs = queries.read_table(spark, sf_dir, "documents")
-    *earlier, (_, last) = STAGES
-    for _, stage in earlier:
-        docs = staged(stage(spark, docs, sf_dir))
-    return last(spark, docs, sf_dir)
+    *earlier, last = (partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES)
+    return last(through_tables(queries.read_table(spark, sf_dir, "documents"), earlier, staged))
