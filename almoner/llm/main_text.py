@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almoner.llm.batches import text_pieces
-from almoner.llm.html_tree import BLOCKS, CONTAINERS, Page, read_page
+from almoner.llm.html_tree import CONTAINERS, Page, read_page
 
 # Tags, and words in a class, id or role, by which a page declares its own furniture.
 FURNITURE_TAGS = frozenset("nav menu header footer aside form dialog".split())
@@ -30,6 +30,10 @@ FURNITURE_WORDS = frozenset(
     signup login search ad ads advert adverts advertisement advertising sponsor sponsored promo
     comment comments reply replies discussion""".split()
 )
+# Containers that say nothing of what they hold. Beside the peak, one belongs to the article only
+# if its density sum is at least this share of the peak's.
+LAYOUT_TAGS = frozenset("div center table tbody tr td".split())
+MIN_PART_SHARE = 1 / 3
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -144,21 +148,29 @@ def _select(nodes: list[_Node]) -> None:
         path.append(path[-1].parent)
     peak, threshold = path[0], min(node.density for node in path)
 
-    # The peak may be one section of several. Where the page shows how far the article reaches,
-    # that is taken whole; where it does not, so is every block reached through dense elements.
-    article = next((n for n in path[:-1] if n.tag == "article" or n.has_headline), None)
-    ancestors = set(path[1:])
-    body.kept = peak is body
-    for node in inner:
+    # The peak may be one part of several. The others lie within the nearest element that is an
+    # article or holds the headline, and branch off the path to it.
+    reach = next((n for n in path if n.tag == "article" or n.has_headline), body)
+    ancestors = set(path[1 : path.index(reach) + 1])
+    core = reach if reach.tag == "article" else peak
+    core.kept, within_reach = not core.is_furniture, {reach}
+
+    def belongs(node: _Node) -> bool:
         is_dense = node.density >= threshold
-        if node.parent.kept:
+        if node.parent.kept or (node.parent in ancestors and node.tag not in LAYOUT_TAGS):
             # Inside an article, a lone link is more likely a source than a way out.
-            many_links = node.link_tags > (1 if article else 0)
+            many_links = node.link_tags > (0 if reach is body else 1)
             is_link_list = many_links and 3 * node.link_chars > 2 * node.chars
-            node.kept = is_dense or not (is_link_list and node.tag in CONTAINERS)
-            node.kept |= node is peak or node in ancestors
-        elif article:
-            node.kept = node is article
-        elif node.parent in ancestors and node not in ancestors:
-            node.kept = node.tag == "h1" or (is_dense and node.tag in BLOCKS)
-        node.kept &= not node.is_furniture
+            return is_dense or not (is_link_list and node.tag in CONTAINERS)
+        if node.parent in ancestors:
+            return is_dense and node.density_sum >= MIN_PART_SHARE * peak.density_sum
+        return node.tag == "h1" and not node.link_chars
+
+    for node in inner:
+        if node.parent in within_reach:
+            within_reach.add(node)
+            if node in ancestors:
+                node.kept = node.parent.kept
+            elif node is not core:
+                is_stray_link = node.in_link and not node.parent.kept
+                node.kept = not node.is_furniture and not is_stray_link and belongs(node)

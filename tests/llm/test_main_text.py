@@ -25,9 +25,11 @@ LAYOUTS = {
     f"<aside><p>{prose(300, 3)}</p></aside><footer>{prose(20, 4)}</footer>",
     "undeclared": f"<div>{LINKS}</div><div><div>{BLOCKS}</div><div><h3>More</h3>{LINKS}</div></div>"
     f"<div>{prose(15, 4)}</div>",
+    "beside undeclared notices": f"<div><div>{LINKS}</div><div><p>{prose(20, 7)}</p></div>"
+    f"<div><h1>{TITLE}</h1></div><div><p>{FIRST}<p>{SHORT}<p>{LAST}</div><div>{prose(9, 8)}</div>",
     "in a table": f"<table><tr><td>{LINKS}<td>{BLOCKS}<td>{LINKS}<tr><td>{prose(9, 5)}</table>",
     "straight in the body": f"{LINKS}{BLOCKS}<div>{LINKS}</div>",
-    "outweighed by comments": f"<main>{BLOCKS}<section id=readerComments>{COMMENTS}</section></main>",
+    "outweighed by comments": f"<main>{BLOCKS}<div id=readerComments>{COMMENTS}</div></main>",
     "interrupted": f"<article><header><h1>{TITLE}</h1></header><p>{FIRST}</p><div>{LINKS}</div>"
     f"<div class='ad-slot'>{prose(30, 6)}</div><form><label>Mail</label><input></form>"
     f"<p>{SHORT}</p><p hidden>unseen</p><script>'<p>no</p>'</script><p>{LAST}</p></article>",
@@ -45,8 +47,9 @@ def test_the_article_is_found_whole_and_alone(layout):
 
 
 def test_density_alone_finds_an_article_in_two_parts():
-    page = f"<div>{LINKS}</div><div><p>{FIRST}<p>{SHORT}</div><div>{LINKS}</div><div><p>{LAST}</div>"
-    assert main_text(page + "<div>by <a href=/>somebody</a></div>") == f"{FIRST}\n{SHORT}\n{LAST}"
+    page = f"<div>{LINKS}</div><div><p>{FIRST}<p>{SHORT}</div><div>{LINKS}</div>"
+    page += f"<div><p>{LAST}</div><div>by <a href=/>somebody</a></div>"
+    assert main_text(page) == f"{FIRST}\n{SHORT}\n{LAST}"
 
 
 def test_links_and_tags_lower_the_density():
@@ -56,7 +59,7 @@ def test_links_and_tags_lower_the_density():
 
 
 def test_references_are_decoded_once_and_white_space_is_collapsed():
-    page = "<article><p> a&amp;lt;\n\t<b>b</b>c&nbsp;&#x1F600; <a href=/>d</a> </p><p> </p></article>"
+    page = "<article><p> a&amp;lt;\n\t<b>b</b>c&nbsp;&#x1F600; <a href=/>d</a> <p> </article>"
     assert main_text(page) == "a&lt; bc 😀 d"
 
 
@@ -82,5 +85,6 @@ def test_the_sample_pages_give_their_article_elements(spark, sample_data):
     folder, expected = str(sample_data / "sf0.1"), {}
     for page_id, page in rows(read_table(spark, folder, "pages"), "page_id", "html"):
         blocks = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", page)[1])
-        expected[page_id] = "\n".join(" ".join(html.unescape(b).split()) for b in blocks if b.strip())
+        lines = (" ".join(html.unescape(block).split()) for block in blocks)
+        expected[page_id] = "\n".join(filter(None, lines))
     assert dict(rows(page_texts(spark, folder), "page_id", "text")) == expected
