@@ -33,7 +33,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def chat_digests(turns: DataFrame) -> DataFrame:
-    """Format ``turns``, and prove from the output alone what each conversation holds and teaches."""
+    """Format ``turns``, and read back from the output what each chat holds and teaches."""
     lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
     return (
         whole_conversations(format_chats(turns))

@@ -69,7 +69,7 @@ def test_the_machine_gives_the_same_verdict_however_a_conversation_is_cut(spark)
         roles = (["user", "assistant"] * 6)[: draw.randint(1, 12)]
         roles[draw.randrange(len(roles))] = draw.choice(["system", "user", "assistant", "tool"])
         orders.append(roles)
-    records = [(c, t, role, str(t)) for c, roles in enumerate(orders) for t, role in enumerate(roles)]
+    records = [(c, t, role, str(t)) for c, own in enumerate(orders) for t, role in enumerate(own)]
     turns = turns_of(spark, records)
 
     in_parts = format_chats(turns, part_bits=1)

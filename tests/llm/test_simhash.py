@@ -38,7 +38,7 @@ def brute_force(docs) -> list[tuple]:
             merged = groups[a] | groups[b]
             groups.update(dict.fromkeys(merged, merged))
     return [
-        (doc_id, own, min({i for i, other in prints if other in groups[own]} - {None}, default=None))
+        (doc_id, own, min({i for i, its in prints if its in groups[own]} - {None}, default=None))
         for doc_id, own in prints
     ]
 
@@ -50,7 +50,8 @@ def test_no_link_is_missed_among_crowded_fingerprints(spark, max_distance, cell_
         for _ in range(200):
             values.add(centre ^ sum(1 << bit for bit in draw.sample(range(64), draw.randint(0, 4))))
     signed = sorted(value - (value >> 63 << 64) for value in values)
-    links = (p for p in combinations(signed, 2) if ((p[0] ^ p[1]) % 2**64).bit_count() <= max_distance)
+    pairs = combinations(signed, 2)
+    links = ((a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= max_distance)
     table = spark.createDataFrame([(value,) for value in signed], "fingerprint long")
     assert bag(hamming_links(table, max_distance, cell_rows)) == Counter(links)
 
@@ -76,4 +77,5 @@ def test_no_documents_give_no_rows(spark):
 def test_the_sample_documents_with_fingerprints_in_hex(spark, sample_data):
     folder = str(sample_data / "sf0.001")
     expected = brute_force(rows(read_table(spark, folder, "documents"), "doc_id", "text"))
-    assert bag(near_duplicates(spark, folder)) == Counter((i, f"{v:016x}", c) for i, v, c in expected)
+    in_hex = Counter((doc_id, f"{value:016x}", leader) for doc_id, value, leader in expected)
+    assert bag(near_duplicates(spark, folder)) == in_hex

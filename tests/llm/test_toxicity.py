@@ -25,7 +25,7 @@ def labels_of(spark, records):
 def slang_corpus() -> list[tuple[int, str]]:
     """Every tenth text holds two words of a slang that no given lexicon knows."""
     return [
-        (n, f"{prose(30, n)} {SLANG[n % 7]}, {SLANG[n % 3].title()}!" if n % 10 == 0 else prose(30, n))
+        (n, prose(30, n) + (f" {SLANG[n % 7]}, {SLANG[n % 3].title()}!" if n % 10 == 0 else ""))
         for n in range(2_000)
     ]
 
@@ -59,7 +59,8 @@ def test_the_label_model_finds_accuracies_and_a_copying_voter_without_labels():
     assert model.parents[4] == 3 or model.parents[3] == 4
     assert model.prior == pytest.approx(0.2, abs=0.02)
     np.testing.assert_allclose(model.rates[:, :4], rates, atol=0.03)
-    copying_pair, independent_pair = model.posterior(np.array([[0, 0, 0, 1, 1], [1, 0, 1, 0, 0]]) > 0)
+    two_votes = np.array([[0, 0, 0, 1, 1], [1, 0, 1, 0, 0]], bool)
+    copying_pair, independent_pair = model.posterior(two_votes)
     assert copying_pair < 0.1 and independent_pair > 0.9
 
 
