@@ -36,7 +36,11 @@ SPELLINGS = {
     TIME: _DAY + r" [0-9]{2}:[0-9]{2}:[0-9]{2}",
 }
 
-_END_MARK = "end of payload"
+# The next number that is a value, after everything that leads up to it. Strings are skipped whole.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+_NEXT_NUMBER = rf'\G((?:{_STRING}|[^"0-9-]++)*+)((?>{_NUMBER}))(?!\s*:)'
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def check_records(export: DataFrame, specs: Sequence[TableSpec] = SOURCE_TABLES) -> DataFrame:
@@ -49,7 +53,7 @@ def check_records(export: DataFrame, specs: Sequence[TableSpec] = SOURCE_TABLES)
     """
     fields = list({field.name: field for spec in specs for field in spec.fields}.values())
     supplied = [field for field in fields if not field.generated]
-    typed = _with_text(export, supplied).withColumns({f.name: _typed_value(f) for f in supplied})
+    typed = _with_values(export, supplied).withColumns({f.name: _typed_value(f) for f in supplied})
     typed = typed.withColumns({f.name: f.generated() for f in fields if f.generated})
     reasons = _reasons(tuple(specs)).alias("reasons")
     return typed.select(*export.columns, *(field.name for field in fields), reasons)
@@ -81,30 +85,36 @@ def constraint_violations(export: DataFrame) -> DataFrame:
     )
 
 
-def _with_text(export: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Add ``_json``, and ``_text``: each value as written, or null unless the payload is an object.
+def _with_values(export: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Add ``_values``: each field as a variant, or null unless the payload is one whole object.
 
-    Spark's parser stops after one value and ignores what follows. Parsing the payload as the
-    first of two array elements shows whether it ends where it should.
+    Numbers are quoted first, since parsing would forget how they were spelled. Spark's parser
+    stops after one value and ignores what follows, so the payload is parsed as the first of two
+    array elements. The second is its own digest, which no payload can supply.
     """
-    parsed = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(f',"{_END_MARK}"]')))
-    complete = F.try_variant_get("_json", "$[1]", "string") == _END_MARK
-    as_text = ", ".join(f"{field.name}: string" for field in fields)
-    text = F.when(complete, F.try_variant_get("_json", "$[0]", f"struct<{as_text}>"))
-    with_json = export.withColumn("_json", evaluated_once(parsed))
-    return with_json.withColumn("_text", evaluated_once(text))
+    quoted, digest = F.regexp_replace("payload", _NEXT_NUMBER, '$1"$2"'), F.md5("payload")
+    both = F.concat(F.lit("["), quoted, F.lit(',{"_end":"'), digest, F.lit('"}]'))
+    variants = ", ".join(f"{field.name}: variant" for field in fields)
+    parsed = F.from_json(both, f"array<struct<{variants}, _end: string>>", _STRICT_JSON)
+    values = F.when(F.get("_parsed", 1)["_end"] == digest, F.get("_parsed", 0))
+    with_parsed = export.withColumn("_parsed", evaluated_once(parsed))
+    return with_parsed.withColumn("_values", evaluated_once(values))
+
+
+def _as_written(field: Field) -> Column:
+    return F.col(f"_values.{field.name}").cast("string")
 
 
 @built_once
 def _typed_value(field: Field) -> Column:
-    """The field's value, or its default if omitted; null if it doesn't fit the type."""
-    value = F.col(f"_text.{field.name}")
+    """The field's value, or its default if omitted; null if it isn't spelled as its type is."""
+    value = _as_written(field)
     if field.type in SPELLINGS:
         well_written = value.rlike(rf"\A(?:{SPELLINGS[field.type]})\z")
         value = F.when(well_written, value.try_cast(field.type))
     if not field.has_default:
         return value
-    omitted = F.isnull(F.try_variant_get("_json", f"$[0].{field.name}", "variant"))
+    omitted = F.isnull(f"_values.{field.name}")
     return F.when(omitted, default_of(field, F.col("received_at"))).otherwise(value)
 
 
@@ -113,7 +123,7 @@ def _reasons(specs: tuple[TableSpec, ...]) -> Column:
     target = F.col("target_table")
     is_known = target.isin(*(spec.name for spec in specs))
     reasons = F.when(~is_known, F.array(_reason(WHOLE_RECORD, UNKNOWN_TABLE)))
-    reasons = reasons.when(F.isnull("_text"), F.array(_reason(WHOLE_RECORD, UNREADABLE)))
+    reasons = reasons.when(F.isnull("_values"), F.array(_reason(WHOLE_RECORD, UNREADABLE)))
     for spec in specs:
         breaches = [
             F.when(check.broken, _reason(check.column_name, check.rule))
@@ -125,9 +135,12 @@ def _reasons(specs: tuple[TableSpec, ...]) -> Column:
 
 
 def _type_checks(field: Field) -> list[Check]:
-    if field.type not in SPELLINGS:
+    if field.generated:
         return []
-    return [Check(field.name, TYPE, F.isnotnull(f"_text.{field.name}") & F.isnull(field.name))]
+    if field.type in SPELLINGS:
+        return [Check(field.name, TYPE, _as_written(field).isNotNull() & F.isnull(field.name))]
+    is_nested = F.left(F.to_json(f"_values.{field.name}"), F.lit(1)).isin("{", "[")
+    return [Check(field.name, TYPE, is_nested)]
 
 
 def _reason(column_name: str, rule: str) -> Column:

@@ -27,4 +27,5 @@ WHERE written IS NOT NULL AND NOT CASE kind
     WHEN 'boolean' THEN written IN ('true', 'false')
     WHEN 'date' THEN length(written) = 10 AND try_strptime(written, '%Y-%m-%d') IS NOT NULL
     WHEN 'time' THEN length(written) = 19 AND try_strptime(written, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+    ELSE column_name = 'full_name' OR json_type(object, column_name) NOT IN ('OBJECT', 'ARRAY')
 END

@@ -84,11 +84,26 @@ def test_values_that_do_not_fit_their_type(data):
     assert [record.reasons for record in records] == [[(column, "type")] for column, _ in cases]
 
 
+def test_unquoted_values_are_judged_as_they_are_spelled(data):
+    # Made-up payloads; all but the last are wrong on purpose.
+    members = [
+        '"gift_id": {"a": 1}, "constituent_id": [1]',
+        f'{ID_TEXT}, "gift_amount": 1e3, "fiscal_year": 2018.0',
+        f'{ID_TEXT}, "x": 1, "x": {{"y": 2, "y": 3}},'
+        r' "fund_name": "[\"7\": 1e3]", "fund_code": 1.50',
+    ]
+    nested, misspelt, sound = checked(data, [f"{{{text}}}" for text in members])
+    assert nested.reasons == [("gift_id", "type"), ("constituent_id", "type")]
+    assert misspelt.reasons == [("fiscal_year", "type"), ("gift_amount", "type")]
+    assert (sound.reasons, sound.fund_name, sound.fund_code) == ([], '["7": 1e3]', "1.50")
+
+
 def test_payloads_that_are_not_one_complete_object(data):
     # Made-up payloads, each corrupted on purpose.
     whole = f"{{{ID_TEXT}}}"
     broken = [None, "", "null", "7", whole[:-1], f"[{whole}]", whole.replace('"', "'")]
     overrun = [f"{whole} junk", f"{whole}]", f"{whole},{whole}", whole + whole]
+    overrun += [f'{whole},"end of payload"', f'{whole},{{"_end": ""}}]', f"{{{ID_TEXT}, 1: 2}}"]
     records = checked(data, [*broken, *overrun, f" {whole}\n"])
     assert [r.reasons for r in records] == [[("*", "unreadable")]] * (len(records) - 1) + [[]]
 
