@@ -40,11 +40,6 @@ def table_checks(spec: TableSpec) -> list[Check]:
     return [check for field in spec.fields for check in field_checks(field)]
 
 
-def is_sound(spec: TableSpec) -> Column:
-    """Whether a typed row breaks none of its table's constraints."""
-    return ~F.greatest(F.lit(False), *(check.broken for check in table_checks(spec)))
-
-
 def violations(df: DataFrame, spec: TableSpec) -> DataFrame:
     """For every declared constraint, the number of rows that break it, from one scan."""
     counts = [

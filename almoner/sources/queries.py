@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from almoner.codes import PERSON
 from almoner.operators.stacking import stack
 from almoner.sources import export
-from almoner.sources.constraints import is_sound, violations
+from almoner.sources.constraints import violations
 from almoner.sources.readers import conform, read_sources, read_table, table_path
 from almoner.sources.schemas import (
     CONSTITUENT,
@@ -53,9 +53,9 @@ def full_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_roundtrip(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Store the gifts that keep their constraints, partitioned by year, and read them back."""
-    sound = read_table(spark, data_dir, GIFT).where(is_sound(GIFT))
-    return TableStore(spark, store_dir).replace_checked(GIFT, sound, partition_by=["fiscal_year"])
+    """Store the gifts by year and read them back, unless one of them breaks a constraint."""
+    gift = read_table(spark, data_dir, GIFT)
+    return TableStore(spark, store_dir).replace_checked(GIFT, gift, partition_by=["fiscal_year"])
 
 
 def stored_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,3 @@
--- The gifts whose texts keep their limits.
+-- Every gift comes back as it was stored.
 SELECT *
 FROM gift
-WHERE length(constituent_id) <= 10 AND ifnull(length(fund_name), 0) <= 100
-  AND greatest(length(gift_id), length(gift_level), length(fund_code), length(gift_type)) <= 20
