@@ -10,19 +10,22 @@ from almoner.functions.predicates import is_active
 from almoner.model.scoring import COMBINED
 
 
-def household_prospects(groups: DataFrame, people: DataFrame) -> DataFrame:
+def household_prospects(
+    groups: DataFrame, people: DataFrame, prospect_assignment: DataFrame
+) -> DataFrame:
     """One row per group of two or more who share credit and have an eligible member.
 
     ``groups`` comes from ``shared_credit_groups`` and ``people`` from ``person_scores``. The lead
-    is the best-scoring member. More than one of ``active_officers`` means that officers are
-    cultivating the same household separately.
+    is the best-scoring eligible member. ``active_officers`` counts the officers on all active
+    assignments of the eligible members; more than one are cultivating the household separately.
     """
+    active = prospect_assignment.where(is_active()).select(PERSON, "assigned_to").distinct()
     members = groups.where(F.col("group_size") > 1).join(people, PERSON)
-    officer = F.when(is_active("assignment_status"), F.col("assigned_to"))
-    return members.groupBy("group_id", "group_size", "group_giving").agg(
-        F.count("*").alias("eligible_members"),
+    with_officers = members.join(active.toDF(PERSON, "officer"), PERSON, "left")
+    return with_officers.groupBy("group_id", "group_size", "group_giving").agg(
+        F.count_distinct(PERSON).alias("eligible_members"),
         F.min_by(PERSON, F.struct(-F.col(COMBINED), PERSON)).alias("lead_id"),
         F.max(COMBINED).alias("lead_score"),
         F.max("research_rating_amt").alias("top_capacity"),
-        F.count_distinct(officer).alias("active_officers"),
+        F.count_distinct("officer").alias("active_officers"),
     )

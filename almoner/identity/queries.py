@@ -24,4 +24,5 @@ def household_prospects(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each family's lead prospect, and show where several officers work one family."""
     sources = read_sources(spark, data_dir)
     groups = linking.shared_credit_groups(sources.gift)
-    return households.household_prospects(groups, person_scores(sources))
+    people = person_scores(sources)
+    return households.household_prospects(groups, people, sources.prospect_assignment)

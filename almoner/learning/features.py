@@ -53,19 +53,23 @@ ACTIVITY_FEATURES = {
 RATING_FEATURES = {"is_rated": "rating IS NOT NULL", "rating_size": "ln(rating / 50000)"}
 
 
-def known_as_of(sources: Sources, fiscal_years: Sequence[int]) -> DataFrame:
+def known_as_of(
+    sources: Sources, fiscal_years: Sequence[int], all_activity: bool = False
+) -> DataFrame:
     """One row per eligible person and year in ``fiscal_years``, from activity up to that year.
 
     Outside gifts are dated by calendar year, so only those of earlier years are surely past.
-    Activity without a year never counts.
+    Activity without a year does not count. A model that forecasts nothing can ask for
+    ``all_activity``: later activity then counts as that year's, and undated activity as not recent.
     """
 
     def each_year(df: DataFrame) -> DataFrame:
         return df.withColumn(AS_OF, F.explode(F.lit(list(fiscal_years))))
 
     def past(df: DataFrame, year: Column) -> DataFrame:
-        aged = each_year(df).withColumn("age", F.col(AS_OF) - year)
-        return aged.where(F.col("age") >= 0)
+        age = F.col(AS_OF) - year
+        counted = each_year(df) if all_activity else each_year(df).where(age >= 0)
+        return counted.withColumn("age", F.when(age < 0, 0).otherwise(age))
 
     def mean_log(amount: str) -> Column:
         return F.avg(F.ln(amount).cast("decimal(6,3)"))

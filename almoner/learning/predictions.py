@@ -54,7 +54,7 @@ def capacity_estimate(sources: Sources, as_of: int = CURRENT_FISCAL_YEAR) -> Dat
         .when(F.right(PERSON, F.lit(1)).isin(*CHECK_ID_ENDINGS), "check")
         .otherwise("train")
     )
-    known = known_as_of(sources, [as_of]).withColumns(
+    known = known_as_of(sources, [as_of], all_activity=True).withColumns(
         {"known_capacity": F.col("rating"), "data_role": role}
     )
     shown = (PERSON, "known_capacity", "data_role")

@@ -16,7 +16,7 @@ from almoner.model.people import person_prospect_model
 from almoner.model.scoring import AFFINITY, PROPENSITY, eligible_ids
 from almoner.sources.readers import Sources, read_sources
 from tests.messy_data import messy_tables
-from tests.tables import frame, gift, person, rows
+from tests.tables import frame, gift, outside_gift, person, rows
 
 ID = "constituent_id"
 
@@ -146,3 +146,17 @@ def test_recommendations_run_out_with_the_funds(data):
     )
     proposals = rows(fund_recommendations(*data.sources()[:2]), ID, "fund_rank", "fund_code")
     assert sorted(proposals) == [("one", 1, "a"), ("one", 2, "b"), ("two", 1, "c")]
+
+
+def test_capacity_is_estimated_from_undated_and_the_latest_activity_too(data):
+    rated = [person(f"R{n}1", research_rating_amt=10 ** (3 + n % 3)) for n in range(90)]
+    data.add(
+        constituent=[*rated, *map(person, ["dated", "latest", "undated", "idle"])],
+        external_giving=[
+            *(outside_gift(f"R{n}1", amount=10 ** (1 + n % 3)) for n in range(90)),
+            *(outside_gift("dated"), outside_gift("latest", year=2018)),
+            outside_gift("undated", year=None),
+        ],
+    )
+    estimates = dict(rows(capacity_estimate(data.sources()), ID, "estimated_capacity"))
+    assert estimates["latest"] == estimates["undated"] == estimates["dated"] > estimates["idle"]
