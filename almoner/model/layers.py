@@ -6,13 +6,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from almoner.codes import PERSON
 from almoner.model.scoring import (
     AFFINITY_COLUMNS,
     AFFINITY_COMPONENTS,
     PROPENSITY_COLUMNS,
     PROPENSITY_COMPONENTS,
-    eligible,
 )
 from almoner.model.summaries import (
     ENGAGEMENT_COLUMNS,
@@ -21,21 +19,18 @@ from almoner.model.summaries import (
     Summaries,
     summarize,
 )
-from almoner.model.unified import reporting_rows, score_records, with_grade
-from almoner.operators.skew import hot_keys
+from almoner.model.unified import UNIFIED_COLUMNS, reporting_table, stored_records, weighted_records
 from almoner.operators.stacking import stack
 from almoner.rules import DEFAULT_RULES, ScoringRules
-from almoner.session import concurrently, materialize
+from almoner.session import concurrently, materialize_as_table
 from almoner.sources.readers import Sources
 
-LAYER_NAMES = (
-    "giving_summary",
-    "engagement_summary",
-    "external_giving_summary",
-    "affinity_score",
-    "propensity_score",
-    "unified_prospect_model",
-)
+SUMMARY_COLUMNS = {
+    "giving_summary": GIVING_COLUMNS,
+    "engagement_summary": ENGAGEMENT_COLUMNS,
+    "external_giving_summary": EXTERNAL_COLUMNS,
+}
+LAYER_NAMES = (*SUMMARY_COLUMNS, "affinity_score", "propensity_score", "unified_prospect_model")
 
 COMPONENT_PROFILE = """
     SELECT '{layer}' AS layer, component, points, count(*) AS row_count,
@@ -52,20 +47,24 @@ LAYER_SIZE = """
 
 def build_layers(sources: Sources, rules: ScoringRules = DEFAULT_RULES) -> dict[str, DataFrame]:
     """All six layers by name. Each activity table is read once, however often they are queried."""
-    people = eligible(sources.constituent)
-    spark = people.sparkSession
-    summaries = Summaries(*concurrently(spark, materialize, summarize(sources, rules)))
-    hot = hot_keys(people, [PERSON])
-    scored = score_records(people, summaries, rules, hot)
-    layers = (
-        summaries.giving.select(*GIVING_COLUMNS),
-        summaries.engagement.select(*ENGAGEMENT_COLUMNS),
-        summaries.external.select(*EXTERNAL_COLUMNS),
-        scored.select(*AFFINITY_COLUMNS),
-        scored.select(*PROPENSITY_COLUMNS),
-        with_grade(reporting_rows(scored, sources.prospect_assignment, hot)),
-    )
-    return dict(zip(LAYER_NAMES, layers, strict=True))
+    spark = sources.constituent.sparkSession
+    summaries = Summaries(*concurrently(spark, materialize_as_table, summarize(sources, rules)))
+    named = zip(SUMMARY_COLUMNS.items(), summaries, strict=True)
+    shown = {name: summary.select(*columns) for (name, columns), summary in named}
+    return shown | score_layers(sources, summaries, rules)
+
+
+def score_layers(
+    sources: Sources, summaries: Summaries, rules: ScoringRules = DEFAULT_RULES
+) -> dict[str, DataFrame]:
+    """The three layers above stored ``summaries``, from records that are joined and scored once."""
+    columns = (*AFFINITY_COLUMNS, *PROPENSITY_COLUMNS, *UNIFIED_COLUMNS)
+    records = stored_records(weighted_records(sources, rules, summaries), columns)
+    return {
+        "affinity_score": records.select(*AFFINITY_COLUMNS),
+        "propensity_score": records.select(*PROPENSITY_COLUMNS),
+        "unified_prospect_model": reporting_table(records, sources.prospect_assignment),
+    }
 
 
 def publish(name: str, layer: DataFrame) -> DataFrame:

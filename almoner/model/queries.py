@@ -66,7 +66,7 @@ def prospect_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each eligible record with every assignment of its id, or once if it has none."""
     records = eligible_constituents(spark, data_dir).select(PERSON, "full_name")
     assignments = read_table(spark, data_dir, PROSPECT_ASSIGNMENT)
-    return unified.with_assignments(records, assignments, hot_keys(records, [PERSON]))
+    return unified.with_assignments(records, assignments)
 
 
 def prospect_grade(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,16 +83,16 @@ def unified_prospect_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_unassigned_prospects(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the 50 best-scoring prospects whom no gift officer manages."""
-    sources = read_sources(spark, data_dir)
-    model = unified.unified_prospect_model(sources, columns=reports.TOP_UNASSIGNED_INPUT)
-    return reports.top_unassigned_prospects(model)
+    columns = (*reports.TOP_UNASSIGNED_COLUMNS, unified.UNMANAGED_ROWS)
+    records = unified.graded_records(read_sources(spark, data_dir), columns)
+    return reports.top_unassigned_prospects(records, weight=unified.UNMANAGED_ROWS)
 
 
 def grade_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the size, mean scores and mean giving of each grade."""
-    sources = read_sources(spark, data_dir)
-    model = unified.unified_prospect_model(sources, columns=reports.GRADE_DISTRIBUTION_INPUT)
-    return reports.grade_distribution(model)
+    columns = (*reports.GRADE_DISTRIBUTION_INPUT, unified.MODEL_ROWS)
+    records = unified.graded_records(read_sources(spark, data_dir), columns)
+    return reports.grade_distribution(records, weight=unified.MODEL_ROWS)
 
 
 def giving_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,14 +103,14 @@ def giving_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def type_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare participation, giving and affinity across constituent types."""
     records = unified.weighted_records(read_sources(spark, data_dir))
-    return reports.type_performance(records, weight="model_rows")
+    return reports.type_performance(records, weight=unified.MODEL_ROWS)
 
 
 def high_capacity_unvisited(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the well-graded, highly rated prospects whom nobody has visited."""
-    sources = read_sources(spark, data_dir)
-    model = unified.unified_prospect_model(sources, columns=reports.HIGH_CAPACITY_INPUT)
-    return reports.high_capacity_unvisited(model)
+    columns = (*reports.HIGH_CAPACITY_INPUT, "has_visit")
+    model = unified.unified_prospect_model(read_sources(spark, data_dir), columns=columns)
+    return reports.high_capacity_unvisited(model, visits="has_visit")
 
 
 def sql_views(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """The five standard reports.
 
 Those on the unified table count its rows, so a person with several assignments can appear, or
-weigh, several times. Each ``*_INPUT`` lists the columns of that table which a report reads.
+weigh, several times. A report that takes a ``weight`` can be given records instead, with a column
+that says for how many of the rows that count each one stands.
 """
 
 from __future__ import annotations
@@ -24,8 +25,8 @@ from almoner.functions.numbers import (
     rounded_quotient,
 )
 from almoner.functions.predicates import has_level, is_hard_credit, is_unmanaged
+from almoner.model.grading import GRADE
 from almoner.model.scoring import AFFINITY, COMBINED, PROPENSITY
-from almoner.model.unified import GRADE
 from almoner.operators.rollup import Measure, Rollup
 from almoner.rules import CAMPAIGN, HIGH_CAPACITY, Years
 
@@ -34,7 +35,6 @@ _GIVING = ("lifetime_giving", "ext_largest_gift")
 _VISITS = ("total_visits", "recent_visit_flag")
 
 TOP_UNASSIGNED_COLUMNS = (*_WHO, AFFINITY, PROPENSITY, COMBINED, GRADE, *_GIVING, *_VISITS)
-TOP_UNASSIGNED_INPUT = (*TOP_UNASSIGNED_COLUMNS, "assignment_status")
 GRADE_DISTRIBUTION_INPUT = (
     GRADE,
     AFFINITY,
@@ -44,7 +44,7 @@ GRADE_DISTRIBUTION_INPUT = (
     "has_major_gift",
 )
 HIGH_CAPACITY_COLUMNS = (*_WHO, "research_rating_amt", GRADE, AFFINITY, PROPENSITY, *_GIVING)
-HIGH_CAPACITY_INPUT = (*HIGH_CAPACITY_COLUMNS, COMBINED, "total_visits")
+HIGH_CAPACITY_INPUT = (*HIGH_CAPACITY_COLUMNS, COMBINED)
 TREND_COLUMNS = (
     "fiscal_year",
     "unique_donors",
@@ -57,28 +57,38 @@ TREND_COLUMNS = (
 )
 
 
-def top_unassigned_prospects(unified: DataFrame, limit: int = 50) -> DataFrame:
+def top_unassigned_prospects(
+    unified: DataFrame, limit: int = 50, weight: str | None = None
+) -> DataFrame:
     """The best-scoring rows that no officer manages. An inactive assignment doesn't free a row."""
     ties = [name for name in TOP_UNASSIGNED_COLUMNS if name not in (COMBINED, PERSON, GRADE)]
-    return (
-        unified.where(is_unmanaged())
-        .select(*TOP_UNASSIGNED_COLUMNS)
-        .orderBy(F.desc(COMBINED), PERSON, GRADE, *ties)
-        .limit(limit)
-    )
 
+    def best(rows: DataFrame) -> DataFrame:
+        return rows.orderBy(F.desc(COMBINED), PERSON, GRADE, *ties).limit(limit)
 
-def grade_distribution(unified: DataFrame) -> DataFrame:
+    if not weight:
+        return best(unified.where(is_unmanaged()).select(*TOP_UNASSIGNED_COLUMNS))
+    copies = F.explode(F.sequence(F.lit(1), F.least(F.col(weight), F.lit(limit))))
+    leading = best(unified.where(F.col(weight) > 0)).withColumn("copy", copies)
+    return best(leading.select(*TOP_UNASSIGNED_COLUMNS))
+
+
+def grade_distribution(unified: DataFrame, weight: str | None = None) -> DataFrame:
     """The size, mean scores and mean giving of each grade, non-donors included."""
+    copies = F.col(weight) if weight else F.lit(1)
+
+    def mean(column: str, result: DecimalType) -> Column:
+        return rounded_quotient(money_sum(F.col(column) * copies), F.sum(copies), result)
+
     return (
         unified.groupBy(GRADE)
         .agg(
-            F.count("*").alias("prospect_count"),
-            _mean(AFFINITY, SCORE).alias("avg_affinity_score"),
-            _mean(PROPENSITY, SCORE).alias("avg_propensity_score"),
-            _mean(COMBINED, SCORE).alias("avg_combined_score"),
-            _mean("lifetime_giving", MONEY_TOTAL).alias("avg_lifetime_giving"),
-            F.sum("has_major_gift").alias("count_with_major_gift"),
+            F.sum(copies).alias("prospect_count"),
+            mean(AFFINITY, SCORE).alias("avg_affinity_score"),
+            mean(PROPENSITY, SCORE).alias("avg_propensity_score"),
+            mean(COMBINED, SCORE).alias("avg_combined_score"),
+            mean("lifetime_giving", MONEY_TOTAL).alias("avg_lifetime_giving"),
+            F.sum(F.col("has_major_gift") * copies).alias("count_with_major_gift"),
         )
         .orderBy(GRADE)
     )
@@ -143,16 +153,18 @@ def type_performance(unified: DataFrame, weight: str | None = None) -> DataFrame
 
 
 def high_capacity_unvisited(
-    unified: DataFrame, min_rating: int = HIGH_CAPACITY, grades: Sequence[str] = GRADES[:2]
+    unified: DataFrame,
+    min_rating: int = HIGH_CAPACITY,
+    grades: Sequence[str] = GRADES[:2],
+    visits: str = "total_visits",
 ) -> DataFrame:
-    """Every well-graded row with a high capacity rating and no personal visit, richest first."""
+    """Every well-graded row with a high capacity rating and no personal visit, richest first.
+
+    ``visits`` may name a flag instead of the count, which is cheaper to work out.
+    """
     return (
         unified.where(F.col("research_rating_amt") >= min_rating)
-        .where(F.col(GRADE).isin(*grades) & (F.col("total_visits") == 0))
+        .where(F.col(GRADE).isin(*grades) & (F.zeroifnull(visits) == 0))
         .orderBy(F.desc("research_rating_amt"), F.desc(COMBINED), PERSON, GRADE)
         .select(*HIGH_CAPACITY_COLUMNS)
     )
-
-
-def _mean(column: str, result: DecimalType) -> Column:
-    return rounded_quotient(F.sum(column), F.count(column), result)

@@ -11,7 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from almoner.codes import GRADES, PERSON
+from almoner.codes import PERSON
+from almoner.functions.predicates import is_unmanaged
+from almoner.model.grading import GRADE, MODEL_ROWS, Grading
 from almoner.model.scoring import (
     AFFINITY,
     COMBINED,
@@ -23,12 +25,13 @@ from almoner.model.scoring import (
     with_summaries,
 )
 from almoner.model.summaries import Summaries, summarize
-from almoner.operators.ranking import rank_rows, tile_label
-from almoner.operators.skew import HotKeys, hot_keys, salted_join
+from almoner.operators.skew import HotKeys, hot_keys, pair_join
+from almoner.operators.stacking import stack
 from almoner.rules import DEFAULT_RULES, ScoringRules
+from almoner.session import materialize_as_table
 from almoner.sources.readers import Sources
 
-GRADE = "prospect_grade"
+UNMANAGED_ROWS = "unmanaged_rows"
 
 IDENTITY_COLUMNS = (
     "full_name",
@@ -108,66 +111,73 @@ def score_records(
     return with_combined_score(with_propensity(with_affinity(evidence, rules), rules))
 
 
-def with_assignments(people: DataFrame, prospect_assignment: DataFrame, hot: HotKeys) -> DataFrame:
+def with_assignments(people: DataFrame, prospect_assignment: DataFrame) -> DataFrame:
     """Repeat each record for every assignment of its id, of any status; once if there is none.
 
-    ``hot`` are the hot ids of ``people``. The grade that an officer recorded is left behind.
+    The grade that an officer recorded is left behind.
     """
-    assignments = prospect_assignment.select(
-        PERSON, "assignment_id", "assigned_to", "status", "stage"
-    ).toDF(PERSON, "assignment_id", *ASSIGNMENT_COLUMNS)
-    crowded = hot_keys(assignments, [PERSON])
-    return salted_join(people, assignments, [PERSON], hot_left=hot, hot_right=crowded)
+    return pair_join(people, _as_assigned(prospect_assignment), PERSON)
 
 
-def reporting_rows(scored: DataFrame, prospect_assignment: DataFrame, hot: HotKeys) -> DataFrame:
-    """Scored records as rows of the reporting table."""
-    return with_assignments(_as_reported(scored), prospect_assignment, hot)
-
+def weighted_records(
+    sources: Sources, rules: ScoringRules = DEFAULT_RULES, summaries: Summaries | None = None
+) -> DataFrame:
+    """Each scored record once, with its MODEL_ROWS and UNMANAGED_ROWS in place of its assignments.
 
-def ungraded_model(sources: Sources, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
-    """The reporting table before grading."""
+    A report that lists no assignments can weigh these, and never build the pairs.
+    """
     people = eligible(sources.constituent)
     hot = hot_keys(people, [PERSON])
-    scored = score_records(people, summarize(sources, rules), rules, hot)
-    return reporting_rows(scored, sources.prospect_assignment, hot)
-
-
-def weighted_records(sources: Sources, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
-    """Each scored record once, with its number of ``model_rows`` in place of its assignments.
+    scored = score_records(people, summaries or summarize(sources, rules), rules, hot)
+    assigned = (
+        _as_assigned(sources.prospect_assignment)
+        .groupBy(PERSON)
+        .agg(F.count("*").alias(MODEL_ROWS), F.count_if(is_unmanaged()).alias(UNMANAGED_ROWS))
+    )
+    weighted = with_summaries(_as_reported(scored), [assigned], hot)
+    return weighted.fillna(1, [MODEL_ROWS, UNMANAGED_ROWS])
+
+
+def graded_records(
+    sources: Sources, columns: Sequence[str], rules: ScoringRules = DEFAULT_RULES
+) -> DataFrame:
+    """Some ``columns`` of ``weighted_records`` and their grade.
 
-    A report that reads no grade and no assignment can weigh these, and never build the pairs.
+    Only a record whose rows get different grades is replaced by those rows, of weight one each.
     """
-    people = eligible(sources.constituent)
-    hot = hot_keys(people, [PERSON])
-    scored = score_records(people, summarize(sources, rules), rules, hot)
-    assigned = sources.prospect_assignment.groupBy(PERSON).agg(F.count("*").alias("model_rows"))
-    return with_summaries(_as_reported(scored), [assigned], hot).fillna(1, "model_rows")
+    read = [*columns, "assignment_status"] if UNMANAGED_ROWS in columns else columns
+    records = stored_records(weighted_records(sources, rules), read)
+    settled, *split = _graded(records, sources.prospect_assignment, read)
+    single = {MODEL_ROWS: F.lit(1), UNMANAGED_ROWS: is_unmanaged().cast("long")}
+    parts = [settled, *(rows.withColumns(single) for rows in split)]
+    return stack(part.select(*columns) for part in parts)
 
 
-def with_grade(
-    rows: DataFrame, columns: Sequence[str] = UNIFIED_COLUMNS, labels: Sequence[str] = GRADES
+def unified_prospect_model(
+    sources: Sources, rules: ScoringRules = DEFAULT_RULES, columns: Sequence[str] = UNIFIED_COLUMNS
 ) -> DataFrame:
-    """Cut all rows, best score first, into one equal group per label, and return ``columns``.
+    """The graded reporting table, or just some of its ``columns``.
 
-    Grading writes its rows to the shared folder, so ask only for the columns that will be read:
-    the others are then never aggregated, sorted or written. Filter after grading, not before.
+    The scored records are written to the shared folder, so ask only for the columns that will be
+    read: the others are then never aggregated or written.
     """
-    # Ties beyond the last column that is returned cannot show in the result.
-    ties = list(TIE_BREAKS)
-    while len(ties) > 1 and ties[-1] not in columns:
-        ties.pop()
-    kept = [name for name in columns if name != GRADE]
-    ranking = rank_rows(rows, [F.desc(COMBINED), *ties], keep=kept)
-    grade = tile_label(F.col("position"), ranking.total, labels)
-    return ranking.rows.withColumn(GRADE, grade).select(*columns)
+    records = stored_records(weighted_records(sources, rules), columns)
+    return reporting_table(records, sources.prospect_assignment, columns)
 
 
-def unified_prospect_model(
-    sources: Sources, rules: ScoringRules = DEFAULT_RULES, columns: Sequence[str] = UNIFIED_COLUMNS
+def stored_records(weighted: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Write what grading and ``columns`` need of ``weighted_records`` to the shared folder."""
+    needed = {COMBINED, MODEL_ROWS, *_ties(columns), *columns}
+    return materialize_as_table(weighted.select([c for c in weighted.columns if c in needed]))
+
+
+def reporting_table(
+    records: DataFrame, prospect_assignment: DataFrame, columns: Sequence[str] = UNIFIED_COLUMNS
 ) -> DataFrame:
-    """The graded reporting table, or just some of its ``columns``."""
-    return with_grade(ungraded_model(sources, rules), columns)
+    """Grade ``stored_records`` and pair them with their assignments."""
+    settled, *split = _graded(records, prospect_assignment, columns)
+    paired = with_assignments(settled, prospect_assignment)
+    return stack(part.select(*columns) for part in [paired, *split])
 
 
 STANDING_COLUMNS = (PERSON, COMBINED, GRADE)
@@ -178,6 +188,29 @@ def best_standing(unified: DataFrame) -> DataFrame:
     return unified.groupBy(PERSON).agg(F.max(COMBINED).alias(COMBINED), F.min(GRADE).alias(GRADE))
 
 
+def _graded(
+    records: DataFrame, prospect_assignment: DataFrame, columns: Sequence[str]
+) -> list[DataFrame]:
+    """The records that get one grade, and then, if there are others, the single rows of those."""
+    grading = Grading(records)
+    settled = records.where(~grading.is_split()).withColumn(GRADE, grading.grade())
+    if not grading.splits_an_id:
+        return [settled]
+    split = with_assignments(records.where(grading.is_split()), prospect_assignment)
+    return [settled, grading.with_split_grades(split, _ties(columns))]
+
+
+def _ties(columns: Sequence[str]) -> Sequence[str]:
+    """The tie-breaks up to the last one among ``columns``. Later ones cannot show in a result."""
+    last = max((n for n, name in enumerate(TIE_BREAKS) if name in columns), default=0)
+    return TIE_BREAKS[: last + 1]
+
+
+def _as_assigned(prospect_assignment: DataFrame) -> DataFrame:
+    chosen = prospect_assignment.select(PERSON, "assignment_id", "assigned_to", "status", "stage")
+    return chosen.toDF(PERSON, "assignment_id", *ASSIGNMENT_COLUMNS)
+
+
 def _as_reported(scored: DataFrame) -> DataFrame:
     """Under the reporting table's names, and with missing activity as 0, years included."""
     return scored.withColumnsRenamed(REPORTING_NAMES).fillna(0, list(ACTIVITY_COLUMNS))

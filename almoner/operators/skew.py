@@ -23,6 +23,7 @@ MIN_SAMPLE_FRACTION = 0.002
 MIN_SAMPLED_ROWS = 20
 MIN_HOT_ROWS = 256
 SALTS_PER_PARTITION = 8
+TILES_PER_PARTITION = 32
 # A few leading columns tell most rows apart, and leave Spark free to prune the others.
 SALTED_COLUMNS = 4
 
@@ -72,11 +73,13 @@ def salted_join(
     hot_left: HotKeys = NO_HOT_KEYS,
     hot_right: HotKeys = NO_HOT_KEYS,
     condition: Column | None = None,
+    spread: bool = False,
 ) -> DataFrame:
     """Join on ``keys``, scattering each side's hot rows and copying their partners to meet them.
 
     ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'. Hot keys on the right need an inner
     join, or a left join without ``condition``, and must be non-null keys that occur there.
+    ``spread`` keeps Spark from merging the salts into few tasks because the input is small.
     """
     if hot_right and not (how == "inner" or (how == "left" and condition is None)):
         raise ValueError(f"cannot scatter the right side of this {how} join")
@@ -90,6 +93,10 @@ def salted_join(
         right = _with_one_salt(right, keys, hot_right, "_right_salt")
         right = right.withColumn("_matched", F.lit(True))
         salts.append("_right_salt")
+    if spread and salts:
+        tasks = shuffle_partitions(left.sparkSession)
+        left = left.repartition(tasks, *keys, *salts)
+        right = right.repartition(tasks, *keys, *salts).hint("merge")
     joined = join_using(left, right, [*keys, *salts], how, condition)
     if hot_right:
         # A copy sent to a salt that no right row drew is not an unmatched row.
@@ -108,6 +115,21 @@ def lookup_join(
     return salted_join(rows, lookup, keys, how, hot_left=hot_keys(rows, keys), condition=condition)
 
 
+def pair_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """A left join in which a key may have many rows on both sides, and so their product of pairs.
+
+    Such a key can swamp a task while it is rare on either side, so both are counted in full. Its
+    pairs are then spread over a grid of salts. Pass tables or materialized frames.
+    """
+    hot_left, hot_right = _crowded_keys(left, right, key)
+    if hot_left:
+        left = _with_copies_numbered(left, "_left_row")
+    if hot_right:
+        right = _with_copies_numbered(right, "_right_row")
+    joined = salted_join(left, right, [key], hot_left=hot_left, hot_right=hot_right, spread=True)
+    return joined.drop("_left_row", "_right_row")
+
+
 def with_group_values(
     df: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column]
 ) -> DataFrame:
@@ -145,6 +167,45 @@ def join_using(
     return joined.drop(*renamed.values())
 
 
+def _crowded_keys(left: DataFrame, right: DataFrame, key: str) -> tuple[HotKeys, HotKeys]:
+    """Each side's salts for the keys whose pairs would fill over half of an average partition."""
+    partitions = shuffle_partitions(left.sparkSession)
+    sides = left.selectExpr(f"xxhash64({key}) AS key", "true AS is_left").union(
+        right.where(F.isnotnull(key)).selectExpr(f"xxhash64({key})", "false")
+    )
+    most_pairs = (
+        sides.groupBy("key")
+        .agg(F.expr("count_if(is_left) AS lefts"), F.expr("count_if(NOT is_left) AS rights"))
+        .selectExpr("*", "greatest(lefts, 1) * double(greatest(rights, 1)) AS pairs")
+        # All keys that are too small to split become one row, which completes the total.
+        .groupBy(F.expr(f"if(pairs < {MIN_HOT_ROWS}, NULL, key) AS key"))
+        .agg(F.expr("sum(pairs) AS pairs"), F.expr("max(lefts)"), F.expr("max(rights)"))
+        .orderBy(F.isnotnull("key"), F.desc("pairs"))
+        .take(SALTS_PER_PARTITION * partitions)
+    )
+    total = sum(row.pairs for row in most_pairs)
+    hot_left, hot_right = {}, {}
+    for hashed, pairs, lefts, rights in most_pairs:
+        if hashed is not None and 2 * partitions * pairs > total:
+            # Halving the longer side of the tiles each time keeps the copies of rows fewest.
+            across = down = 1
+            while across * down * total < TILES_PER_PARTITION * partitions * pairs:
+                if lefts / across >= rights / down:
+                    across = hot_left[hashed] = 2 * across
+                else:
+                    down = hot_right[hashed] = 2 * down
+    return hot_left, hot_right
+
+
+def _with_copies_numbered(df: DataFrame, name: str) -> DataFrame:
+    """Lead with a column that tells exact copies apart, and so gives them different salts.
+
+    Sorting first makes the numbers the same when a lost task runs again.
+    """
+    ordered = df.sortWithinPartitions(*df.columns)
+    return ordered.select(F.monotonically_increasing_id().alias(name), "*")
+
+
 def _with_one_salt(df: DataFrame, keys: Sequence[str], hot: HotKeys, salt: str) -> DataFrame:
     # The partition id separates exact copies. Unlike a random number, this salt is the same
     # when a lost task runs again, so a retry can neither lose nor double a row.

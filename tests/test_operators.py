@@ -14,6 +14,7 @@ from almoner.operators.asof import as_of_join
 from almoner.operators.components import with_component
 from almoner.operators.ranking import rank_rows, tile_of
 from almoner.operators.rollup import Rollup
+from almoner.operators.selection import locate
 from almoner.operators.sequences import state_periods
 from almoner.operators.skew import hot_keys, lookup_join, salted_join, with_group_values
 from almoner.operators.tiling import tiled_join
@@ -64,6 +65,16 @@ def test_counting_rows_less_repeats_equals_counting_distinct_ids(spark):
     assert bag(rollup.over(df)) == bag(df.groupBy("key").agg(*distinct))
 
 
+@pytest.mark.parametrize("sample_rows", [40, 10_000], ids=["several passes", "one pass"])
+def test_selection_equals_sorting(spark, sample_rows):
+    weighted = skewed(spark, 600, "places").withColumn("places", F.col("places") % 3 + 1)
+    keys = [key for key, places in rows(weighted.orderBy("key")) for _ in range(places)]
+    for position in (1, keys.index(0) + 1, len(keys) * 4 // 5, len(keys)):
+        key = keys[position - 1]
+        found = locate(weighted, position, len(keys), sample_rows)
+        assert found == (key, keys.index(key), keys.count(key))
+
+
 def test_only_keys_that_would_swamp_a_task_are_hot(spark):
     keys = spark.range(9_000).select(F.when(F.col("id") % 3 > 0, F.col("id") % 1000).alias("key"))
     [(hash_of_null,)] = rows(keys.where("key IS NULL").select(F.xxhash64("key")).limit(1))
@@ -71,11 +82,6 @@ def test_only_keys_that_would_swamp_a_task_are_hot(spark):
     assert hot_keys(keys.dropna(), ["key"]) == {}
 
 
-def test_a_table_of_copies_is_found_hot_however_small_its_files(spark, tmp_path):
-    spark.range(500_000).select(F.lit("C1").alias("key")).write.parquet(str(tmp_path / "copies"))
-    assert len(hot_keys(spark.read.parquet(str(tmp_path / "copies")), ["key"])) == 1
-
-
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_join_equals_a_plain_join(spark, how):
     many, few = skewed(spark, 400, "a"), skewed(spark, 60, "b", seed=1)

@@ -5,14 +5,18 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from almoner.catalog import all_queries
+from almoner.model import grading, unified
 from almoner.model.people import person_scores
 from almoner.model.reports import giving_trend
-from almoner.model.unified import ungraded_model
+from almoner.model.unified import weighted_records, with_assignments
+from almoner.operators import ranking
+from almoner.operators.skew import hot_keys
 from almoner.sources.readers import read_sources
 from almoner.sources.schemas import GIFT
-from tests.tables import gift
+from tests.tables import assignment, gift, person
 
 
 @pytest.fixture
@@ -38,7 +42,7 @@ def nodes(plan: str, name: str) -> int:
 
 
 def test_the_model_rereads_only_ids_and_broadcasts_nothing(spark, data_dir, plan_of):
-    plan = plan_of(ungraded_model(read_sources(spark, data_dir)))
+    plan = plan_of(weighted_records(read_sources(spark, data_dir)))
     scans = re.findall(r"ReadSchema: struct<(.*)>", plan)
     for_repeats = [scan for scan in scans if re.match("gift_id|engagement_id|ext_gift_id", scan)]
     assert len(scans) - len(for_repeats) == 5
@@ -64,9 +68,45 @@ def test_the_trend_skips_stored_years_outside_the_campaign(data, store, plan_of)
     assert re.search(r"PartitionFilters: .*fiscal_year#\d+ >= 2008", plan)
 
 
+def record_inputs(monkeypatch, module, function: str, frames: list) -> None:
+    """Add to ``frames`` each frame that ``module`` passes to one of its imported functions."""
+    original = getattr(module, function)
+    monkeypatch.setattr(module, function, lambda df, *by: frames.append(df) or original(df, *by))
+
+
 @pytest.mark.parametrize("name", ["unified_prospect_model", "person_prospect_model"])
-def test_grades_need_no_single_task(spark, data_dir, plan_of, name):
-    assert "SinglePartition" not in plan_of(all_queries()[name](spark, data_dir))
+def test_grades_need_no_single_task(spark, data_dir, plan_of, monkeypatch, name):
+    written = []
+    record_inputs(monkeypatch, ranking, "materialize", written)
+    record_inputs(monkeypatch, unified, "materialize_as_table", written)
+    result = all_queries()[name](spark, data_dir)
+    assert written and not any("SinglePartition" in plan_of(df) for df in (*written, result))
+
+
+def test_grading_sorts_only_the_ids_on_a_boundary(spark, data, monkeypatch):
+    ids = [f"C{number}" for number in range(50)]
+    data.add(constituent=map(person, ids), prospect_assignment=map(assignment, ids * 3))
+    ranked = []
+    record_inputs(monkeypatch, grading, "rank_rows", ranked)
+    report = all_queries()["grade_distribution"](spark, data.path)
+    assert [row.prospect_count for row in report.collect()] == [38, 38, 37, 37]
+    assert [df.count() for df in ranked] == [9]
+
+
+def test_a_table_of_copies_is_found_hot_however_small_its_files(spark, tmp_path):
+    spark.range(500_000).select(F.lit("C1").alias("key")).write.parquet(str(tmp_path / "copies"))
+    assert len(hot_keys(spark.read.parquet(str(tmp_path / "copies")), ["key"])) == 1
+
+
+def test_the_pairs_of_an_id_that_is_rare_on_both_sides_are_spread(spark, data):
+    ids = [f"C{number}" for number in range(100_000)]
+    data.add(
+        constituent=[*map(person, ids), *[person("copied")] * 2_000],
+        prospect_assignment=[*map(assignment, ids), *[assignment("copied")] * 2_000],
+    )
+    pairs = with_assignments(data.table("constituent"), data.table("prospect_assignment"))
+    sizes = [size for _, size in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4_100_000 and max(sizes) < 2 * sum(sizes) / 8
 
 
 def test_each_states_top_is_cut_before_the_shuffle(spark, data_dir, plan_of):
