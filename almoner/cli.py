@@ -9,9 +9,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame
 
 from almoner.catalog import TOPICS, all_queries, topic_queries
-from almoner.model.layers import publish_all
 from almoner.session import build_session
-from almoner.sources.metastore import publish_database
 from almoner.sources.store import TableStore
 
 
@@ -23,7 +21,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     elif args.command == "run":
         _deliver(_run_query(parser, args), args)
     elif args.command == "sql":
-        _deliver(_run_sql(_open_store(parser, args), args.statement), args)
+        _deliver(_open_store(parser, args).sql(args.statement), args)
+    elif args.command == "obsolete":
+        for path in _open_store(parser, args).obsolete_folders():
+            print(path)
     else:
         _publish(parser, _open_store(parser, args), args.database)
 
@@ -51,6 +52,9 @@ def _parser() -> argparse.ArgumentParser:
     publish = commands.add_parser("publish", help="name a store's tables in the metastore")
     publish.add_argument("database", help="the database to create the views in")
     publish.add_argument("--store", required=True, help="the store, as a job filled it")
+
+    obsolete = commands.add_parser("obsolete", help="list a store's folders that no table uses")
+    obsolete.add_argument("--store", required=True, help="the store, as a job filled it")
     return parser
 
 
@@ -81,17 +85,12 @@ def _open_store(parser: argparse.ArgumentParser, args: argparse.Namespace) -> Ta
     return store
 
 
-def _run_sql(store: TableStore, statement: str) -> DataFrame:
-    publish_all({name: store.read(name) for name in store.tables()})
-    return store.spark.sql(statement)
-
-
 def _publish(parser: argparse.ArgumentParser, store: TableStore, database: str) -> None:
     settings = store.spark.conf
     in_memory = settings.get("spark.sql.catalogImplementation") == "in-memory"
     if in_memory and not settings.get("spark.sql.catalog.spark_catalog", None):
         parser.error("views would end with this session; set spark.sql.catalogImplementation=hive")
-    print("\n".join(publish_database(store, database)))
+    print("\n".join(store.publish(database)))
 
 
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:

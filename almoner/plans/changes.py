@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from almoner.codes import PERSON
 from almoner.operators.sequences import state_periods
-from almoner.operators.skew import join_using
+from almoner.operators.skew import join_using, lookup_join
 from almoner.operators.stacking import stack
 from almoner.sources.keyed import KeyedTable
 from almoner.sources.schemas import CONSTITUENT
@@ -33,18 +33,20 @@ class PeopleTable:
     """
 
     def __init__(self, store: TableStore) -> None:
-        self._rows = KeyedTable(store, "current_constituent", PERSON)
+        self._rows = KeyedTable(
+            store, "current_constituent", PERSON, deleted="is_deleted", shown=CONSTITUENT.columns
+        )
 
     def seed(self, constituent: DataFrame) -> None:
         """Start from a copy of ``constituent``, unless the table exists already."""
-        store, name = self._rows.store, self._rows.name
-        if name not in store:
+        if self._rows.name not in self._rows.store:
             unchanged = {"change_id": F.lit(None).cast("long"), "is_deleted": F.lit(False)}
-            store.replace(name, constituent.select(*CONSTITUENT.columns).withColumns(unchanged))
+            self._rows.upsert(constituent.select(*CONSTITUENT.columns).withColumns(unchanged))
 
     def merge(self, changes: DataFrame) -> None:
         """Apply each id's latest change, unless the table has that one or a later one."""
-        applied = self._rows.read().select(PERSON, F.col("change_id").alias("applied_id"))
+        written = self._rows.store.read_for(self._rows.name, changes)
+        applied = written.select(PERSON, F.col("change_id").alias("applied_id")).dropna()
         is_stale = F.col("change_id") <= F.col("applied_id")
         self.put(join_using(latest_changes(changes), applied, [PERSON], "left_anti", is_stale))
 
@@ -54,7 +56,7 @@ class PeopleTable:
 
     def read(self) -> DataFrame:
         """The current records. An id that never changed keeps all its rows, repeats included."""
-        return self._rows.read().where(~F.col("is_deleted")).select(*CONSTITUENT.columns)
+        return self._rows.read()
 
 
 def latest_changes(changes: DataFrame) -> DataFrame:
@@ -65,6 +67,13 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return latest.select(PERSON, "latest.*")
 
 
+def with_changes(constituent: DataFrame, changes: DataFrame) -> DataFrame:
+    """The people after each id's latest change, which replaces or deletes all rows of that id."""
+    unchanged = lookup_join(constituent, changes.select(PERSON).distinct(), [PERSON], "left_anti")
+    changed = latest_changes(changes).where(~F.col("is_deleted"))
+    return stack(rows.select(*CONSTITUENT.columns) for rows in (unchanged, changed))
+
+
 def constituent_history(constituent: DataFrame, changes: DataFrame) -> DataFrame:
     """Dated versions of each person's tracked attributes (a type 2 dimension).
 

@@ -12,15 +12,22 @@ from almoner.operators.rollup import Rollup
 from almoner.operators.stacking import stack
 from almoner.session import materialize_as_table
 from almoner.sources.keyed import KeyedTable
+from almoner.sources.layout import Layout
 from almoner.sources.store import Delivery, TableStore
 
 
 class IncrementalSummary:
-    """A rollup's stored totals, and the values that its distinct counts have counted so far."""
+    """A rollup's stored totals, and the values that its distinct counts have counted so far.
 
-    def __init__(self, store: TableStore, name: str, rollup: Rollup) -> None:
+    Both are kept in buckets, of which a delivery reads only those that it touches. Readers of the
+    totals see the ``shown`` columns, or else all.
+    """
+
+    def __init__(
+        self, store: TableStore, name: str, rollup: Rollup, shown: Sequence[str] = ()
+    ) -> None:
         self._store, self._rollup = store, rollup
-        self._totals = KeyedTable(store, name, rollup.key)
+        self._totals = KeyedTable(store, name, rollup.key, shown=shown)
         self._counted = f"{name}_counted"
 
     def apply(self, delivery_name: str, rows: DataFrame) -> bool:
@@ -37,12 +44,13 @@ class IncrementalSummary:
         members = rollup.members(rows).where(F.isnotnull(rollup.key)).distinct()
         earlier_totals = []
         if self._counted in store:
-            # An anti join alone would shuffle all that was ever counted. The semi join lets a
+            # An anti join alone would shuffle all values of the buckets. The semi join lets a
             # small delivery be looked up where the stored values lie.
-            seen = store.read(self._counted).join(members, members.columns, "left_semi")
+            nearby = store.read_for(self._counted, members)
+            seen = nearby.join(members, members.columns, "left_semi")
             members = members.join(seen, members.columns, "left_anti")
             earlier_totals.append(self._totals.look_up(rows.select(rollup.key).distinct()))
-        new_members = store.stage(self._counted, members)
+        new_members = store.stage(self._counted, members, layout=Layout(members.columns))
 
         increments = rollup.increments(rows, store.read_part(new_members))
         totals = stack([increments, *earlier_totals]).groupBy(rollup.key).agg(*rollup.mergers)

@@ -10,7 +10,7 @@ from almoner.operators.stacking import stack
 from almoner.session import materialize
 from almoner.sources.export import accepted_rows, check_records, is_rejected, rejected_records
 from almoner.sources.schemas import GIFT, SOURCE_TABLES, TableSpec
-from almoner.sources.store import TableStore
+from almoner.sources.store import Part, TableStore
 
 QUARANTINE = "quarantine"
 APPENDED_RECORDS = "appended_record"
@@ -41,19 +41,20 @@ def offer_gift_batches(export: DataFrame, store: TableStore) -> DataFrame:
     """Offer each export batch in turn as the whole content of a gift table that starts empty.
 
     A batch with any bad record is refused, and the table keeps what it had. Returns what became
-    of each batch, and what the table held afterwards.
+    of each batch, and what the table held afterwards. Every run starts from an empty version of
+    its own, while readers see an earlier run's content until a batch replaces it.
     """
     store.create_if_absent({GIFT.name: GIFT.schema})
     checked = _checked_for(export, GIFT)
     # One row per delivery, however many records each holds.
     batches = checked.groupBy("batch_no").agg(F.count("*"), F.count_if(is_rejected()))
-    offers = []
+    offers, table = [], store.read_part(Part(GIFT.name, GIFT.schema))
     for batch_no, records, bad_records in sorted(batches.collect()):
         if not bad_records:
             batch = checked.where(F.col("batch_no") == batch_no)
-            store.replace(GIFT.name, accepted_rows(batch, GIFT))
+            table = store.replace(GIFT.name, accepted_rows(batch, GIFT))
         offers.append(
-            store.read(GIFT.name).agg(
+            table.agg(
                 F.lit(batch_no).alias("batch_no"),
                 F.lit(records).cast("long").alias("records"),
                 F.lit(bad_records).cast("long").alias("bad_records"),
@@ -71,11 +72,16 @@ def append_export(export: DataFrame, store: TableStore) -> None:
     The ids of the records handled are stored in the same commit, so an export may be offered
     again, whole or grown, without any record landing twice.
     """
+    store.commit(append=stage_export(export, store))
+
+
+def stage_export(export: DataFrame, store: TableStore) -> list[Part]:
+    """The parts that ``append_export`` commits."""
     if APPENDED_RECORDS in store:
         export = export.join(store.read(APPENDED_RECORDS), "record_id", "left_anti")
     checked = materialize(check_records(export))
     parts = store.stage_all({**routed(checked), APPENDED_RECORDS: checked.select("record_id")})
-    store.commit(append=parts.values())
+    return list(parts.values())
 
 
 def routed(checked: DataFrame, lineage: tuple[str, ...] = ()) -> dict[str, DataFrame]:

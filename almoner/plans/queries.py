@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from almoner.model.summaries import GIVING_COLUMNS, GIVING_INPUT, giving_rollup
-from almoner.plans import changes, incremental, loading, refresh, rescoring
+from almoner.plans import changes, incremental, live, loading, refresh, rescoring
 from almoner.sources.readers import read_sources, read_table
 from almoner.sources.schemas import (
     CONSTITUENT,
@@ -24,6 +24,7 @@ from almoner.sources.store import TableStore
 
 # The calendar years at whose start one delivery of gifts ends and the next begins.
 GIFT_DELIVERY_YEARS = (2015, 2016, 2017)
+LIVE_DATABASE = "prospect_model"
 
 
 def model_refresh(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -33,6 +34,15 @@ def model_refresh(spark: SparkSession, data_dir: str, store_dir: str | None = No
     return refresh.model_inventory(store)
 
 
+def live_layer_views(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, database: str = LIVE_DATABASE
+) -> DataFrame:
+    """Keep the six layers current under lasting names through a load, a merge and an append."""
+    feeds = (read_table(spark, data_dir, spec) for spec in (CONSTITUENT_CHANGE, CRM_EXPORT))
+    store = TableStore(spark, store_dir)
+    return live.load_live_model(read_sources(spark, data_dir), *feeds, store, database)
+
+
 def load_constituent(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Load the exported people into a typed table, setting bad records aside."""
     return _load(spark, data_dir, store_dir, CONSTITUENT)
@@ -94,10 +104,12 @@ def giving_summary_incremental(
 ) -> DataFrame:
     """Build the stored giving summary delivery by delivery, skipping those applied before."""
     store = TableStore(spark, store_dir)
-    summary = incremental.IncrementalSummary(store, "running_giving_summary", giving_rollup())
+    summary = incremental.IncrementalSummary(
+        store, "running_giving_summary", giving_rollup(), GIVING_COLUMNS
+    )
     gift = read_table(spark, data_dir, GIFT).select(*GIVING_INPUT, "created_at")
     summary.catch_up(gift, incremental.deliveries_by_entry_year(GIFT_DELIVERY_YEARS))
-    return summary.read().select(*GIVING_COLUMNS)
+    return summary.read()
 
 
 def append_and_rescore(

@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from almoner.codes import PERSON
 from almoner.model import reports
-from almoner.model.layers import LAYER_NAMES, build_layers, publish_all
+from almoner.model.layers import LAYER_NAMES, SUMMARY_COLUMNS, publish_all, score_layers
+from almoner.model.summaries import Summaries, summarize
 from almoner.operators.stacking import stack
 from almoner.rules import DEFAULT_RULES, ScoringRules
 from almoner.session import concurrently
 from almoner.sources.constraints import require_ids
+from almoner.sources.layout import Layout
 from almoner.sources.readers import Sources, check_stored_schema, read_sources
 from almoner.sources.schemas import SOURCE_TABLES
-from almoner.sources.store import TableStore
+from almoner.sources.store import Part, TableStore
 
 # Each report, with the table or layer that it is made from.
 REPORTS = {
@@ -43,8 +45,7 @@ def refresh_model(data_dir: str, store: TableStore, rules: ScoringRules = DEFAUL
     require_ids(delivered)
 
     parts = store.stage_all(delivered._asdict())
-    stored = Sources.of(lambda spec: store.read_part(parts[spec.name]))
-    parts |= store.stage_all(build_layers(stored, rules))
+    parts |= stage_layers(Sources.of(lambda spec: store.read_part(parts[spec.name])), store, rules)
     parts |= store.stage_all(
         {name: report(store.read_part(parts[source])) for name, (report, source) in REPORTS.items()}
     )
@@ -52,6 +53,18 @@ def refresh_model(data_dir: str, store: TableStore, rules: ScoringRules = DEFAUL
     publish_all({name: store.read(name) for name in LAYER_NAMES})
 
 
+def stage_layers(
+    sources: Sources, store: TableStore, rules: ScoringRules = DEFAULT_RULES
+) -> dict[str, Part]:
+    """Write each of the six layers once. The scores are made from the summaries as written."""
+    written = store.stage_all(dict(zip(SUMMARY_COLUMNS, summarize(sources, rules))))
+    summaries = Summaries(*map(store.read_part, written.values()))
+    return {
+        name: part._replace(layout=Layout(shown=SUMMARY_COLUMNS[name]))
+        for name, part in written.items()
+    } | store.stage_all(score_layers(sources, summaries, rules))
+
+
 def model_inventory(store: TableStore) -> DataFrame:
     """The rows and the distinct people in each of the model's objects, as they read back."""
 

@@ -22,6 +22,14 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._files.exists(self._entry(name))
 
+    def is_folder(self, name: str) -> bool:
+        return self._files.isDirectory(self._entry(name))
+
+    def names(self, folder: str) -> list[str]:
+        """What a folder holds, sorted."""
+        entries = self._files.listStatus(self._entry(folder))
+        return sorted(entry.getPath().getName() for entry in entries)
+
     def size_of(self, name: str) -> int:
         return self._files.getContentSummary(self._entry(name)).getLength()
 

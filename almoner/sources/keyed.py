@@ -1,65 +1,53 @@
-"""A stored table whose rows are replaced key by key."""
+"""Writing a stored table whose rows are replaced key by key."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from almoner.operators.skew import lookup_join
 from almoner.operators.stacking import stack
+from almoner.sources.layout import Layout
 from almoner.sources.store import Delivery, Part, TableStore
 
 
-@dataclass(frozen=True)
 class KeyedTable:
     """An upsert writes only the changed keys' rows, which hide all earlier rows of those keys.
 
-    So a small change to a large table is a small write.
+    So a small change to a large table is a small write. The store records the ``Layout``, so that
+    every reader sees the current rows.
     """
 
-    store: TableStore
-    name: str
-    key: str
+    def __init__(
+        self,
+        store: TableStore,
+        name: str,
+        key: str,
+        deleted: str | None = None,
+        shown: Sequence[str] = (),
+    ) -> None:
+        self.store, self.name, self.key = store, name, key
+        self._layout = Layout([key], upserted=True, deleted=deleted, shown=shown)
 
     def upsert(
         self, rows: DataFrame, delivery: Delivery | None = None, along_with: Iterable[Part] = ()
     ) -> None:
         """Make ``rows`` the rows of their keys, in one commit with other tables' new parts."""
-        part = self.store.stage(self.name, rows)
+        part = self.store.stage(self.name, rows, layout=self._layout)
         self.store.commit(append=[part, *along_with], delivery=delivery)
-        self.store.compact(self.name, self._merged)
+        self.store.compact(self.name)
 
     def read(self) -> DataFrame:
-        """The current rows of all keys."""
-        return self._merged(self.store.content(self.name))
+        """The current rows of all keys, as any reader sees them."""
+        return self.store.read(self.name)
 
     def look_up(self, keys: DataFrame) -> DataFrame:
-        """The current rows of some keys, in a table that is not empty and has few rows per key."""
-        return self._newest(self.store.content(self.name), keys)
-
-    def _merged(self, writes: Part) -> DataFrame:
-        if len(writes.folders) < 2:
-            return self.store.read_part(writes)
-        oldest = self.store.read_part(writes._replace(folders=writes.folders[:1]))
-        later = writes._replace(folders=writes.folders[1:])
-        # The oldest folder is the bulk of the table and may hold a hot key, so it stays out of
-        # the window.
-        changed_keys = self.store.read_part(later).select(self.key)
-        unchanged = lookup_join(oldest, changed_keys, [self.key], "left_anti")
-        return self._newest(later).unionByName(unchanged)
-
-    def _newest(self, writes: Part, keys: DataFrame | None = None) -> DataFrame:
-        """Each key's rows in the last of the folders that has any."""
+        """The newest rows of some distinct keys, with delete markers and all columns."""
         rows = stack(
-            self.store.read_part(writes._replace(folders=[folder])).withColumn("_write", F.lit(n))
-            for n, folder in enumerate(writes.folders)
+            write.withColumn("_write", F.lit(n))
+            for n, write in enumerate(self.store.scans_for(self.name, keys))
         )
-        if keys is not None:
-            rows = rows.join(keys, self.key, "left_semi")
-        if len(writes.folders) > 1:
-            age = F.rank().over(Window.partitionBy(self.key).orderBy(F.desc("_write")))
-            rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
-        return rows.select(*writes.schema.names)
+        age = F.rank().over(Window.partitionBy(self.key).orderBy(F.desc("_write")))
+        wanted = rows.join(keys, self.key, "left_semi")
+        return wanted.withColumn("_age", age).where(F.col("_age") == 1).drop("_write", "_age")

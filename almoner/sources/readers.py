@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from almoner.sources.files import Folder
 from almoner.sources.schemas import SOURCE_TABLES, TIME, Field, TableSpec
 
 STREAM_BYTES_PER_BATCH = 64 * 2**30
@@ -56,10 +57,14 @@ def stream_table(
     bytes_per_batch: int = STREAM_BYTES_PER_BATCH,
 ) -> DataFrame:
     """Read a table's files as they appear, working off a backlog in batches of bounded size."""
-    # A file stream refuses the path of a single file, but a pattern may match a file or a folder.
-    pattern = f"{data_dir}/{{{spec.name}.parquet}}"
+    # A file stream refuses the path of a single file, but takes a pattern that matches it. A
+    # folder is named plainly, or its partitions would not be found.
+    name = f"{spec.name}.parquet"
+    is_folder = Folder(spark, data_dir).is_folder(name)
+    path = table_path(data_dir, spec) if is_folder else f"{data_dir}/{{{name}}}"
     reader = spark.readStream.option("maxBytesPerTrigger", bytes_per_batch)
-    return with_generated(reader.schema(spec.input_schema).parquet(pattern), spec)
+    arriving = reader.schema(spec.input_schema).parquet(path)
+    return with_generated(arriving, spec).select(*spec.columns)
 
 
 def conform(df: DataFrame, spec: TableSpec, now: datetime | None = None) -> DataFrame:

@@ -4,28 +4,39 @@ Overwriting a Parquet folder deletes the old rows before the new ones exist. So
 result to a new folder, and then publish one small numbered file that lists the current folders of
 each table. A job that stops half way has changed nothing, and readers are never disturbed.
 
-One job at a time may write to a store. Nothing is ever deleted: folders that the newest listing
-doesn't name are left to the retention policy of the storage.
+One job at a time may write to a store. Nothing is ever deleted, but ``obsolete_folders`` lists
+what may be.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from almoner.operators.stacking import stack
 from almoner.session import concurrently, new_shared_folder
 from almoner.sources.constraints import require_sound
 from almoner.sources.files import Folder
+from almoner.sources.layout import Layout
 from almoner.sources.readers import Sources, conform
 from almoner.sources.schemas import TableSpec
 
 MAX_FOLDERS = 16
+BUCKET_BYTES = 16 * 2**20
+# Bounds the bucket numbers that a lookup collects.
+MAX_BUCKETS = 2**16
+
+# The name of a folder that is cut into buckets ends in this and their number.
+_BUCKETED = "-buckets-"
+_FOLDER_NAME = re.compile(rf"[0-9a-f]{{32}}({_BUCKETED}\d+)?")
 
 
 class Part(NamedTuple):
@@ -34,6 +45,7 @@ class Part(NamedTuple):
     table: str
     schema: StructType
     folders: Sequence[str] = ()
+    layout: Layout = Layout()
 
 
 class Delivery(NamedTuple):
@@ -47,9 +59,13 @@ class TableStore:
     """The tables under one root folder; without a root, a new one in the shared folder."""
 
     def __init__(
-        self, spark: SparkSession, root: str | None = None, max_folders: int = MAX_FOLDERS
+        self,
+        spark: SparkSession,
+        root: str | None = None,
+        max_folders: int = MAX_FOLDERS,
+        bucket_bytes: int = BUCKET_BYTES,
     ) -> None:
-        self.spark, self._max_folders = spark, max_folders
+        self.spark, self._max_folders, self._bucket_bytes = spark, max_folders, bucket_bytes
         self.folder = Folder(spark, root or new_shared_folder(spark))
         self._version = 0
         self._listing: dict = {"tables": {}, "applied": {}}
@@ -65,15 +81,46 @@ class TableStore:
         entry = self._current()["tables"].get(table)
         if entry is None:
             raise KeyError(f"there is no table {table!r} in {self.folder.path}")
-        return Part(table, StructType.fromJson(entry["schema"]), entry["folders"])
+        layout = Layout(**entry.get("layout", {}))
+        return Part(table, StructType.fromJson(entry["schema"]), entry["folders"], layout)
 
     def read(self, table: str) -> DataFrame:
         """The table as it is now. Later commits don't change the frame."""
         return self.read_part(self.content(table))
 
     def read_part(self, part: Part) -> DataFrame:
-        paths = [self.folder.path_of(folder) for folder in part.folders]
-        return self.spark.read.schema(part.schema).parquet(*paths)
+        """The rows and columns of a part that its layout shows."""
+        if part.layout.upserted:
+            return self.spark.sql(self._select(part))
+        rows = self._scan(part)
+        return rows.select(*part.layout.shown) if part.layout.shown else rows
+
+    def read_for(self, table: str, keys: DataFrame) -> DataFrame:
+        """All rows ever written for some ``keys``, among the others of their buckets."""
+        return stack(self.scans_for(table, keys))
+
+    def scans_for(self, table: str, keys: DataFrame) -> list[DataFrame]:
+        """Of each of a table's folders, oldest first, the buckets in which ``keys`` can lie."""
+        content = self.content(table)
+        finest = max(map(_bucket_count, content.folders), default=1)
+        touched = []
+        if finest > 1:
+            touched = keys.select(_bucket_of(content.layout, finest)).distinct().collect()
+
+        def scan(folder: str) -> DataFrame:
+            paths, buckets = [folder], _bucket_count(folder)
+            wanted = sorted({f"{folder}/_bucket={bucket % buckets}" for (bucket,) in touched})
+            if 1 < buckets and len(wanted) < buckets:
+                paths = list(filter(self.folder.exists, wanted))
+            return self._scan(content._replace(folders=paths))
+
+        return [scan(folder) for folder in content.folders] or [self._scan(content)]
+
+    def sql(self, statement: str) -> DataFrame:
+        """Run SQL in which the tables, as they are now, go by their names."""
+        for table in self.tables():
+            self.read(table).createOrReplaceTempView(table)
+        return self.spark.sql(statement)
 
     def read_sources(self) -> Sources:
         return Sources.of(lambda spec: self.read(spec.name).select(*spec.columns))
@@ -81,14 +128,16 @@ class TableStore:
     def is_applied(self, delivery: Delivery) -> bool:
         return self._current()["applied"].get(delivery.origin, -1) >= delivery.number
 
-    def stage(self, table: str, df: DataFrame, partition_by: Sequence[str] = ()) -> Part:
+    def stage(
+        self, table: str, df: DataFrame, partition_by: Sequence[str] = (), layout: Layout = Layout()
+    ) -> Part:
         """Write rows to a new folder, where no reader sees them yet.
 
         A partitioned part can replace a table, but cannot be combined with other parts.
         """
         folder = f"{table}/{uuid.uuid4().hex}"
         df.write.partitionBy(*partition_by).parquet(self.folder.path_of(folder))
-        return Part(table, df.schema, [folder])
+        return Part(table, df.schema, [folder], layout)
 
     def stage_all(self, frames: Mapping[str, DataFrame]) -> dict[str, Part]:
         """Write several tables' rows side by side."""
@@ -106,6 +155,13 @@ class TableStore:
             for value, path in written.items()
         ]
 
+    def with_appended(self, part: Part) -> Part:
+        """The content that a table would have with ``part`` appended."""
+        earlier = self.content(part.table) if part.table in self else part._replace(folders=())
+        if earlier.schema.simpleString() != part.schema.simpleString():
+            raise ValueError(f"the appended rows don't have the columns of {part.table}")
+        return part._replace(folders=[*earlier.folders, *part.folders])
+
     def commit(
         self,
         *,
@@ -113,21 +169,43 @@ class TableStore:
         append: Iterable[Part] = (),
         delivery: Delivery | None = None,
     ) -> None:
-        """Make staged parts visible, and record the delivery that they came from, in one step."""
+        """Make staged parts visible, and record the delivery that they came from, in one step.
+
+        Each table may be named once. The views of a published store follow at once.
+        """
         current = self._current()
         tables, applied = dict(current["tables"]), dict(current["applied"])
-        for part in replace:
-            tables[part.table] = {"schema": part.schema.jsonValue(), "folders": [*part.folders]}
-        for part in append:
-            entry = tables.get(part.table, {"schema": part.schema.jsonValue(), "folders": []})
-            if StructType.fromJson(entry["schema"]).simpleString() != part.schema.simpleString():
-                raise ValueError(f"the appended rows don't have the columns of {part.table}")
-            tables[part.table] = {**entry, "folders": [*entry["folders"], *part.folders]}
+        for part in (*replace, *map(self.with_appended, append)):
+            tables[part.table] = _entry(part)
         if delivery:
             applied[delivery.origin] = delivery.number
-        listing = {"tables": tables, "applied": applied}
-        self.folder.publish_text(_listing_name(self._version + 1), json.dumps(listing))
-        self._version, self._listing = self._version + 1, listing
+        self._write_listing({**current, "tables": tables, "applied": applied})
+
+    def publish(self, database: str) -> list[str]:
+        """Name every table as a lasting view in ``database``, and return the views' names.
+
+        From now on each commit keeps the views current, whichever job makes it. That job must
+        share this session's metastore.
+        """
+        self._create_database(database)
+        current = self._current()
+        databases = sorted({database, *current.get("databases", ())})
+        self._write_listing({**current, "databases": databases})
+        return [f"{database}.{table}" for table in self.tables()]
+
+    def obsolete_folders(self) -> list[str]:
+        """The paths of the folders that no table uses: superseded, or staged by a job that stopped.
+
+        They may be removed once no job is writing and no reader of an older commit is running.
+        """
+        entries = self._current()["tables"].values()
+        used = {tuple(folder.split("/")[:2]) for entry in entries for folder in entry["folders"]}
+        return [
+            self.folder.path_of(f"{table}/{name}")
+            for table in self.folder.names("")
+            for name in self.folder.names(table)
+            if _FOLDER_NAME.fullmatch(name) and (table, name) not in used
+        ]
 
     def create_if_absent(self, schemas: Mapping[str, StructType]) -> None:
         """Declare empty tables, so that they can be read before any rows arrive."""
@@ -152,23 +230,64 @@ class TableStore:
         self.commit(replace=[part])
         return self.read(spec.name).select(*spec.columns)
 
-    def compact(self, table: str, merged: Callable[[Part], DataFrame] | None = None) -> None:
-        """Once appends have piled up too many folders, rewrite the newest ones as one.
+    def compact(self, table: str, condense: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Keep a table cheap to read, by rewriting its newest folders as one when that is due.
 
-        ``merged`` gives the rows to keep of some consecutive folders; by default, all. An older
-        folder is left alone until those after it are as large, so the bulk is seldom rewritten.
+        It is due once appends have piled up too many folders, or have added a large one that can
+        be cut into buckets. An older folder is left alone until those after it are as large, so
+        the bulk is seldom rewritten. ``condense`` may merge the rewritten rows into fewer.
         """
         content = self.content(table)
-        if len(content.folders) <= self._max_folders:
+        kept = len(content.folders) - 1
+        if kept >= self._max_folders:
+            sizes = [self.folder.size_of(folder) for folder in content.folders]
+            kept = next((n for n in range(kept) if sizes[n] <= sum(sizes[n + 1 :])), kept - 1)
+        newest = content.folders[kept:]
+        buckets = 1
+        if content.layout.key:
+            full_buckets = sum(map(self.folder.size_of, newest)) // self._bucket_bytes
+            buckets = min(1 << full_buckets.bit_length(), MAX_BUCKETS)
+        if len(newest) < 2 and (buckets == 1 or _bucket_count(newest[0]) > 1):
             return
-        sizes = [self.folder.size_of(folder) for folder in content.folders]
-        kept = 0
-        while kept < len(sizes) - 2 and sizes[kept] > sum(sizes[kept + 1 :]):
-            kept += 1
-        newest = content._replace(folders=content.folders[kept:])
-        [folder] = self.stage(table, (merged or self.read_part)(newest)).folders
+
+        layout = content.layout.with_bookkeeping()
+        rows = self.read_part(content._replace(folders=newest, layout=layout))
+        folder = self._write_buckets(table, condense(rows) if condense else rows, layout, buckets)
         self.commit(replace=[content._replace(folders=[*content.folders[:kept], folder])])
 
+    def _write_buckets(self, table: str, rows: DataFrame, layout: Layout, buckets: int) -> str:
+        if buckets == 1:
+            return self.stage(table, rows).folders[0]
+        folder = f"{table}/{uuid.uuid4().hex}{_BUCKETED}{buckets}"
+        placed = rows.withColumn("_bucket", _bucket_of(layout, buckets))
+        # Unlike a repartition, a rebalance shares a bucket with a hot key among several tasks.
+        in_order = placed.hint("rebalance", "_bucket").sortWithinPartitions("_bucket", *layout.key)
+        in_order.write.partitionBy("_bucket").parquet(self.folder.path_of(folder))
+        return folder
+
+    def _scan(self, part: Part) -> DataFrame:
+        """Everything in a part's folders. Buckets are read as plain files, not as a column."""
+        reader = self.spark.read.option("recursiveFileLookup", bool(part.layout.key))
+        return reader.schema(part.schema).parquet(*map(self.folder.path_of, part.folders))
+
+    def _select(self, part: Part) -> str:
+        return part.layout.select(part.schema, list(map(self.folder.path_of, part.folders)))
+
+    def _write_listing(self, listing: dict) -> None:
+        self.folder.publish_text(_listing_name(self._version + 1), json.dumps(listing))
+        self._version, self._listing = self._version + 1, listing
+        # All views are renewed, which also mends any that a stop right here left behind.
+        for database in listing.get("databases", ()):
+            self._create_database(database)
+            renewals = [
+                f"CREATE OR REPLACE VIEW {database}.{table} AS {self._select(self.content(table))}"
+                for table in listing["tables"]
+            ]
+            concurrently(self.spark, self.spark.sql, renewals)
+
+    def _create_database(self, database: str) -> None:
+        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
+
     def _current(self) -> dict:
         """The newest listing. Numbers have no gaps, so a few probes find it among any number."""
 
@@ -185,5 +304,19 @@ class TableStore:
         return self._listing
 
 
+def _entry(part: Part) -> dict:
+    schema, layout = part.schema.jsonValue(), part.layout._asdict()
+    return {"schema": schema, "folders": [*part.folders], "layout": layout}
+
+
+def _bucket_count(folder: str) -> int:
+    return int(folder.partition(_BUCKETED)[2] or 1)
+
+
+def _bucket_of(layout: Layout, buckets: int) -> Column:
+    """Counts are powers of two, so a key's bucket among many gives its bucket among fewer."""
+    return F.pmod(F.xxhash64(*layout.key), F.lit(buckets))
+
+
 def _listing_name(version: int) -> str:
     return f"_listings/{version:010d}.json"

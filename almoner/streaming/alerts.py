@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from almoner.codes import MAJOR, PERSON
 from almoner.functions.predicates import has_level, is_active, is_hard_credit
 from almoner.operators.skew import NO_HOT_KEYS, HotKeys, hot_keys, salted_join
-from almoner.session import materialize
-from almoner.sources.store import Delivery, TableStore
-from almoner.streaming.running import first_sightings, run_stream
+from almoner.sources.layout import Layout
+from almoner.sources.store import Delivery, Part, TableStore
+from almoner.streaming.running import first_sightings, held, run_stream
 
 ALERTS = "major_gift_alert"
+OFFICERS = "active_officer"
 GIFT_IDENTITY = ("gift_id", PERSON, "gift_date", "gift_amount")
 
 
@@ -22,23 +23,28 @@ def follow_major_gifts(
     """Append one alert per streamed major gift and active officer, and return all alerts.
 
     A copy of a gift raises no second alert, however late it comes; a reversal does. A gift whose
-    donor has no active officer raises one alert that ``needs_officer``.
+    donor has no active officer raises one alert that ``needs_officer``. The active officers are
+    stored once per run, and a batch reads only the buckets of its donors.
     """
-    officers = prospect_assignment.where(is_active()).select(PERSON, "assigned_to")
-    officers = officers.dropna().distinct()
+    active = prospect_assignment.where(is_active()).select(PERSON, "assigned_to")
+    officers = store.stage(OFFICERS, active.dropna().distinct(), layout=Layout([PERSON]))
     unseen = first_sightings(gift.where(is_hard_credit() & has_level(MAJOR)).select(*GIFT_IDENTITY))
-
-    def alerts_for(gifts: DataFrame, hot: HotKeys = NO_HOT_KEYS) -> DataFrame:
-        return salted_join(gifts, officers, [PERSON], hot_left=hot).select(
-            *GIFT_IDENTITY, "assigned_to", F.isnull("assigned_to").alias("needs_officer")
-        )
+    no_alerts = Part(ALERTS, _alerts(unseen, active).schema)
+    store.commit(replace=[officers], append=[no_alerts])
+    store.compact(OFFICERS)
 
     def write(batch: DataFrame, delivery: Delivery) -> None:
-        gifts = materialize(batch)
-        part = store.stage(ALERTS, alerts_for(gifts, hot_keys(gifts, [PERSON])))
+        with held(batch) as gifts:
+            alerts = _alerts(gifts, store.read_for(OFFICERS, gifts), hot_keys(gifts, [PERSON]))
+            part = store.stage(ALERTS, alerts)
         store.commit(append=[part], delivery=delivery)
         store.compact(ALERTS)
 
-    store.create_if_absent({ALERTS: alerts_for(unseen).schema})
     run_stream(unseen, store, ALERTS, write, every)
     return store.read(ALERTS)
+
+
+def _alerts(gifts: DataFrame, officers: DataFrame, hot: HotKeys = NO_HOT_KEYS) -> DataFrame:
+    return salted_join(gifts, officers, [PERSON], hot_left=hot).select(
+        *GIFT_IDENTITY, "assigned_to", F.isnull("assigned_to").alias("needs_officer")
+    )

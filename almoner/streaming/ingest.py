@@ -11,7 +11,7 @@ from almoner.plans.loading import QUARANTINE, routed
 from almoner.sources.export import check_records
 from almoner.sources.schemas import SOURCE_TABLES
 from almoner.sources.store import Delivery, TableStore
-from almoner.streaming.running import run_stream
+from almoner.streaming.running import held, run_stream
 
 LINEAGE = ("record_id", "batch_no")
 
@@ -22,11 +22,8 @@ def ingest_export(export: DataFrame, store: TableStore, every: str | None = None
     store.create_if_absent({name: df.schema for name, df in routed(checked, LINEAGE).items()})
 
     def write(batch: DataFrame, delivery: Delivery) -> None:
-        batch.persist()
-        try:
+        with held(batch):
             parts = store.stage_all(routed(batch, LINEAGE))
-        finally:
-            batch.unpersist()
         store.commit(append=parts.values(), delivery=delivery)
         for table in parts:
             store.compact(table)

@@ -39,7 +39,8 @@ def run_stream(
     a later run resumes there; a batch that Spark replays after a stop is not written again.
 
     Spark saves a batch's state as its rows are consumed. So ``write`` must consume each row of a
-    stateful stream once, and should materialize the batch before a join, which might skip some.
+    stateful stream once, and should have the batch ``held`` before a join,
+    which might skip some.
     """
 
     def write_once(batch: DataFrame, number: int) -> None:
@@ -60,6 +61,16 @@ def run_stream(
     query.awaitTermination()
 
 
+@contextmanager
+def held(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute a batch's ``rows`` once for all that the block does with them, leaving no files."""
+    try:
+        rows.persist().count()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def first_sightings(stream: DataFrame) -> DataFrame:
     """Each different row of a stream once, however much later its copies come.
 

@@ -16,10 +16,10 @@ from almoner.model.summaries import (
     giving_rollup,
 )
 from almoner.rules import CAMPAIGN, DEFAULT_RULES, ScoringRules, Years
-from almoner.session import materialize_as_table
 from almoner.sources.keyed import KeyedTable
+from almoner.sources.layout import Layout
 from almoner.sources.store import Delivery, TableStore
-from almoner.streaming.running import run_stream, running_totals
+from almoner.streaming.running import held, run_stream, running_totals
 
 SCORED_PEOPLE = "live_score_population"
 
@@ -56,20 +56,22 @@ def follow_scores(
     """Keep every eligible person's scores current from the three streams of activity.
 
     The people are taken from ``constituent`` on the first run, with the points of their record.
+    A batch reads only the buckets of those whose activity it holds.
     """
     scores = KeyedTable(store, "live_scores", PERSON)
     if scores.name not in store:
-        population = store.stage(SCORED_PEOPLE, eligible_people(constituent, rules))
+        people = eligible_people(constituent, rules)
+        population = store.stage(SCORED_PEOPLE, people, layout=Layout([PERSON]))
         without_activity = store.read_part(population).select(
             PERSON, F.col("record_points").alias(AFFINITY), F.lit(0).alias(PROPENSITY)
         )
-        opening = store.stage(scores.name, with_combined_score(without_activity))
-        store.commit(replace=[population, opening])
+        scores.upsert(with_combined_score(without_activity), along_with=[population])
+    store.compact(SCORED_PEOPLE)
 
-    def write(evidence: DataFrame, delivery: Delivery) -> None:
-        # Once Spark knows that a batch is small, it joins without shuffling all the people.
-        known = store.read(SCORED_PEOPLE).join(materialize_as_table(evidence), PERSON)
-        scores.upsert(with_person_scores(known, rules).select(*SCORE_COLUMNS), delivery)
+    def write(batch: DataFrame, delivery: Delivery) -> None:
+        with held(batch) as evidence:
+            known = store.read_for(SCORED_PEOPLE, evidence).join(evidence, PERSON)
+            scores.upsert(with_person_scores(known, rules).select(*SCORE_COLUMNS), delivery)
 
     feeds = {giving_rollup: gift, engagement_rollup: engagement, external_rollup: external_giving}
     changed = running_totals(

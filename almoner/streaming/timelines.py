@@ -2,12 +2,13 @@
 
 A late row can change results on both sides of its date. Spark's stream joins and session windows
 allow that only up to a watermark. So these jobs store a condensed timeline, and work out again the
-results of just the people whom a batch touches.
+results of just the people whom a batch touches, from just the buckets that hold them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
@@ -19,8 +20,9 @@ from almoner.functions.predicates import is_declined, is_hard_credit, is_visit
 from almoner.operators.skew import lookup_join
 from almoner.operators.stacking import stack
 from almoner.sources.keyed import KeyedTable
+from almoner.sources.layout import Layout
 from almoner.sources.store import Delivery, Part, TableStore
-from almoner.streaming.running import run_stream
+from almoner.streaming.running import held, run_stream
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -77,13 +79,16 @@ def _follow(
         store.commit(replace=[empty, Part(results.name, work_out(store.read_part(empty)).schema)])
 
     def write(batch: DataFrame, delivery: Delivery) -> None:
-        part = store.stage(timeline, condense(batch))
-        known = arrived = store.read_part(part)
-        if store.content(timeline).folders:
-            touched = arrived.select(PERSON).distinct()
-            known = stack([arrived, lookup_join(store.read(timeline), touched, [PERSON], "inner")])
-        results.upsert(work_out(known), delivery, along_with=[part])
-        store.compact(timeline, lambda pieces: condense(store.read_part(pieces)))
+        part = store.stage(timeline, condense(batch), layout=Layout([PERSON]))
+        arrived = store.read_part(part)
+        with ExitStack() as until_written:
+            known = [arrived]
+            if store.content(timeline).folders:
+                nearby, touched = store.read_for(timeline, arrived), arrived.select(PERSON)
+                earlier = lookup_join(nearby, touched.distinct(), [PERSON], "inner")
+                known.append(until_written.enter_context(held(earlier)))
+            results.upsert(work_out(stack(known)), delivery, along_with=[part])
+        store.compact(timeline, condense)
 
     run_stream(activity, store, results.name, write, every)
     return results.read()

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from itertools import count
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from almoner.operators import skew
 from almoner.sources.store import TableStore
@@ -33,6 +33,21 @@ def planned_as_if_large(spark: SparkSession) -> Iterator[None]:
                 spark.conf.unset(key)
 
 
+@contextmanager
+def shares_looked_up() -> Iterator[dict[str, float]]:
+    """By table, the share of its stored rows that the block's last lookup in it had to scan."""
+    scans_for, shares = TableStore.scans_for, {}
+
+    def measured(store: TableStore, table: str, keys: DataFrame) -> list[DataFrame]:
+        scans = scans_for(store, table, keys)
+        shares[table] = sum(scan.count() for scan in scans) / store.read(table).count()
+        return scans
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(TableStore, "scans_for", measured)
+        yield shares
+
+
 @contextmanager
 def stopped_at_commit(number: int = 1, *, after: bool = False) -> Iterator[None]:
     """Expect the job in the block to die just before or just after its ``number``-th commit."""

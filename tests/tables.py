@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from almoner.functions.numbers import MONEY
 from almoner.sources.readers import Sources, read_sources, read_table
 from almoner.sources.schemas import CONSTITUENT_CHANGE, CRM_EXPORT, DATE, SOURCE_TABLES, TIME
+from almoner.sources.store import TableStore
 
 SPECS = {spec.name: spec for spec in (*SOURCE_TABLES, CONSTITUENT_CHANGE, CRM_EXPORT)}
 RECEIVED_AT = datetime(2018, 7, 14, 12)
@@ -133,6 +134,16 @@ def bag(df: DataFrame, *columns: str) -> Counter:
     return Counter(rows(df, *columns))
 
 
+def assert_every_reader_sees(expected: DataFrame, store: TableStore, table: str) -> None:
+    """A stored table shows the same to a new reader of the store, to its SQL and under its name."""
+    spark, reader = store.spark, TableStore(store.spark, store.folder.path)
+    database = f"seen_{next(_serial)}"
+    reader.publish(database)
+    by_name = spark.newSession().table(f"{database}.{table}")
+    for seen in (reader.read(table), reader.sql(f"SELECT * FROM {table}"), by_name):
+        assert (seen.dtypes, bag(seen)) == (expected.dtypes, bag(expected))
+
+
 def sql_result(statement: str, data_dir: str | Path) -> pa.Table:
     """Run a statement in an in-process DuckDB over the tables in ``data_dir``."""
     with duckdb.connect() as connection:

@@ -15,10 +15,12 @@ from almoner.plans.rescoring import backfill_scores, read_score_history
 from almoner.rules import Years
 from almoner.sources.constraints import ConstraintError
 from almoner.sources.readers import SchemaError
-from tests.conditions import stopped_at_commit
+from almoner.sources.store import TableStore
+from tests.conditions import shares_looked_up, stopped_at_commit
 from tests.messy_data import messy_tables
 from tests.tables import (
     DataFolder,
+    assert_every_reader_sees,
     assert_same_table,
     assignment,
     bag,
@@ -84,17 +86,18 @@ def test_a_load_quarantines_bad_records_and_can_be_repeated(data, store, run):
         assert quarantined == [('{"gift_id": "G', [("*", "unreadable")])]
 
 
-def test_a_refused_batch_leaves_the_last_sound_one(data, store, run):
+def test_a_refused_batch_leaves_the_last_sound_one_on_every_run(data, store, run):
     payloads = [gift(None), gift("C1"), gift("C2", amount=7), gift("C3"), ""]
     records = enumerate(zip(payloads, [1, 2, 3, 4, 4]))
     data.add(crm_export=[export_record(n, "gift", *record) for n, record in records])
-    assert sorted(rows(run(queries.checked_table_replace))) == [
-        (1, 1, 1, False, 0, 0),
-        (2, 1, 0, True, 1, 100),
-        (3, 1, 0, True, 1, 7),
-        (4, 2, 1, False, 1, 7),
-    ]
-    assert rows(store.read("gift"), ID) == [("C2",)]
+    for _ in range(2):
+        assert sorted(rows(run(queries.checked_table_replace))) == [
+            (1, 1, 1, False, 0, 0),
+            (2, 1, 0, True, 1, 100),
+            (3, 1, 0, True, 1, 7),
+            (4, 2, 1, False, 1, 7),
+        ]
+        assert rows(store.read("gift"), ID) == [("C2",)]
 
 
 def test_a_late_change_neither_overwrites_nor_revives(data, store):
@@ -115,6 +118,7 @@ def test_a_late_change_neither_overwrites_nor_revives(data, store):
         people.merge(piece)
     current = bag(people.read(), ID, "city")
     assert current == {("kept", None): 2, ("moved", "New"): 1, ("new", "Here"): 1}
+    assert_every_reader_sees(people.read(), store, "current_constituent")
 
 
 def test_a_delivery_is_applied_once_and_never_read_again(spark, data, store, tmp_path):
@@ -132,12 +136,26 @@ def test_a_delivery_is_applied_once_and_never_read_again(spark, data, store, tmp
         assert bag(summary.read(), *GIVING_COLUMNS) == bag(giving_summary(data.table("gift")))
 
 
-def test_the_incremental_summary_resumes_after_stops(data, run):
+def test_the_incremental_summary_resumes_after_stops(data, store, run):
     data.add(gift=messy_tables()["gift"])
     for after in (False, True):
         with stopped_at_commit(2, after=after):
             run(queries.giving_summary_incremental)
-    assert bag(run(queries.giving_summary_incremental)) == bag(giving_summary(data.table("gift")))
+    expected = giving_summary(data.table("gift"))
+    assert bag(run(queries.giving_summary_incremental)) == bag(expected)
+    assert_every_reader_sees(expected, store, "running_giving_summary")
+
+
+def test_a_small_delivery_reads_a_small_part_of_the_summary(spark, data, tmp_path):
+    gifts = data.add(gift=[gift(f"C{number}") for number in range(3_000)]).table("gift")
+    again = gifts.where(F.col(ID) == "C7")
+    store = TableStore(spark, str(tmp_path / "store"), bucket_bytes=2_000)
+    summary = IncrementalSummary(store, "summary", giving_rollup(), GIVING_COLUMNS)
+    summary.apply("all", gifts)
+    with shares_looked_up() as shares:
+        summary.apply("one again", again)
+    assert len(shares) == 2 and max(shares.values()) < 0.2
+    assert bag(summary.read()) == bag(giving_summary(gifts.union(again)))
 
 
 def test_appending_rescores_everyone_and_takes_no_record_twice(data, store, run):

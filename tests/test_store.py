@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from almoner.session import SHARED_FOLDER_SETTING, shared_folder
+from almoner.session import (
+    SHARED_FOLDER_SETTING,
+    materialize_as_table,
+    shared_folder,
+    through_tables,
+)
 from almoner.sources.constraints import ConstraintError
 from almoner.sources.keyed import KeyedTable
-from almoner.sources.metastore import publish_database
+from almoner.sources.queries import table_roundtrip
 from almoner.sources.schemas import GIFT
 from almoner.sources.store import Delivery, TableStore
 from tests.tables import frame, gift, rows
@@ -67,8 +73,26 @@ def test_a_checked_replace_refuses_rows_that_break_a_constraint(data, store):
     assert rows(store.read("gift"), "constituent_id") == [("C1",)]
 
 
-def test_upserts_replace_all_rows_of_their_keys_and_are_folded_together(spark, tmp_path):
-    store = TableStore(spark, str(tmp_path), max_folders=3)
+def test_the_round_trip_refuses_an_overlong_value_and_keeps_the_old_table(spark, data, store):
+    table_roundtrip(spark, data.add(gift=[gift("C1")]).path, store.folder.path)
+    data.add(gift=[gift("C2"), gift("C3", fund_name="x" * 101)])
+    with pytest.raises(ConstraintError, match="fund_name length"):
+        table_roundtrip(spark, data.path, store.folder.path)
+    assert rows(store.read("gift"), "constituent_id") == [("C1",)]
+
+
+def test_superseded_and_abandoned_folders_are_listed_as_obsolete(spark, store):
+    superseded, abandoned, current = (store.stage("numbers", spark.range(n)) for n in range(3))
+    by_value = store.stage_by_value("year", spark.range(2), "id", [0, 1])
+    store.commit(replace=[superseded])
+    store.commit(replace=[current, *by_value])
+    expected = {store.folder.path_of(part.folders[0]) for part in (superseded, abandoned)}
+    assert set(store.obsolete_folders()) == expected
+
+
+@pytest.mark.parametrize("bucket_bytes", [2**20, 500], ids=["plain", "in buckets"])
+def test_upserts_replace_all_rows_of_their_keys_and_are_folded(spark, tmp_path, bucket_bytes):
+    store = TableStore(spark, str(tmp_path), max_folders=3, bucket_bytes=bucket_bytes)
     table, expected = KeyedTable(store, "items", "key"), {}
     for write in [{1: "aa", 2: "b"}, {1: "c"}, {1: "de", 3: "f"}, {2: "g"}, {}, {3: "hh"}]:
         records = [(key, item) for key, items in write.items() for item in items]
@@ -91,12 +115,13 @@ def test_compaction_leaves_the_bulk_of_a_table_alone(spark, tmp_path):
     assert store.read("numbers").count() == 100_003
 
 
-def test_published_views_can_be_read_from_another_session(spark, store):
+def test_published_views_follow_every_commit_in_every_session(spark, store):
     store.create_if_absent({"gift": GIFT.schema})
+    assert store.publish("reporting") == ["reporting.gift"]
+    analyst = spark.newSession()
     for expected in (3, 6):
-        store.commit(append=[store.stage("numbers", spark.range(3))])
-        assert publish_database(store, "reporting") == ["reporting.gift", "reporting.numbers"]
-        analyst = spark.newSession()
+        later_job = TableStore(spark, store.folder.path)
+        later_job.commit(append=[later_job.stage("numbers", spark.range(3))])
         assert analyst.table("reporting.numbers").count() == expected
     assert analyst.table("reporting.gift").schema == GIFT.schema
 
@@ -105,6 +130,14 @@ def test_a_store_without_a_root_lies_in_the_shared_folder(spark):
     assert spark.conf.get(SHARED_FOLDER_SETTING) in TableStore(spark).folder.path
 
 
+def test_a_chain_of_steps_removes_only_the_tables_that_it_made_and_has_spent(spark):
+    given = materialize_as_table(spark.range(3))
+    before = set(Path(shared_folder(spark)).iterdir())
+    result = through_tables(given, [lambda df: materialize_as_table(df).union(df)] * 3)
+    after = set(Path(shared_folder(spark)).iterdir())
+    assert result.count() == 24 and before < after and len(after - before) == 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):

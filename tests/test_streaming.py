@@ -5,22 +5,43 @@ from __future__ import annotations
 import time
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from pathlib import Path
 
 import pytest
 
 from almoner.catalog import sql_statements, topic_queries
+from almoner.model.reports import giving_trend
+from almoner.session import SHARED_FOLDER_SETTING
 from almoner.sources.readers import stream_table
 from almoner.sources.schemas import GIFT
 from almoner.sources.store import Delivery, TableStore
 from almoner.streaming import queries
 from almoner.streaming.running import STATE_SETTINGS, first_sightings
 from almoner.streaming.summaries import follow_giving_trend
-from tests.conditions import stopped_at_commit
+from tests.conditions import shares_looked_up, stopped_at_commit
 from tests.messy_data import messy_tables
-from tests.tables import assert_same_table, contact, gift, rows, sql_result
+from tests.tables import (
+    assert_every_reader_sees,
+    assert_same_table,
+    assignment,
+    bag,
+    contact,
+    gift,
+    person,
+    rows,
+    sql_result,
+)
 
 STREAMS = topic_queries("streaming")
 STATIC_TABLES = ("constituent", "prospect_assignment")
+RESULT_TABLES = {
+    "stream_constituent_upsert": "current_constituent",
+    "stream_giving_trend": "live_giving_trend",
+    "stream_engagement_summary": "live_engagement_summary",
+    "stream_prospect_scores": "live_scores",
+    "stream_visit_conversion": "visit_conversion",
+    "stream_contact_episodes": "contact_episode",
+}
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -43,7 +64,40 @@ def test_pieces_and_stops_change_nothing(spark, data, store, name):
             run()
 
     deliver(2)
-    assert_same_table(run(), sql_result(sql_statements()[name], data.path))
+    result = run()
+    assert_same_table(result, sql_result(sql_statements()[name], data.path))
+    if name in RESULT_TABLES:
+        assert_every_reader_sees(result, store, RESULT_TABLES[name])
+
+
+@pytest.mark.parametrize(
+    "name", ["prospect_scores", "major_gift_alerts", "visit_conversion", "contact_episodes"]
+)
+def test_a_small_batch_reads_little_and_leaves_no_scratch(spark, data, store, monkeypatch, name):
+    def run_with(ids: list[str], day: str):
+        gifts = [gift(who, gift_date=day, gift_level="Major") for who in ids]
+        data.add(gift=gifts, engagement=[contact(who, engagement_date=day) for who in ids])
+        return STREAMS[f"stream_{name}"](spark, data.path, store.folder.path)
+
+    monkeypatch.setattr(queries, "TableStore", partial(TableStore, bucket_bytes=1_000))
+    everyone = [f"C{number}" for number in range(2_000)]
+    officers = [assignment(who, assigned_to="Kim") for who in everyone]
+    data.add(constituent=map(person, everyone), prospect_assignment=officers)
+    run_with(everyone, "2015-01-01")
+
+    scratch = Path(spark.conf.get(SHARED_FOLDER_SETTING))
+    before = set(scratch.glob("*/*"))
+    with shares_looked_up() as shares:
+        result = run_with(["C7"], "2015-02-01")
+    assert 0 < max(shares.values()) < 0.2 and set(scratch.glob("*/*")) <= before
+    assert_same_table(result, sql_result(sql_statements()[f"stream_{name}"], data.path))
+
+
+def test_a_partitioned_table_can_be_streamed(spark, data, tmp_path):
+    gifts = data.add(gift=messy_tables()["gift"]).table("gift")
+    gifts.write.partitionBy("fiscal_year").parquet(str(tmp_path / "by_year" / "gift.parquet"))
+    streamed = queries.stream_giving_trend(spark, str(tmp_path / "by_year"))
+    assert bag(streamed) == bag(giving_trend(gifts))
 
 
 @pytest.mark.parametrize(
