@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from almoner.model.people import person_prospect_model
 from almoner.model.unified import unified_prospect_model
-from almoner.officers import attribution, portfolios
+from almoner.officers import attribution, portfolios, stages
 from almoner.sources.readers import read_sources, read_table
 from almoner.sources.schemas import CONSTITUENT, ENGAGEMENT, GIFT, PROSPECT_ASSIGNMENT
 
@@ -53,3 +53,8 @@ def path_to_major_gift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the time, gifts and visits that came before each first major gift."""
     tables = (read_table(spark, data_dir, spec) for spec in (GIFT, ENGAGEMENT))
     return attribution.path_to_major_gift(*tables)
+
+
+def stage_progression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how often prospects advance, fall back or stay, and how long each stage takes."""
+    return stages.stage_progression(read_table(spark, data_dir, PROSPECT_ASSIGNMENT))

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from almoner.model.layers import build_layers
 from almoner.model.unified import STANDING_COLUMNS, unified_prospect_model
-from almoner.quality import audits, derivations, reconciliation
+from almoner.quality import audits, derivations, dictionary, reconciliation
 from almoner.sources.readers import read_sources, read_table
 from almoner.sources.schemas import CONSTITUENT, ENGAGEMENT, GIFT, PROSPECT_ASSIGNMENT
+from almoner.sources.store import TableStore
 
 
 def key_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,3 +45,10 @@ def giving_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     specs = (CONSTITUENT, GIFT, PROSPECT_ASSIGNMENT)
     tables = (read_table(spark, data_dir, spec) for spec in specs)
     return reconciliation.giving_reconciliation(*tables)
+
+
+def data_dictionary(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Store the type, meaning and profile of every column of the five tables and six layers."""
+    sources = read_sources(spark, data_dir)
+    entries = dictionary.data_dictionary(sources._asdict(), build_layers(sources))
+    return TableStore(spark, store_dir).replace("data_dictionary", entries)

@@ -14,6 +14,8 @@ from tests.messy_data import messy_tables
 from tests.tables import DataFolder, assert_same_table, rows, sql_result
 
 QUERIES, STATEMENTS = all_queries(), sql_statements()
+# These report on empty tables too, which their own tests cover.
+ALWAYS_WITH_ROWS = {"live_layer_views", "data_dictionary"}
 
 
 @pytest.fixture(scope="module")
@@ -47,7 +49,7 @@ def test_query_equals_its_sql(comparisons, name):
     comparisons[name].result()
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATEMENTS])
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys() - ALWAYS_WITH_ROWS))
 def test_other_queries_return_nothing_for_empty_tables(spark, data, name):
     assert QUERIES[name](spark, data.path).collect() == []
 

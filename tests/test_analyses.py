@@ -9,12 +9,17 @@ from random import Random
 
 import pytest
 
+from almoner.giving.campaign import gift_range_chart
 from almoner.giving.estimates import PERCENTILES, gift_percentiles
+from almoner.giving.loyalty import giving_gain_loss
 from almoner.giving.queries import approx_donor_reach
+from almoner.identity.queries import household_prospects
 from almoner.officers.portfolios import ALLOCATION_INPUT, prospect_allocation
+from almoner.officers.stages import stage_progression
 from almoner.organizations.names import similar_organization_names
 from almoner.organizations.support import frequent_organizations, organization_overlap
-from tests.tables import frame, gift, outside_gift, rows
+from almoner.rules import Years
+from tests.tables import assignment, frame, gift, outside_gift, person, rows
 
 
 @pytest.mark.parametrize("limit", [6, 100], ids=["portfolios fill up", "room for all"])
@@ -138,3 +143,65 @@ def test_frequent_organizations_among_more_names_than_the_sketch_holds(data):
         ("Other", name, 60_000) for name in ("Common", "One percent", "common")
     ]
     assert all(abs(n - counts[name]) <= math.ceil(0.005 * size) for _, name, size, n in found)
+
+
+def test_gain_and_loss_of_six_donors_worked_out_by_hand(data):
+    histories = {
+        "new": {2016: 10},
+        "back": {2013: 5, 2016: 20},
+        "up": {2015: 30, 2016: 70},
+        "same": {2015: 50, 2016: 50},
+        "down": {2015: 90, 2016: 10},
+        "gone": {2015: 60, 2017: 1},
+    }
+    gifts = [gift(who, *given) for who, years in histories.items() for given in years.items()]
+    data.add(gift=[*gifts, gift("gone", 2016, is_hard_credit=False), gift("new", 2016, 5)])
+    assert sorted(rows(giving_gain_loss(data.table("gift"), Years(2016, 2016)))) == [
+        (2016, "downgraded", 1, -80),
+        (2016, "lapsed", 1, -60),
+        (2016, "level", 1, 0),
+        (2016, "new", 1, 15),
+        (2016, "reactivated", 1, 20),
+        (2016, "upgraded", 1, 40),
+    ]
+
+
+def test_a_range_chart_worked_out_by_hand(data):
+    ratings = {"short": 5_000, "there": 1_000, "silent": 150}
+    people = [person(who, research_rating_amt=rating) for who, rating in ratings.items()]
+    gifts = [gift("short", amount=60), gift("short", amount=40), gift("there", amount=1_000)]
+    gifts += [gift("unknown", amount=99), gift("reversed", amount=-5), gift("silent", 2001, 9_999)]
+    dead = person("dead", research_rating_amt=9_000, is_deceased=True)
+    data.add(constituent=[*people, dead], gift=gifts)
+    chart = gift_range_chart(data.table("constituent"), data.table("gift"), floors=(0, 100, 1_000))
+    assert rows(chart) == [(1_000, 1, 1_000, 2, 1), (100, 1, 100, 1, 1), (0, 1, 99, 0, 0)]
+
+
+def test_a_household_counts_every_active_officer_of_one_member(spark, data):
+    officers = [("C1", "Active", "Kim"), ("C1", "Active", "Lee"), ("C2", "Active", "Kim")]
+    officers += [("C1", "Inactive", "Max")]
+    data.add(
+        constituent=[person("C1"), person("C2")],
+        gift=[gift("C1", gift_id="G"), gift("C2", gift_id="G", is_hard_credit=False)],
+        prospect_assignment=[assignment(who, how, assigned_to=name) for who, how, name in officers],
+    )
+    households = household_prospects(spark, data.path)
+    assert rows(households, "eligible_members", "lead_id", "active_officers") == [(2, "C1", 2)]
+
+
+def test_stage_spells_worked_out_by_hand(data):
+    steps = [("C1", 1, "Cultivation"), ("C1", 5, "Cultivation"), ("C1", 11, "Solicitation")]
+    steps += [("C2", 1, "Cultivation"), ("C2", 4, "Solicitation"), ("C2", 20, "Cultivation")]
+    steps += [("C2", 9, "unlisted"), ("C2", 4, "Solicitation")]
+    data.add(
+        prospect_assignment=[
+            assignment(who, assignment_date=f"2018-06-{day:02}", stage=stage)
+            for who, day, stage in steps
+        ]
+    )
+    assert set(rows(stage_progression(data.table("prospect_assignment")))) == {
+        ("Cultivation", "Solicitation", "forward", 2, 2, 2 / 3, 6.5),
+        ("Cultivation", None, "open", 1, 1, 1 / 3, 10.0),
+        ("Solicitation", "Cultivation", "back", 1, 1, 0.5, 16.0),
+        ("Solicitation", None, "open", 1, 1, 0.5, 19.0),
+    }
