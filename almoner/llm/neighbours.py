@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -27,7 +28,11 @@ from almoner.operators.skew import lookup_join
 from almoner.operators.stacking import stack
 from almoner.session import shuffle_partitions
 
-BLOCK_ROWS = 1024
+# Each curve shuffles its own copy of the vectors, so only this many are searched at a time.
+CURVES_AT_ONCE = 4
+# A task holds at most this many vector components, and multiplies tiles of this many rows.
+BLOCK_VALUES = 2**23
+TILE_ROWS = 1024
 
 _RESULT = "query_id long, rank int, vec_id long, score double"
 _MATCH = "query long, point long, first_id long, score double"
@@ -77,8 +82,12 @@ def nearest_neighbours(
     # One more than k, as the nearest point may hold only the query's own id.
     gaps = _neighbour_gaps(points, _sample(points.where("is_query"), probe_queries), k + 1, width)
     window = max(k + 1, int(np.quantile(gaps, target_recall, method="higher")))
-    matches = _best(_search_windows(points, count, window, k + 1, width).distinct(), k + 1)
-    return Search(_by_id(staged(matches), points, asked, k), window, float(np.mean(gaps <= window)))
+    finds = []
+    for first in range(0, curves, CURVES_AT_ONCE):
+        on_some = points.withColumn("places", F.slice("places", first + 1, CURVES_AT_ONCE))
+        finds.append(staged(_best(_search_windows(on_some, count, window, k + 1, width), k + 1)))
+    matches = staged(_best(stack(finds), k + 1))
+    return Search(_by_id(matches, points, asked, k), window, float(np.mean(gaps <= window)))
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -135,7 +144,7 @@ def _neighbour_gaps(points: DataFrame, probes: pa.RecordBatch, keep: int, width:
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield _nearest(shared.value, batch, keep, width)
+            yield from (_nearest(shared.value, tile, keep, width) for tile in _tiles(batch))
 
     stored = points.where(F.col("first_id").isNotNull()).select("point", "first_id", "vector")
     exact = _best(stored.mapInArrow(brute_force, _MATCH), keep)
@@ -150,11 +159,15 @@ def _neighbour_gaps(points: DataFrame, probes: pa.RecordBatch, keep: int, width:
 
 
 def _search_windows(points: DataFrame, count: int, window: int, keep: int, width: int) -> DataFrame:
-    """Cut each curve into blocks of places, and send each query to those its window touches."""
-    place, blocks_per_curve = F.col("place"), -(-count // BLOCK_ROWS)
+    """Cut each curve into blocks of places, and send each query to those its window touches.
+
+    Blocks are as long as the window while they fit a task, so a query visits about three.
+    """
+    block_rows = max(TILE_ROWS, min(window, BLOCK_VALUES // width))
+    place, blocks_per_curve = F.col("place"), -(-count // block_rows)
 
     def block_of(at: Column) -> Column:
-        return F.col("curve").cast("long") * blocks_per_curve + F.floor(at / BLOCK_ROWS)
+        return F.col("curve").cast("long") * blocks_per_curve + F.floor(at / block_rows)
 
     def on_curves(rows: DataFrame, visits: bool) -> DataFrame:
         places = F.posexplode("places").alias("curve", "place")
@@ -186,9 +199,12 @@ def _search_blocks(
             if not rows["visits"][0].as_py():
                 residents.append(rows)
             elif residents:
-                stored = pa.concat_batches(residents)
-                for start in range(0, len(rows), BLOCK_ROWS):
-                    yield _nearest(rows.slice(start, BLOCK_ROWS), stored, keep, width, window)
+                for asking, stored in product(_tiles(rows), _tiles(pa.concat_batches(residents))):
+                    yield _nearest(asking, stored, keep, width, window)
+
+
+def _tiles(rows: pa.RecordBatch) -> list[pa.RecordBatch]:
+    return [rows.slice(start, TILE_ROWS) for start in range(0, len(rows), TILE_ROWS)]
 
 
 def _nearest(
@@ -230,8 +246,9 @@ def _unit(matrix: np.ndarray) -> np.ndarray:
 
 
 def _best(matches: DataFrame, keep: int, query: str = "query", tie: str = "first_id") -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy(query).orderBy(F.desc("score"), tie))
-    return matches.withColumn("rank", rank).where(F.col("rank") <= keep)
+    """Each query's ``keep`` best different matches. Spark cuts them before the shuffle too."""
+    rank = F.dense_rank().over(Window.partitionBy(query).orderBy(F.desc("score"), tie))
+    return matches.withColumn("rank", rank).where(F.col("rank") <= keep).distinct()
 
 
 def _by_id(matches: DataFrame, points: DataFrame, queries: DataFrame, k: int) -> DataFrame:
