@@ -50,7 +50,7 @@ def with_main_text(pages: DataFrame, html: str = "html", name: str = "text") ->
         for piece in text_pieces(columns):
             yield pa.array(map(main_text, piece.to_pylist()), pa.string())
 
-    return pages.withColumn(name, extracted(html))
+    return pages.withColumn(name, extracted(F.make_valid_utf8(html)))
 
 
 def main_text(html: str) -> str:
