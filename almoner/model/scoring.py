@@ -6,7 +6,7 @@ their sum. A person without a summary gets 0 for what it would have shown.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from decimal import Decimal
 from functools import reduce
 from operator import add
@@ -15,12 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almoner.codes import PERSON
-from almoner.functions.evaluation import built_once
+from almoner.functions.evaluation import Built, built_once
 from almoner.functions.numbers import SCORE, flag, tier_points
 from almoner.functions.predicates import is_eligible
 from almoner.model.summaries import engagement_rollup, external_rollup, giving_rollup
 from almoner.operators.skew import NO_HOT_KEYS, HotKeys, hot_keys, salted_join
 from almoner.rules import DEFAULT_RULES, ScoringRules
+from almoner.session import side_by_side
 
 AFFINITY, PROPENSITY, COMBINED = "total_affinity_score", "total_propensity_score", "combined_score"
 
@@ -152,6 +153,11 @@ def eligible_ids(constituent: DataFrame) -> DataFrame:
     return eligible(constituent).select(PERSON).distinct()
 
 
+def hot_ids_beside(people: DataFrame, build: Callable[[], Built]) -> tuple[HotKeys, Built]:
+    """The hot ids of ``people``, and plans that are built while the cluster looks for them."""
+    return tuple(side_by_side(people.sparkSession, lambda: hot_keys(people, [PERSON]), build))
+
+
 def with_summaries(
     people: DataFrame, summaries: Iterable[DataFrame], hot: HotKeys = NO_HOT_KEYS
 ) -> DataFrame:
@@ -187,8 +193,10 @@ def affinity_score(
 ) -> DataFrame:
     """Each eligible record's attachment to the institution: -2 to 12 under the default rules."""
     people = eligible(constituent)
-    summaries = giving_rollup(rules).over(gift), engagement_rollup(rules).over(engagement)
-    evidence = with_summaries(people, summaries, hot_keys(people, [PERSON]))
+    hot, summaries = hot_ids_beside(
+        people, lambda: [giving_rollup(rules).over(gift), engagement_rollup(rules).over(engagement)]
+    )
+    evidence = with_summaries(people, summaries, hot)
     return with_affinity(evidence, rules).select(*AFFINITY_COLUMNS)
 
 
@@ -197,6 +205,6 @@ def propensity_score(
 ) -> DataFrame:
     """Each eligible record's inclination to give: 0 to 8 under the default rules."""
     people = eligible(constituent)
-    summary = external_rollup(rules).over(external_giving)
-    evidence = with_summaries(people, [summary], hot_keys(people, [PERSON]))
+    hot, summary = hot_ids_beside(people, lambda: external_rollup(rules).over(external_giving))
+    evidence = with_summaries(people, [summary], hot)
     return with_propensity(evidence, rules).select(*PROPENSITY_COLUMNS)

@@ -19,16 +19,17 @@ from almoner.model.scoring import (
     COMBINED,
     PROPENSITY,
     eligible,
+    hot_ids_beside,
     with_affinity,
     with_combined_score,
     with_propensity,
     with_summaries,
 )
 from almoner.model.summaries import Summaries, summarize
-from almoner.operators.skew import HotKeys, hot_keys, pair_join
+from almoner.operators.skew import CrowdedKeys, HotKeys, crowded_keys, pair_join
 from almoner.operators.stacking import stack
 from almoner.rules import DEFAULT_RULES, ScoringRules
-from almoner.session import materialize_as_table
+from almoner.session import materialize_as_table, side_by_side
 from almoner.sources.readers import Sources
 
 UNMANAGED_ROWS = "unmanaged_rows"
@@ -111,12 +112,14 @@ def score_records(
     return with_combined_score(with_propensity(with_affinity(evidence, rules), rules))
 
 
-def with_assignments(people: DataFrame, prospect_assignment: DataFrame) -> DataFrame:
+def with_assignments(
+    people: DataFrame, prospect_assignment: DataFrame, crowded: CrowdedKeys | None = None
+) -> DataFrame:
     """Repeat each record for every assignment of its id, of any status; once if there is none.
 
     The grade that an officer recorded is left behind.
     """
-    return pair_join(people, _as_assigned(prospect_assignment), PERSON)
+    return pair_join(people, _as_assigned(prospect_assignment), PERSON, crowded)
 
 
 def weighted_records(
@@ -127,8 +130,8 @@ def weighted_records(
     A report that lists no assignments can weigh these, and never build the pairs.
     """
     people = eligible(sources.constituent)
-    hot = hot_keys(people, [PERSON])
-    scored = score_records(people, summaries or summarize(sources, rules), rules, hot)
+    hot, summaries = hot_ids_beside(people, lambda: summaries or summarize(sources, rules))
+    scored = score_records(people, summaries, rules, hot)
     assigned = (
         _as_assigned(sources.prospect_assignment)
         .groupBy(PERSON)
@@ -161,8 +164,13 @@ def unified_prospect_model(
     The scored records are written to the shared folder, so ask only for the columns that will be
     read: the others are then never aggregated or written.
     """
-    records = stored_records(weighted_records(sources, rules), columns)
-    return reporting_table(records, sources.prospect_assignment, columns)
+    people, assignments = eligible(sources.constituent), sources.prospect_assignment
+    records, crowded = side_by_side(
+        people.sparkSession,
+        lambda: stored_records(weighted_records(sources, rules), columns),
+        lambda: crowded_keys(people, assignments, PERSON),
+    )
+    return reporting_table(records, assignments, columns, crowded)
 
 
 def stored_records(weighted: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -172,11 +180,14 @@ def stored_records(weighted: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def reporting_table(
-    records: DataFrame, prospect_assignment: DataFrame, columns: Sequence[str] = UNIFIED_COLUMNS
+    records: DataFrame,
+    prospect_assignment: DataFrame,
+    columns: Sequence[str] = UNIFIED_COLUMNS,
+    crowded: CrowdedKeys | None = None,
 ) -> DataFrame:
     """Grade ``stored_records`` and pair them with their assignments."""
     settled, *split = _graded(records, prospect_assignment, columns)
-    paired = with_assignments(settled, prospect_assignment)
+    paired = with_assignments(settled, prospect_assignment, crowded)
     return stack(part.select(*columns) for part in [paired, *split])
 
 

@@ -30,6 +30,8 @@ SALTED_COLUMNS = 4
 # By its hash, each key that is too frequent for one task, and how many salts it is split into.
 HotKeys = Mapping[int, int]
 NO_HOT_KEYS: HotKeys = MappingProxyType({})
+# The hot keys of the left and of the right side of a many-to-many join.
+CrowdedKeys = tuple[HotKeys, HotKeys]
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
@@ -60,6 +62,36 @@ def hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
     }
 
 
+def crowded_keys(left: DataFrame, right: DataFrame, key: str) -> CrowdedKeys:
+    """Each side's salts for the keys whose pairs would fill over half of an average partition."""
+    partitions = shuffle_partitions(left.sparkSession)
+    sides = left.selectExpr(f"xxhash64({key}) AS key", "true AS is_left").union(
+        right.where(F.isnotnull(key)).selectExpr(f"xxhash64({key})", "false")
+    )
+    most_pairs = (
+        sides.groupBy("key")
+        .agg(F.expr("count_if(is_left) AS lefts"), F.expr("count_if(NOT is_left) AS rights"))
+        .selectExpr("*", "greatest(lefts, 1) * double(greatest(rights, 1)) AS pairs")
+        # All keys that are too small to split become one row, which completes the total.
+        .groupBy(F.expr(f"if(pairs < {MIN_HOT_ROWS}, NULL, key) AS key"))
+        .agg(F.expr("sum(pairs) AS pairs"), F.expr("max(lefts)"), F.expr("max(rights)"))
+        .orderBy(F.isnotnull("key"), F.desc("pairs"))
+        .take(SALTS_PER_PARTITION * partitions)
+    )
+    total = sum(row.pairs for row in most_pairs)
+    hot_left, hot_right = {}, {}
+    for hashed, pairs, lefts, rights in most_pairs:
+        if hashed is not None and 2 * partitions * pairs > total:
+            # Halving the longer side of the tiles each time keeps the copies of rows fewest.
+            across = down = 1
+            while across * down * total < TILES_PER_PARTITION * partitions * pairs:
+                if lefts / across >= rights / down:
+                    across = hot_left[hashed] = 2 * across
+                else:
+                    down = hot_right[hashed] = 2 * down
+    return hot_left, hot_right
+
+
 def is_hot(keys: Sequence[str], hot: Iterable[int]) -> Column:
     return F.xxhash64(*keys).isin(*hot)
 
@@ -115,13 +147,16 @@ def lookup_join(
     return salted_join(rows, lookup, keys, how, hot_left=hot_keys(rows, keys), condition=condition)
 
 
-def pair_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+def pair_join(
+    left: DataFrame, right: DataFrame, key: str, crowded: CrowdedKeys | None = None
+) -> DataFrame:
     """A left join in which a key may have many rows on both sides, and so their product of pairs.
 
     Such a key can swamp a task while it is rare on either side, so both are counted in full. Its
-    pairs are then spread over a grid of salts. Pass tables or materialized frames.
+    pairs are then spread over a grid of salts. Pass tables or materialized frames, or else the
+    ``crowded_keys`` of the tables that they come from.
     """
-    hot_left, hot_right = _crowded_keys(left, right, key)
+    hot_left, hot_right = crowded or crowded_keys(left, right, key)
     if hot_left:
         left = _with_copies_numbered(left, "_left_row")
     if hot_right:
@@ -167,36 +202,6 @@ def join_using(
     return joined.drop(*renamed.values())
 
 
-def _crowded_keys(left: DataFrame, right: DataFrame, key: str) -> tuple[HotKeys, HotKeys]:
-    """Each side's salts for the keys whose pairs would fill over half of an average partition."""
-    partitions = shuffle_partitions(left.sparkSession)
-    sides = left.selectExpr(f"xxhash64({key}) AS key", "true AS is_left").union(
-        right.where(F.isnotnull(key)).selectExpr(f"xxhash64({key})", "false")
-    )
-    most_pairs = (
-        sides.groupBy("key")
-        .agg(F.expr("count_if(is_left) AS lefts"), F.expr("count_if(NOT is_left) AS rights"))
-        .selectExpr("*", "greatest(lefts, 1) * double(greatest(rights, 1)) AS pairs")
-        # All keys that are too small to split become one row, which completes the total.
-        .groupBy(F.expr(f"if(pairs < {MIN_HOT_ROWS}, NULL, key) AS key"))
-        .agg(F.expr("sum(pairs) AS pairs"), F.expr("max(lefts)"), F.expr("max(rights)"))
-        .orderBy(F.isnotnull("key"), F.desc("pairs"))
-        .take(SALTS_PER_PARTITION * partitions)
-    )
-    total = sum(row.pairs for row in most_pairs)
-    hot_left, hot_right = {}, {}
-    for hashed, pairs, lefts, rights in most_pairs:
-        if hashed is not None and 2 * partitions * pairs > total:
-            # Halving the longer side of the tiles each time keeps the copies of rows fewest.
-            across = down = 1
-            while across * down * total < TILES_PER_PARTITION * partitions * pairs:
-                if lefts / across >= rights / down:
-                    across = hot_left[hashed] = 2 * across
-                else:
-                    down = hot_right[hashed] = 2 * down
-    return hot_left, hot_right
-
-
 def _with_copies_numbered(df: DataFrame, name: str) -> DataFrame:
     """Lead with a column that tells exact copies apart, and so gives them different salts.
 

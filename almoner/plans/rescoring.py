@@ -25,7 +25,7 @@ from almoner.operators.skew import NO_HOT_KEYS
 from almoner.operators.stacking import stack
 from almoner.plans.loading import append_export
 from almoner.rules import DEFAULT_RULES, ScoringRules, Years
-from almoner.session import concurrently
+from almoner.session import side_by_side
 from almoner.sources.readers import Sources
 from almoner.sources.store import TableStore
 
@@ -51,7 +51,7 @@ def append_and_rescore(
         return store.replace("unified_prospect_model", enlarged)
 
     original = partial(unified_prospect_model, sources, rules, STANDING_COLUMNS)
-    return standing_changes(*concurrently(store.spark, lambda build: build(), [original, rebuild]))
+    return standing_changes(*side_by_side(store.spark, original, rebuild))
 
 
 def standing_changes(before: DataFrame, after: DataFrame) -> DataFrame:
