@@ -3,16 +3,18 @@
 A difference cover is a set of residues modulo a period, such that any two positions reach it
 together in fewer steps than the period. Short runs of words, the anchors, are hashed only at
 those positions. Two equal windows then hold an equal anchor at the same offset, wherever they
-stand. Only anchors that occur twice are extended to the full windows around them.
+stand.
 
-Occurrences are matched by their hashes, never in pairs, so the work is linear however many
-documents share a passage. Windows are compared by 128 bits.
+Equal anchors are then extended. Most agree as far as any window through them reaches, which
+settles all those windows at once. Only where a match ends nearby is each window tried on its own.
+Occurrences are matched by hashes of 128 bits in all, never in pairs, so the work is linear however
+many documents share a passage.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import chain
 
@@ -43,7 +45,10 @@ _BASES = (0x9E3779B185EBCA87, 0xD6E8FEB86659FD93)
 
 _WORD_BYTES = re.compile(WORD.encode())
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-_OCCURRENCE = "doc_id long, text_hash long, start int, copy int, repeated boolean"
+_OCCURRENCE = (
+    "doc_id long, text_hash long, start int, key long, check long, salt int,"
+    " agrees boolean, differs boolean"
+)
 _RESULT = (
     "doc_id long, text string, n_words long, n_removed long,"
     " spans array<struct<start: int, end: int>>"
@@ -69,31 +74,50 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
         F.col("doc_id").cast("long").alias("doc_id"), text_hash(), text_or_empty().alias("text")
     )
 
-    def with_repeated_starts(occurrences: DataFrame, keys: Sequence[str]) -> DataFrame:
-        starts = staged(_repeated_starts(occurrences, keys))
-        return with_findings(texts, starts, lambda found: {"starts": found})
-
-    anchors = texts.mapInArrow(partial(_anchors, window, period), f"{_OCCURRENCE}, key long")
-    anchored = with_repeated_starts(anchors, ["key"]).where(F.col("starts").isNotNull())
-    windows = anchored.mapInArrow(
-        partial(_extensions, window, period), f"{_OCCURRENCE}, key long, check long"
+    def with_starts(findings: DataFrame) -> DataFrame:
+        return with_findings(texts, findings, lambda found: {"starts": found})
+
+    def matched(rows: DataFrame, occurrences: Callable) -> DataFrame:
+        # Salts follow the order of the rows, which must be the same when a lost task runs again.
+        in_order = rows.sortWithinPartitions("doc_id", "text_hash")
+        return _matched(in_order.mapInArrow(partial(occurrences, window, period), _OCCURRENCE))
+
+    anchors = staged(matched(texts, _anchors))
+    unsettled = with_starts(anchors.select("document", "differing")).where(F.size("starts") > 0)
+    windows = matched(unsettled, _windows)
+
+    # The first and the last window through an anchor cover all the others.
+    outermost = F.array_union("agreeing", F.transform("agreeing", lambda at: at - (period - 1)))
+    repeated = (
+        windows.select("document", "agreeing")
+        .union(anchors.select("document", outermost))
+        .groupBy("document")
+        .agg(F.sort_array(F.flatten(F.collect_list("agreeing"))).alias("starts"))
+        .where(F.size("starts") > 0)
     )
-    marked = with_repeated_starts(windows, ["key", "check"])
-    return marked.mapInArrow(partial(_cut_out, window), _RESULT)
+    return with_starts(staged(repeated)).mapInArrow(partial(_cut_out, window), _RESULT)
 
 
-def _repeated_starts(occurrences: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """(document, starts) of the occurrences that are not alone with their ``keys``."""
-    alike = F.count("*").over(Window.partitionBy(*keys, "copy"))
+def _matched(occurrences: DataFrame) -> DataFrame:
+    """Per document, the starts of its occurrences that share their ``key`` with another.
+
+    They are ``agreeing`` if the other has the same ``check`` too. Where a key has several checks,
+    at least one occurrence of each is among the ``differing``.
+    """
+    in_order = Window.partitionBy("key", "salt").orderBy("check")
+    check, before, after = F.col("check"), F.col("before"), F.col("after")
+    agrees = F.col("agrees") | (before == check) | (after == check)
+    differs = F.col("differs") | (before != check) | (after != check)
     return (
-        occurrences.withColumn("repeated", F.col("repeated") | (alike > 1))
-        .where("repeated")
+        occurrences.withColumn("before", F.lag(check).over(in_order))
+        .withColumn("after", F.lead(check).over(in_order))
+        .where(agrees | differs)
         .groupBy("doc_id", "text_hash")
-        .agg(F.collect_set("start").alias("starts"))
-        .select(
-            F.struct("doc_id", "text_hash").alias("document"),
-            F.sort_array("starts").alias("starts"),
+        .agg(
+            F.collect_set(F.when(agrees, F.col("start"))).alias("agreeing"),
+            F.collect_set(F.when(differs, F.col("start"))).alias("differing"),
         )
+        .select(F.struct("doc_id", "text_hash").alias("document"), "agreeing", "differing")
     )
 
 
@@ -110,35 +134,36 @@ class _Words:
         self.positions = np.arange(len(self.hashes)) - self.offsets[self.rows]
         self.remaining = lengths[self.rows] - self.positions
 
-    def run_hashes(self, starts: np.ndarray, length: int, base: int) -> np.ndarray:
-        """The rolling hashes of ``length`` words from each of ``starts``."""
+    def run_hashes(self, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
+        """The rolling hashes of the words from each of ``starts`` up to its end."""
 
         def powers(factor: int) -> np.ndarray:
             return np.cumprod(np.full(len(self.hashes), factor, np.uint64))
 
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(self.hashes * powers(base))])
-        scaled = (sums[starts + length] - sums[starts]) * powers(pow(base, -1, 2**64))[starts]
-        return scaled.view(np.int64)
+        return ((sums[ends] - sums[starts]) * powers(pow(base, -1, 2**64))[starts]).view(np.int64)
 
-    def occurrences(self, starts: np.ndarray, **keys: np.ndarray) -> pa.RecordBatch:
-        """Rows to match by their ``keys``, with the repeats among them already marked.
+    def occurrences(self, starts: np.ndarray, key: np.ndarray, check: np.ndarray) -> pa.RecordBatch:
+        """Rows for ``_matched``, with the matches among themselves already marked.
 
-        One of each group of repeats is enough to tell other tasks about it. The others get a
-        ``copy`` number that scatters them, so a passage in very many documents swamps no task.
+        One row of each key is enough to tell other tasks about it. The others get a salt that
+        scatters them, so a passage in very many documents swamps no task.
         """
-        order = np.lexsort(list(keys.values()))
-        starts, keys = starts[order], {name: key[order] for name, key in keys.items()}
-        is_copy = np.zeros(len(starts), bool)
-        is_copy[1:] = np.all([key[1:] == key[:-1] for key in keys.values()], axis=0)
-        rows = self.rows[starts]
+        order = np.lexsort([check, key])
+        starts, key, check = starts[order], key[order], check[order]
+        same_key, same_check = np.zeros((2, len(starts)), bool)
+        same_key[1:], same_check[1:] = key[1:] == key[:-1], check[1:] == check[:-1]
+        agrees, differs, rows = same_key & same_check, same_key & ~same_check, self.rows[starts]
         return pa.record_batch(
             {
                 "doc_id": self.piece["doc_id"].take(rows),
                 "text_hash": self.piece["text_hash"].take(rows),
                 "start": self.positions[starts].astype(np.int32),
-                "copy": np.where(is_copy, starts + 1, 0).astype(np.int32),
-                "repeated": is_copy | np.roll(is_copy, -1),
-                **keys,
+                "key": key,
+                "check": check,
+                "salt": np.where(same_key, starts + 1, 0).astype(np.int32),
+                "agrees": agrees | np.roll(agrees, -1),
+                "differs": differs | np.roll(differs, -1),
             }
         )
 
@@ -146,42 +171,48 @@ class _Words:
 def _anchors(
     window: int, period: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """The anchors at the cover's positions, each checked by its extension to either side."""
     length = window - period + 1
     in_cover = np.isin(np.arange(period), DIFFERENCE_COVERS[period])
     for words in map(_Words, document_pieces(batches)):
         fits = (words.remaining >= length) & (words.positions + words.remaining >= window)
         starts = np.flatnonzero(fits & in_cover[words.positions % period])
-        yield words.occurrences(starts, key=words.run_hashes(starts, length, _BASES[0]))
+        left = np.minimum(words.positions[starts], period - 1)
+        right = np.minimum(words.remaining[starts], window)
+        anchor = words.run_hashes(starts, starts + length, _BASES[0])
+        extension = words.run_hashes(starts - left, starts + right, _BASES[1]) ^ left
+        yield words.occurrences(starts, anchor, extension)
 
 
-def _extensions(
+def _windows(
     window: int, period: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Extend each repeated anchor to a window, for every split of the rest to left and right."""
+    """Every window through one of the anchors in ``starts``, once."""
     for words in map(_Words, document_pieces(batches)):
         found = words.piece["starts"]
         first_word = np.repeat(words.offsets[:-1], found.value_lengths())
         anchors = first_word + found.flatten().to_numpy()
-        extended = np.zeros(len(words.hashes), bool)
+        reached = np.zeros(len(words.hashes), bool)
         for left in range(period):
-            extended[np.maximum(anchors - left, first_word)] = True
-        starts = np.flatnonzero(extended & (words.remaining >= window))
-        key, check = (words.run_hashes(starts, window, base) for base in _BASES)
-        yield words.occurrences(starts, key=key, check=check)
+            reached[np.maximum(anchors - left, first_word)] = True
+        starts = np.flatnonzero(reached & (words.remaining >= window))
+        hashes = (words.run_hashes(starts, starts + window, base) for base in _BASES)
+        yield words.occurrences(starts, *hashes)
 
 
 def _cut_out(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for piece in document_pieces(batches):
         texts = utf8(piece["text"])
+        lengths = [len(text.split()) for text in texts]
         spans = [
-            _covered(starts.values.to_numpy(), window) if starts.is_valid else []
-            for starts in piece["starts"]
+            _covered(found.values.to_numpy().clip(0, n - window), window) if found.is_valid else []
+            for found, n in zip(piece["starts"], lengths)
         ]
         yield pa.record_batch(
             {
                 "doc_id": piece["doc_id"],
-                "text": pa.array(map(_without, texts, spans), pa.string()),
-                "n_words": [len(text.split()) for text in texts],
+                "text": pa.array(map(_without, texts, spans), pa.binary()).view(pa.string()),
+                "n_words": lengths,
                 "n_removed": [sum(end - start for start, end in each) for each in spans],
                 "spans": pa.array(spans, _SPANS),
             }

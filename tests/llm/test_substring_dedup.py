@@ -15,7 +15,7 @@ from tests.tables import assert_same_table
 
 def brute_force(docs, window: int) -> Counter:
     texts = [tuple(words_of(text)) for _, text in docs]
-    windows = [[words[at : at + window] for at in range(len(words) - window + 1)] for words in texts]
+    windows = [[text[at : at + window] for at in range(len(text) - window + 1)] for text in texts]
     seen, expected = Counter(each for own in windows for each in own), Counter()
     for (doc_id, _), words, own in zip(docs, texts, windows):
         gone = {at + n for at, each in enumerate(own) if seen[each] > 1 for n in range(window)}
@@ -24,8 +24,9 @@ def brute_force(docs, window: int) -> Counter:
     return expected
 
 
-def result(spark, docs, window: int) -> Counter:
-    cleaned = remove_repeated_passages(documents(spark, docs), window).collect()
+def result(spark, docs, window: int, partitions: int = 8) -> Counter:
+    table = documents(spark, docs).coalesce(partitions)
+    cleaned = remove_repeated_passages(table, window).collect()
     return Counter((r.doc_id, tuple(words_of(r.text)), r.n_words, r.n_removed) for r in cleaned)
 
 
@@ -54,6 +55,18 @@ def test_overlapping_repeats_within_and_across_documents(spark, window):
     assert result(spark, docs, window) == brute_force(docs, window)
 
 
+@pytest.mark.parametrize("partitions", [1, 8])
+def test_families_of_copies_and_edited_copies_in_any_partitioning(spark, partitions):
+    draw, texts = random.Random(partitions), [prose(150, n).split() for n in range(20)]
+    for number in range(60):
+        words = draw.choice(texts)[draw.choice([0, 0, 7]) :]
+        for _ in range(draw.randint(0, 2)):
+            words.insert(draw.randrange(len(words)), f"edit{number}")
+        texts.append(words)
+    docs = list(enumerate(map(" ".join, texts)))
+    assert result(spark, docs, 35, partitions) == brute_force(docs, 35)
+
+
 def test_spans_are_reported_and_the_layout_around_them_stays(spark):
     docs = documents(spark, [(1, "Top\n\nx y z\nend  here x y z"), (2, "clean\ttext ")])
     first, second = sorted(remove_repeated_passages(docs, 3).collect())
