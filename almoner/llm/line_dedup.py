@@ -11,6 +11,8 @@ all variants, and loses no match.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -133,11 +135,38 @@ def _near_repeats(distinct: DataFrame, max_edits: int) -> DataFrame:
     return (
         lookup_join(staged(pairs), earlier_lines, ["earlier"], "inner")
         .join(distinct, "place")
-        .where(F.levenshtein("line", "other", max_edits) >= 0)
+        .where(_within(F.col("line"), F.col("other"), max_edits))
         .select("place")
     )
 
 
+def _within(line: Column, other: Column, max_edits: int) -> Column:
+    """Whether two lines are at most ``max_edits`` apart.
+
+    Spark's distance costs the square of the length even with a bound, so a shared first or last
+    half, which adds nothing to it, is cut off again and again beforehand.
+    """
+
+    def halved(pair: Column, _: Column) -> Column:
+        a, b = pair[0], pair[1]
+        half = F.floor(F.least(F.length(a), F.length(b)) / 2)
+
+        def rest(end: Callable[[Column, Column], Column]) -> Column:
+            return F.array(end(a, F.length(a) - half), end(b, F.length(b) - half))
+
+        return (
+            F.when(F.left(a, half) == F.left(b, half), rest(F.right))
+            .when(F.right(a, half) == F.right(b, half), rest(F.left))
+            .otherwise(pair)
+        )
+
+    def is_close(pair: Column) -> Column:
+        return F.levenshtein(pair[0], pair[1], max_edits) >= 0
+
+    halvings = F.sequence(F.lit(0), F.floor(F.log2(F.length(line))))
+    return F.aggregate(halvings, F.array(line, other).cast("array<string>"), halved, is_close)
+
+
 def _narrowed(distinct: DataFrame) -> DataFrame:
     """(place, key, open): the short stretches of lines in which a single edit may lie.
 
