@@ -8,11 +8,24 @@ from typing import TypeVar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 Rows = TypeVar("Rows", pa.Array, pa.RecordBatch)
 
 PIECE_BYTES = 2**21
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """From now on send Python two pieces at a time, unless the session names a size of its own.
+
+    Spark's default suits narrow rows. With texts, each worker and the JVM hold several copies of
+    a large batch, and keep that memory while they are idle.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 2 * PIECE_BYTES)
+
 
 def runs(rows: Rows, labels: np.ndarray) -> Iterator[Rows]:
     """The slices of ``rows`` over which ``labels`` stays the same."""
@@ -24,7 +37,7 @@ def runs(rows: Rows, labels: np.ndarray) -> Iterator[Rows]:
 
 def pieces(rows: Rows, sizes: pa.Array, limit: int = PIECE_BYTES) -> Iterator[Rows]:
     """Slices whose ``sizes`` add up to at most ``limit`` and one more row. No row is cut."""
-    return runs(rows, np.cumsum(sizes.fill_null(0).to_numpy(), dtype=np.int64) // limit)
+    return runs(rows, offsets_of(sizes.fill_null(0).to_numpy())[:-1] // limit)
 
 
 def text_pieces(columns: Iterable[pa.Array]) -> Iterator[pa.Array]:
@@ -32,12 +45,14 @@ def text_pieces(columns: Iterable[pa.Array]) -> Iterator[pa.Array]:
     for texts in columns:
         for piece in pieces(texts, pc.binary_length(texts)):
             yield piece.fill_null("")
+    pa.default_memory_pool().release_unused()
 
 
 def document_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pieces of rows that have a column ``text``."""
     for batch in batches:
         yield from pieces(batch, pc.binary_length(batch["text"]))
+    pa.default_memory_pool().release_unused()
 
 
 def utf8(texts: pa.Array) -> list[bytes]:

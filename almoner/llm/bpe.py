@@ -17,7 +17,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from almoner.llm.batches import PIECE_BYTES, list_array, offsets_of, pieces, text_pieces
+from almoner.llm.batches import (
+    PIECE_BYTES,
+    list_array,
+    offsets_of,
+    pieces,
+    prefer_small_batches,
+    text_pieces,
+)
 from almoner.llm.vocabulary import NO_MERGE, Vocabulary
 from almoner.llm.word_splitting import split_words
 
@@ -32,6 +39,7 @@ class BytePairCodec:
     """
 
     def __init__(self, spark: SparkSession, tokenizer_file: str) -> None:
+        prefer_small_batches(spark)
         self._tables = spark.sparkContext.broadcast(vars(Vocabulary.load(tokenizer_file)))
 
     def encode(self, text: Column | str) -> Column:

@@ -14,7 +14,7 @@ from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from almoner.llm.batches import text_pieces
+from almoner.llm.batches import prefer_small_batches, text_pieces
 from almoner.llm.documents import staged, text_or_empty
 from almoner.llm.toxicity.label_model import LabelModel, logistic
 from almoner.llm.toxicity.mining import mined_lexicons, telling_terms
@@ -72,6 +72,7 @@ def fit_toxicity(
     null text is empty, a repeated row counts each time, and other columns are ignored. With no
     documents the model calls every text clean.
     """
+    prefer_small_batches(docs.sparkSession)
     known = staged(
         labels.select("doc_id", F.col("toxic").cast("boolean").alias("toxic"))
         .dropna()
