@@ -35,7 +35,8 @@ SHORT_WORD_BYTES = 64
 class BytePairCodec:
     """Column functions that encode and decode with one vocabulary, which is broadcast once.
 
-    Both work row by row without a shuffle, so repeated rows and other columns play no part.
+    Both work row by row without a shuffle, so repeated rows and other columns play no part. Bytes
+    that are not UTF-8 become U+FFFD in either direction.
     """
 
     def __init__(self, spark: SparkSession, tokenizer_file: str) -> None:
@@ -52,10 +53,10 @@ class BytePairCodec:
             for texts in text_pieces(columns):
                 yield encode_texts(texts, vocabulary)
 
-        return encoded(text)
+        return encoded(F.make_valid_utf8(text))
 
     def decode(self, ids: Column | str) -> Column:
-        """The text of some ids. Null and unknown ids are skipped; broken UTF-8 gives U+FFFD."""
+        """The text of some ids. Null and unknown ids are skipped."""
         tables = self._tables
 
         @F.arrow_udf("string")

@@ -51,7 +51,7 @@ class ToxicityModel:
                 sums = np.bincount(rows, weights[features.flatten().to_numpy()], len(texts))
                 yield pa.array(logistic(intercept + sums))
 
-        return scores(text)
+        return scores(F.make_valid_utf8(text))
 
 
 def fit_toxicity(
@@ -81,7 +81,7 @@ def fit_toxicity(
         .orderBy(F.xxhash64("doc_id"))
         .limit(max_labelled)
     )
-    texts = docs.select("doc_id", text_or_empty().alias("text"))
+    texts = docs.select("doc_id", F.make_valid_utf8(text_or_empty()).alias("text"))
     marked = texts.join(F.broadcast(known), "doc_id", "left")
     examples = staged(marked.where(F.col("toxic").isNotNull()).select("text", "toxic").distinct())
     terms = telling_terms(examples, max_terms)
