@@ -81,7 +81,8 @@ def with_findings(
     ``findings`` is a staged table of a unique key and one value. Both sides of the join are then
     plain scans, so adaptive execution splits a row that is repeated very often.
     """
-    found_for, finding = unused_name(docs, "found_for"), unused_name(docs, "finding")
-    key = document_key() if key is None else key
-    joined = docs.join(findings.toDF(found_for, finding), key == F.col(found_for), "left")
-    return joined.withColumns(dict(columns(F.col(finding)))).drop(found_for, finding)
+    own, found_for, finding = (unused_name(docs, name) for name in ("key", "found_for", "finding"))
+    # With the key as a column, the text is hashed once, and is shuffled only if it is read later.
+    keyed = docs.withColumn(own, document_key() if key is None else key)
+    joined = keyed.join(findings.toDF(found_for, finding), F.col(own) == F.col(found_for), "left")
+    return joined.withColumns(dict(columns(F.col(finding)))).drop(own, found_for, finding)
