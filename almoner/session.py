@@ -28,8 +28,11 @@ def build_session(
         map={
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
-            # Recording the Python call site of every column makes wide plans slow to build.
+            # Adaptive execution describes the plan anew after each stage, with or without a UI.
+            "spark.sql.ui.explainMode": "simple",
+            # Recording the call site of every column makes wide plans slow to build.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.dataFrameQueryContext.enabled": "false",
             # One model run generates more classes than the default cache of 100 keeps compiled.
             "spark.sql.codegen.cache.maxEntries": "2000",
             # Join without sorting wherever every partition of one side is measured to be small.
