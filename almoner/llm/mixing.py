@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almoner.llm.documents import WORD, staged, text_hash, text_or_empty, unused_name, with_findings
@@ -62,7 +62,7 @@ def plan_mix(
             (F.col("size") * F.col("count")).alias("words"),
         )
     )
-    targets = staged(_targets(units, weights, scale, max_epochs))
+    targets = _targets(units, weights, scale, max_epochs)
     rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     rated = lookup_join(units, targets, ["pool"], "inner").withColumn("rate", rate)
 
@@ -91,28 +91,32 @@ def repeat_by_plan(planned: DataFrame) -> DataFrame:
 def _targets(units: DataFrame, weights: DataFrame, scale: float, max_epochs: int) -> DataFrame:
     """One row per source: pool, units, source_size and target.
 
-    Sources fill up in the order of their limit per weight. Supposing that all before a source are
-    full gives a level of words per weight for the rest, and the true level is the highest of these.
+    All sources below their limit get the same level of words per weight. Each pass raises it by
+    what the full ones cannot take. That is Newton's method on a concave function, so a few sums
+    settle any number of sources.
     """
-    by_pool = weights.groupBy(F.struct("source").alias("pool")).agg(F.sum("weight").alias("weight"))
-    weight = F.greatest(F.col("weight").cast("double"), F.lit(0.0))
-    limit = F.when(weight > 0, F.col("source_size") * float(max_epochs)).otherwise(0.0)
-    filling = Window.orderBy(F.try_divide(limit, weight), "pool")
-    everything = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    def before(value: Column) -> Column:
-        return F.sum(value).over(filling) - value
-
-    words_left = scale * F.sum("source_size").over(everything) - before(limit)
-    weight_left = F.sum(weight).over(everything) - before(weight)
-    target = F.least(limit, weight * F.max("level").over(everything))
-    return (
+    # Decimals add up to the same in any order.
+    exact = F.sum(F.col("weight").cast("decimal(38, 18)")).alias("weight")
+    by_pool = weights.groupBy(F.struct("source").alias("pool")).agg(exact).where("weight > 0")
+    pools = staged(
         units.groupBy("pool")
         .agg(F.count("*").alias("units"), F.sum("words").alias("source_size"))
         .join(by_pool, "pool", "left")
-        .withColumn("level", F.try_divide(words_left, weight_left))
-        .select("pool", "units", "source_size", target.alias("target"))
     )
+    size, weight = F.col("source_size"), F.zeroifnull(F.col("weight").cast("double"))
+    limit, level = size * float(max_epochs), 0.0
+    while True:
+        is_full = weight * level >= limit
+        words, full_words, open_weight = pools.agg(
+            F.sum(size), F.sum(F.when(is_full, size)), F.sum(F.when(~is_full, F.col("weight")))
+        ).first()
+        if not open_weight:
+            break
+        raised = (scale * words - max_epochs * (full_words or 0)) / float(open_weight)
+        if raised <= level:
+            break
+        level = raised
+    return pools.withColumn("target", F.least(limit, weight * level)).drop("weight")
 
 
 def _rounded_up(rated: DataFrame, largest_source: int, seed: int, fan_in: int) -> DataFrame:

@@ -58,6 +58,13 @@ def test_sources_get_their_targets_to_within_half_a_document(spark, as_if_large)
     assert all(abs(taken[s] - targets[s]) <= largest[s] / 2 + 1e-6 for s in sizes)
 
 
+def test_many_sources_of_very_unequal_size_are_reshared_until_none_is_above(spark):
+    sizes = Counter({f"site{n:04d}": 1 + 20_000 // (n + 1) for n in range(2_000)})
+    docs = corpus(spark, [(n, "w " * size, site) for n, (site, size) in enumerate(sizes.items())])
+    targets = reshared(sizes, dict(zip(sizes, cycle([3, 1, 2]))), 1.5 * sizes.total())
+    assert dict(rows(standard_mix(docs), "source", "target")) == pytest.approx(targets, rel=1e-12)
+
+
 def test_long_and_short_documents_have_the_same_chance_in_any_partitioning(spark):
     docs = corpus(spark, [(n, "w " * (1, 30)[n % 2], "only") for n in range(6_000)])
     settings = {"weights": weights_of(spark, only=1), "scale": 0.3, "fan_in": 10}
