@@ -11,7 +11,7 @@ import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, takewhile
 from operator import itemgetter
 
 import pyarrow as pa
@@ -30,10 +30,14 @@ FURNITURE_WORDS = frozenset(
     signup login search ad ads advert adverts advertisement advertising sponsor sponsored promo
     comment comments reply replies discussion""".split()
 )
+# What follows one of these in a name, as in "page-with-sidebar", is not what the element is.
+QUALIFIERS = frozenset("has with without no tag category".split())
 # Containers that say nothing of what they hold. Beside the peak, one belongs to the article only
 # if its density sum is at least this share of the peak's.
 LAYOUT_TAGS = frozenset("div center table tbody tr td".split())
 MIN_PART_SHARE = 1 / 3
+# An article element with less text than this many of its headline is only a title card.
+MIN_ARTICLE_HEADLINES = 4
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -87,6 +91,8 @@ class _Node:
     link_chars: int = 0
     link_tags: int = 0
     has_headline: bool = False
+    has_main: bool = False
+    has_furniture: bool = False
     in_article: bool = False
     in_link: bool = False
     is_furniture: bool = False
@@ -108,6 +114,8 @@ def _measured(page: Page) -> list[_Node]:
         node.parent.chars += node.chars
         node.parent.tags += node.tags + 1
         node.parent.has_headline |= node.has_headline
+        node.parent.has_main |= node.has_main or node.tag == "main"
+        node.parent.has_furniture |= node.has_furniture or node.tag in FURNITURE_TAGS
     for node, attributes in zip(inner, page.attributes[1:]):
         node.in_article = node.parent.in_article or node.tag == "article"
         node.is_furniture = node.parent.is_furniture or _is_furniture(node, attributes, body)
@@ -132,20 +140,49 @@ def _measured(page: Page) -> list[_Node]:
 def _is_furniture(node: _Node, attributes: dict[str, str | None], body: _Node) -> bool:
     declared = {node.tag} & FURNITURE_TAGS
     if attributes:
-        names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-        declared |= {part.lower() for part in _NAME_PART.findall(names)} & FURNITURE_WORDS
-    if declared and node.has_headline:
-        # An article's own header, or a wrapper of the page with a name like "with-sidebar".
-        return not node.in_article and 2 * node.chars <= body.chars
-    return bool(declared)
+        for name in " ".join(attributes.get(key) or "" for key in ("class", "id", "role")).split():
+            parts = map(str.lower, _NAME_PART.findall(name))
+            declared |= FURNITURE_WORDS & {*takewhile(lambda part: part not in QUALIFIERS, parts)}
+    is_most_of_page = 2 * node.chars > body.chars
+    if not declared or node.has_main:
+        return False
+    if node.has_headline:
+        # An article's own header, or a wrapper of the page with a name like "sidebar-left".
+        return not (node.in_article or is_most_of_page)
+    # Some sites put the whole page, menus and all, into one form.
+    return not (declared == {"form"} and node.has_furniture and is_most_of_page)
+
+
+def _path_to_body(node: _Node) -> list[_Node]:
+    path = [node]
+    while path[-1].parent:
+        path.append(path[-1].parent)
+    return path
+
+
+def _peak(nodes: list[_Node]) -> _Node:
+    """The container with the largest density sum.
+
+    A long thread of comments can outweigh what it is about. So where an article element holds the
+    headline and a body of text, the peak is sought within it.
+    """
+    scope = nodes[0]
+    if headline := next((n for n in nodes if n.tag == "h1" and n.chars > n.link_chars), None):
+        article = next((n for n in _path_to_body(headline) if n.tag == "article"), scope)
+        if article.chars - article.link_chars > MIN_ARTICLE_HEADLINES * headline.chars:
+            scope = article
+    within = {scope}
+    for node in nodes:
+        if node.parent in within:
+            within.add(node)
+    containers = (node for node in nodes if node in within and node.tag in CONTAINERS)
+    return max(containers, key=lambda node: node.density_sum)
 
 
 def _select(nodes: list[_Node]) -> None:
     """Mark the elements whose text belongs to the article."""
     body, *inner = nodes
-    path = [max((n for n in nodes if n.tag in CONTAINERS), key=lambda n: n.density_sum)]
-    while path[-1].parent:
-        path.append(path[-1].parent)
+    path = _path_to_body(_peak(nodes))
     peak, threshold = path[0], min(node.density for node in path)
 
     # The peak may be one part of several. The others lie within the nearest element that is an

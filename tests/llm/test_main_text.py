@@ -17,6 +17,7 @@ from tests.tables import rows
 TITLE, FIRST, SHORT, LAST = prose(6, 0), prose(90, 1), "Yes.", prose(70, 2)
 ARTICLE = "\n".join([TITLE, FIRST, SHORT, LAST])
 BLOCKS = f"<h1>{TITLE}</h1><p>{FIRST}</p><p>{SHORT}</p><p>{LAST}</p>"
+LESSER = BLOCKS.replace("h1>", "h2>")
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">{prose(2, n)}</a>' for n in range(9)) + "</ul>"
 COMMENTS = "".join(f"<article><a href='/u'>u</a><p>{prose(150, n)}</p></article>" for n in range(9))
 
@@ -30,6 +31,11 @@ LAYOUTS = {
     "in a table": f"<table><tr><td>{LINKS}<td>{BLOCKS}<td>{LINKS}<tr><td>{prose(9, 5)}</table>",
     "straight in the body": f"{LINKS}{BLOCKS}<div>{LINKS}</div>",
     "outweighed by comments": f"<main>{BLOCKS}<div id=readerComments>{COMMENTS}</div></main>",
+    "outweighed by undeclared comments": f"<article>{BLOCKS}</article><div>{COMMENTS}</div>",
+    "after a title card": f"<article><h1>{TITLE}</h1></article><div><p>{FIRST}<p>{SHORT}<p>{LAST}",
+    "named for what it has": f"<nav>{LINKS}</nav><div class='post has-comments no-ads'>{LESSER}",
+    "in a wrapper named for its side": f"<div class=sidebar-left>{LINKS}<main>{LESSER}</main>",
+    "in a form with its menu": f"<form><nav>{LINKS}</nav><div>{LESSER}</div><footer>{SHORT}",
     "interrupted": f"<article><header><h1>{TITLE}</h1></header><p>{FIRST}</p><div>{LINKS}</div>"
     f"<div class='ad-slot'>{prose(30, 6)}</div><form><label>Mail</label><input></form>"
     f"<p>{SHORT}</p><p hidden>unseen</p><script>'<p>no</p>'</script><p>{LAST}</p></article>",
