@@ -11,7 +11,7 @@ from almoner.model.layers import LAYER_NAMES, SUMMARY_COLUMNS, publish_all, scor
 from almoner.model.summaries import Summaries, summarize
 from almoner.operators.stacking import stack
 from almoner.rules import DEFAULT_RULES, ScoringRules
-from almoner.session import concurrently
+from almoner.session import concurrently, scratch_tables
 from almoner.sources.constraints import require_ids
 from almoner.sources.layout import Layout
 from almoner.sources.readers import Sources, check_stored_schema, read_sources
@@ -43,14 +43,24 @@ def refresh_model(data_dir: str, store: TableStore, rules: ScoringRules = DEFAUL
     concurrently(spark, lambda spec: check_stored_schema(spark, data_dir, spec), SOURCE_TABLES)
     delivered = read_sources(spark, data_dir)
     require_ids(delivered)
+    store.commit(replace=stage_model(delivered, store, rules).values())
+    publish_layers(store)
 
-    parts = store.stage_all(delivered._asdict())
+
+def publish_layers(store: TableStore) -> None:
+    """Name the stored layers, as they are now, for this session's SQL."""
+    publish_all({name: store.read(name) for name in LAYER_NAMES})
+
+
+def stage_model(
+    sources: Sources, store: TableStore, rules: ScoringRules = DEFAULT_RULES
+) -> dict[str, Part]:
+    """Write all sixteen objects, each made from those below it as they were written."""
+    parts = store.stage_all(sources._asdict())
     parts |= stage_layers(Sources.of(lambda spec: store.read_part(parts[spec.name])), store, rules)
-    parts |= store.stage_all(
+    return parts | store.stage_all(
         {name: report(store.read_part(parts[source])) for name, (report, source) in REPORTS.items()}
     )
-    store.commit(replace=parts.values())
-    publish_all({name: store.read(name) for name in LAYER_NAMES})
 
 
 def stage_layers(
@@ -59,10 +69,12 @@ def stage_layers(
     """Write each of the six layers once. The scores are made from the summaries as written."""
     written = store.stage_all(dict(zip(SUMMARY_COLUMNS, summarize(sources, rules))))
     summaries = Summaries(*map(store.read_part, written.values()))
-    return {
+    shown = {
         name: part._replace(layout=Layout(shown=SUMMARY_COLUMNS[name]))
         for name, part in written.items()
-    } | store.stage_all(score_layers(sources, summaries, rules))
+    }
+    with scratch_tables(store.spark):
+        return shown | store.stage_all(score_layers(sources, summaries, rules))
 
 
 def model_inventory(store: TableStore) -> DataFrame:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any, TypeVar
 
@@ -94,17 +95,39 @@ def through_tables(
     Once a result is stored, the folders that this call made before it are removed. So a long job
     needs room for two of its tables, not for all.
     """
-    spark, made = df.sparkSession, []
-    tracking = _FOLDERS_MADE.set(made)
-    try:
+    with _tracked_folders() as made:
         for step in steps:
             df = write(step(df))
-            while len(made) > 1:
-                spent = spark._jvm.org.apache.hadoop.fs.Path(made.pop(0))
-                spent.getFileSystem(spark._jsc.hadoopConfiguration()).delete(spent, True)
+            _remove_oldest(df.sparkSession, made, keep=1)
+    return df
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that the block writes to the shared folder, once it ends."""
+    with _tracked_folders() as made:
+        try:
+            yield
+        finally:
+            _remove_oldest(spark, made, keep=0)
+
+
+@contextmanager
+def _tracked_folders() -> Iterator[list[str]]:
+    """The shared folders that the block makes. Those it leaves pass to the enclosing block."""
+    made: list[str] = []
+    tracking = _FOLDERS_MADE.set(made)
+    try:
+        yield made
     finally:
         _FOLDERS_MADE.reset(tracking)
-    return df
+        _FOLDERS_MADE.get([]).extend(made)
+
+
+def _remove_oldest(spark: SparkSession, made: list[str], keep: int) -> None:
+    while len(made) > keep:
+        spent = spark._jvm.org.apache.hadoop.fs.Path(made.pop(0))
+        spent.getFileSystem(spark._jsc.hadoopConfiguration()).delete(spent, True)
 
 
 def estimated_bytes(df: DataFrame) -> int:

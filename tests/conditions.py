@@ -1,10 +1,12 @@
-"""Hard conditions to run jobs under: the plans of a large cluster, and sudden stops."""
+"""Hard conditions to run jobs under: the plans of a large cluster, lost work and sudden stops."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from itertools import count
+from threading import Event
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +35,37 @@ def planned_as_if_large(spark: SparkSession) -> Iterator[None]:
                 spark.conf.unset(key)
 
 
+@contextmanager
+def losing_shuffle_output(spark: SparkSession) -> Iterator[set[int]]:
+    """Have Spark forget one task's output of each shuffle, as it does when an executor is lost.
+
+    That task runs again, and its new rows meet the old ones of the others. Gives the shuffles hit.
+    """
+    shuffles = spark._jsc.sc().env().mapOutputTracker().shuffleStatuses()
+
+    def known() -> set[int]:
+        return set(map(int, shuffles.keys().mkString(" ").split()))
+
+    earlier, lost, ended = known(), set(), Event()
+
+    def watch() -> None:
+        while not ended.wait(0.001):
+            for number in known() - earlier - lost:
+                found = shuffles.get(number)
+                if found.isDefined() and (status := found.get()).findMissingPartitions().isEmpty():
+                    for output in status.mapStatuses()[:1]:
+                        status.removeMapOutput(0, output.location())
+                    lost.add(number)
+
+    with ThreadPoolExecutor(1) as pool:
+        watching = pool.submit(watch)
+        try:
+            yield lost
+        finally:
+            ended.set()
+        watching.result()
+
+
 @contextmanager
 def shares_looked_up() -> Iterator[dict[str, float]]:
     """By table, the share of its stored rows that the block's last lookup in it had to scan."""
