@@ -2,6 +2,9 @@
 
 PERSON = "constituent_id"
 
+# The pooled record that anonymous gifts are credited to.
+ANONYMOUS_DONOR = "C000000100"
+
 # Kinds of people and degrees.
 ALUMNI_TYPES = ("Alumni UG", "Alumni Grad")
 CONSTITUENT_TYPES = (*ALUMNI_TYPES, "Friend", "Parent", "Past Parent")

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from almoner.model.summaries import GIVING_COLUMNS, GIVING_INPUT, giving_rollup
-from almoner.plans import changes, incremental, live, loading, refresh, rescoring
+from almoner.plans import changes, erasure, incremental, live, loading, refresh, rescoring
 from almoner.sources.readers import read_sources, read_table
 from almoner.sources.schemas import (
     CONSTITUENT,
@@ -34,6 +34,20 @@ def model_refresh(spark: SparkSession, data_dir: str, store_dir: str | None = No
     return refresh.model_inventory(store)
 
 
+def constituent_erasure(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Erase deleted people from every table, layer and report, and keep their giving anonymous.
+
+    A store that does not hold the model yet is refreshed first.
+    """
+    store = TableStore(spark, store_dir)
+    if refresh.OBJECT_KINDS.keys() - store.tables():
+        refresh.refresh_model(data_dir, store)
+    feed = read_table(spark, data_dir, CONSTITUENT_CHANGE)
+    return erasure.erase_people(store, erasure.deleted_ids(feed))
+
+
 def live_layer_views(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, database: str = LIVE_DATABASE
 ) -> DataFrame:

@@ -3,18 +3,36 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Collection
 
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder, addressed through the session's own Hadoop settings. Nothing here deletes."""
+    """A folder, addressed through the session's own Hadoop settings.
+
+    It removes nothing but subfolders that it has named itself.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         root = self._hadoop_path(str(path))
         self._files = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.path = self._files.makeQualified(root).toString()
+        self._own: set[str] = set()
+
+    def new_subfolder(self, parent: str, suffix: str = "") -> str:
+        """An unused name inside ``parent``."""
+        name = f"{parent}/{uuid.uuid4().hex}{suffix}"
+        self._own.add(name)
+        return name
+
+    def remove_own(self, except_for: Collection[str]) -> None:
+        """Remove the subfolders that this object has named, but for some."""
+        for name in self._own.difference(except_for):
+            if not self._files.delete(self._entry(name), True) and self.exists(name):
+                raise OSError(f"cannot remove {self.path_of(name)}")
+            self._own.remove(name)
 
     def path_of(self, name: str) -> str:
         return f"{self.path}/{name}"

@@ -4,15 +4,14 @@ Overwriting a Parquet folder deletes the old rows before the new ones exist. So
 result to a new folder, and then publish one small numbered file that lists the current folders of
 each table. A job that stops half way has changed nothing, and readers are never disturbed.
 
-One job at a time may write to a store. Nothing is ever deleted, but ``obsolete_folders`` lists
-what may be.
+One job at a time may write to a store. No job deletes what another wrote, but
+``obsolete_folders`` lists what may go.
 """
 
 from __future__ import annotations
 
 import json
 import re
-import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import NamedTuple
@@ -135,7 +134,7 @@ class TableStore:
 
         A partitioned part can replace a table, but cannot be combined with other parts.
         """
-        folder = f"{table}/{uuid.uuid4().hex}"
+        folder = self.folder.new_subfolder(table)
         df.write.partitionBy(*partition_by).parquet(self.folder.path_of(folder))
         return Part(table, df.schema, [folder], layout)
 
@@ -198,15 +197,18 @@ class TableStore:
 
         They may be removed once no job is writing and no reader of an older commit is running.
         """
-        entries = self._current()["tables"].values()
-        used = {tuple(folder.split("/")[:2]) for entry in entries for folder in entry["folders"]}
+        used = self._used_folders()
         return [
             self.folder.path_of(f"{table}/{name}")
             for table in self.folder.names("")
             for name in self.folder.names(table)
-            if _FOLDER_NAME.fullmatch(name) and (table, name) not in used
+            if _FOLDER_NAME.fullmatch(name) and f"{table}/{name}" not in used
         ]
 
+    def remove_own_obsolete_folders(self) -> None:
+        """Remove those obsolete folders that were written through this object, and no others."""
+        self.folder.remove_own(except_for=self._used_folders())
+
     def create_if_absent(self, schemas: Mapping[str, StructType]) -> None:
         """Declare empty tables, so that they can be read before any rows arrive."""
         absent = [Part(table, schema) for table, schema in schemas.items() if table not in self]
@@ -255,10 +257,14 @@ class TableStore:
         folder = self._write_buckets(table, condense(rows) if condense else rows, layout, buckets)
         self.commit(replace=[content._replace(folders=[*content.folders[:kept], folder])])
 
+    def _used_folders(self) -> set[str]:
+        entries = self._current()["tables"].values()
+        return {"/".join(folder.split("/")[:2]) for entry in entries for folder in entry["folders"]}
+
     def _write_buckets(self, table: str, rows: DataFrame, layout: Layout, buckets: int) -> str:
         if buckets == 1:
             return self.stage(table, rows).folders[0]
-        folder = f"{table}/{uuid.uuid4().hex}{_BUCKETED}{buckets}"
+        folder = self.folder.new_subfolder(table, f"{_BUCKETED}{buckets}")
         placed = rows.withColumn("_bucket", _bucket_of(layout, buckets))
         # Unlike a repartition, a rebalance shares a bucket with a hot key among several tasks.
         in_order = placed.hint("rebalance", "_bucket").sortWithinPartitions("_bucket", *layout.key)

@@ -15,7 +15,7 @@ from tests.tables import DataFolder, assert_same_table, rows, sql_result
 
 QUERIES, STATEMENTS = all_queries(), sql_statements()
 # These report on empty tables too, which their own tests cover.
-ALWAYS_WITH_ROWS = {"live_layer_views", "data_dictionary"}
+ALWAYS_WITH_ROWS = {"live_layer_views", "data_dictionary", "constituent_erasure"}
 
 
 @pytest.fixture(scope="module")
