@@ -1,7 +1,7 @@
 """Chat formatting: a state machine checks the order of roles, and a template marks up the turns.
 
-Everything here is a Spark expression. A conversation is handled in parts of consecutive turn
-numbers. Each part is rendered on its own, and runs the machine from every state; only those small
+Everything here is a Spark expression. A conversation is handled in parts of a bounded number of
+turns. Each part is rendered on its own, and runs the machine from every state; only those small
 tables of outcomes meet per conversation, so a very long one is still spread over the cluster.
 """
 
@@ -14,10 +14,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from almoner.llm.documents import text_or_empty
+from almoner.llm.documents import staged, text_or_empty
+from almoner.operators.ranking import rank_rows
+from almoner.operators.skew import lookup_join
 
 PART_BITS = 10
-_UNNUMBERED_PART = 2**63 - 1
+_UNNUMBERED_SPAN = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -111,7 +113,7 @@ INSTRUCT = ChatTemplate(
 def format_chats(
     turns: DataFrame, template: ChatTemplate = INSTRUCT, part_bits: int = PART_BITS
 ) -> DataFrame:
-    """Render ``turns`` (conv_id, turn, role, text), one row per 2**``part_bits`` turn numbers.
+    """Render ``turns`` (conv_id, turn, role, text), in parts of at most 2**``part_bits`` rows.
 
     Returns conv_id, part (from 0), n_parts, segments (text, loss), and for the whole conversation
     status and rejected_turn. The status is 'valid', 'unfinished' if it ends in a state that does
@@ -121,13 +123,7 @@ def format_chats(
     last), role and text. A null role or text is empty, and rows without a conv_id form one
     conversation. Other columns are ignored, and no turns give no rows.
     """
-    part = F.coalesce(F.shiftright(F.col("turn").cast("long"), part_bits), F.lit(_UNNUMBERED_PART))
-    rows = turns.select(
-        F.struct("conv_id", part.alias("number")).alias("part_key"),
-        F.col("turn").cast("long").alias("turn"),
-        text_or_empty("role").alias("role"),
-        text_or_empty().alias("text"),
-    )
+    rows = _in_parts(turns, part_bits)
     rendered = F.transform(_in_order("turn", "role", "text"), lambda row: _segments(row, template))
     parts = rows.groupBy("part_key").agg(F.flatten(rendered).alias("segments"))
 
@@ -193,6 +189,33 @@ def learned_text(segments: Column, template: ChatTemplate = INSTRUCT) -> Column:
     return template.unescaped(F.array_join(learned["text"], ""))
 
 
+def _in_parts(turns: DataFrame, part_bits: int) -> DataFrame:
+    """(part_key, turn, role, text), where a conversation's keys ascend with its turns.
+
+    A part is a span of turn numbers. Repeated or missing numbers can crowd a span, whose rows are
+    then cut into pieces by a distributed sort.
+    """
+    turn = F.col("turn").cast("long")
+    number = F.coalesce(F.shiftright(turn, part_bits), F.lit(_UNNUMBERED_SPAN))
+    rows = turns.select(
+        F.struct("conv_id", number.alias("number")).alias("span"),
+        turn.alias("turn"),
+        text_or_empty("role").alias("role"),
+        text_or_empty().alias("text"),
+    )
+
+    def keyed(some: DataFrame, piece: Column) -> DataFrame:
+        key = F.col("span").withField("piece", piece.cast("long"))
+        return some.select(key.alias("part_key"), "turn", "role", "text")
+
+    crowded = staged(rows.groupBy("span").count().where(F.col("count") > 2**part_bits))
+    if crowded.isEmpty():
+        return keyed(rows, F.lit(0))
+    roomy = keyed(lookup_join(rows, crowded, ["span"], "left_anti"), F.lit(0))
+    ranked = rank_rows(lookup_join(rows, crowded, ["span"], "left_semi"), rows.columns).rows
+    return roomy.union(keyed(ranked, F.shiftright("position", part_bits)))
+
+
 def _in_order(*columns: str) -> Column:
     return F.sort_array(F.collect_list(F.struct(*columns)))
 

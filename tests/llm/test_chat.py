@@ -79,6 +79,19 @@ def test_the_machine_gives_the_same_verdict_however_a_conversation_is_cut(spark)
     assert joined == sorted(whole_conversations(format_chats(turns)).collect())
 
 
+def test_repeated_and_missing_turn_numbers_cannot_overfill_a_part(spark, as_if_large):
+    crowd = [(None, n % 2, ("user", "assistant")[n % 2], prose(2, n % 90)) for n in range(300)]
+    unnumbered = [(1, 0, "user", "first"), *[(1, None, "assistant", "again")] * 200]
+    turns = turns_of(spark, [*crowd, *unnumbered, (2, 0, "user", "a"), (2, 1, "assistant", "b")])
+
+    in_parts = format_chats(turns, part_bits=4)
+    segments_per_turn, outer_markers = 3, 1
+    longest = max(len(segments) for (segments,) in rows(in_parts, "segments"))
+    assert longest <= 16 * segments_per_turn + outer_markers
+    cut, uncut = (whole_conversations(parts) for parts in (in_parts, format_chats(turns)))
+    assert rows(cut.orderBy("conv_id")) == rows(uncut.orderBy("conv_id"))
+
+
 def test_a_template_sets_its_own_roles_order_and_mask(spark):
     template = replace(
         INSTRUCT,
