@@ -5,14 +5,16 @@ window of places around its own, and the finds of all curves are merged and rank
 
 The window is measured, not guessed: a sample of the queries is answered by brute force, and the
 window is the narrowest that finds the wanted share of their neighbours. Clustered vectors need a
-narrow one. Vectors without structure need one that is a fixed share of the table.
+narrow one. Vectors without structure need a share of the table, which shrinks faster than curves
+are added. So the curves are doubled for as long as comparing costs more than sorting along them.
 """
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from functools import partial
-from itertools import product
+from itertools import islice, product
 from typing import NamedTuple
 
 import numpy as np
@@ -26,13 +28,15 @@ from almoner.llm.documents import staged
 from almoner.operators.ranking import rank_rows
 from almoner.operators.skew import lookup_join
 from almoner.operators.stacking import stack
-from almoner.session import shuffle_partitions
+from almoner.session import shuffle_partitions, through_tables
 
 # Each curve shuffles its own copy of the vectors, so only this many are searched at a time.
 CURVES_AT_ONCE = 4
 # A task holds at most this many vector components, and multiplies tiles of this many rows.
 BLOCK_VALUES = 2**23
 TILE_ROWS = 1024
+# From this many comparisons per row and curve, more curves save more than they cost to shuffle.
+COMPARISONS_PER_ROW = 1_000
 
 _RESULT = "query_id long, rank int, vec_id long, score double"
 _MATCH = "query long, point long, first_id long, score double"
@@ -41,11 +45,12 @@ _ROUNDING = 1e-12
 
 
 class Search(NamedTuple):
-    """The neighbours, the places searched to either side, and the recall on the sampled queries."""
+    """The neighbours, the places searched to either side, the sampled recall, and the curves."""
 
     neighbours: DataFrame
     window: int
     recall: float
+    curves: int
 
 
 def nearest_neighbours(
@@ -57,6 +62,7 @@ def nearest_neighbours(
     target_recall: float = 0.96,
     fit_rows: int = 2_000,
     probe_queries: int = 256,
+    comparisons_per_row: float = COMPARISONS_PER_ROW,
     seed: int = 0,
 ) -> Search:
     """For each query its ``k`` nearest rows found: query_id, rank (from 1), vec_id and score.
@@ -64,6 +70,8 @@ def nearest_neighbours(
     Both frames have vec_id and embedding. The score is the cosine in double precision, and ties
     go to the smaller id. A query never finds its own id. The curves are fitted to at most
     ``fit_rows`` vectors and the window to at most ``probe_queries`` queries; all rows are indexed.
+    The number of ``curves`` doubles while each would cost over ``comparisons_per_row``, which
+    moves work from comparing to sorting at the same recall.
 
     Rows without an id, and vectors that are null, zero or hold a null or non-finite number, take
     no part. Shorter vectors count as padded with zeros. An id that occurs again counts once, at
@@ -75,19 +83,37 @@ def nearest_neighbours(
         F.count("*"), F.max(F.size("vector")), F.count_if("is_query")
     ).first()
     if not askers:
-        return Search(spark.createDataFrame([], _RESULT), 0, 1.0)
+        return Search(spark.createDataFrame([], _RESULT), 0, 1.0, 0)
 
     sample = _unit(_matrix(_sample(points, fit_rows)["vector"], width))
-    points = staged(_with_places(points, Curves.fit(sample, curves, seed), count, width))
+    fresh = (
+        staged(_places(points, Curves.fit(sample, curves, number), count, width))
+        for number in range(seed, sys.maxsize)
+    )
     # One more than k, as the nearest point may hold only the query's own id.
-    gaps = _neighbour_gaps(points, _sample(points.where("is_query"), probe_queries), k + 1, width)
-    window = max(k + 1, int(np.quantile(gaps, target_recall, method="higher")))
-    finds = []
-    for first in range(0, curves, CURVES_AT_ONCE):
-        on_some = points.withColumn("places", F.slice("places", first + 1, CURVES_AT_ONCE))
-        finds.append(staged(_best(_search_windows(on_some, count, window, k + 1, width), k + 1)))
-    matches = staged(_best(stack(finds), k + 1))
-    return Search(_by_id(matches, points, asked, k), window, float(np.mean(gaps <= window)))
+    keep = k + 1
+    truth = staged(_exact(points, _sample(points.where("is_query"), probe_queries), keep, width))
+    orders, gaps, work = [], np.inf, np.inf
+    while True:
+        for places in islice(fresh, max(len(orders), 1)):
+            orders.append(places)
+            gaps = np.minimum(gaps, _gaps(truth, places))
+        window = max(keep, int(np.quantile(gaps, target_recall, method="higher")))
+        before, work = work, len(orders) * window
+        if 2 * window * askers <= comparisons_per_row * count or work >= before:
+            break
+
+    def searched(placed: DataFrame) -> DataFrame:
+        finds = []
+        for first in range(0, curves, CURVES_AT_ONCE):
+            on_some = placed.withColumn("places", F.slice("places", first + 1, CURVES_AT_ONCE))
+            finds.append(staged(_best(_search_windows(on_some, count, window, keep, width), keep)))
+        return _best(stack(finds), keep)
+
+    steps = partial(points.join, on="point"), searched
+    matches = staged(_best(stack(through_tables(places, steps, staged) for places in orders), keep))
+    recall = float(np.mean(gaps <= window))
+    return Search(_by_id(matches, points, asked, k), window, recall, curves * len(orders))
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -123,8 +149,8 @@ def _sample(points: DataFrame, rows: int) -> pa.RecordBatch:
     return drawn.sort_by("draw").combine_chunks().to_batches()[0]
 
 
-def _with_places(points: DataFrame, curves: Curves, count: int, width: int) -> DataFrame:
-    """Add ``places``: where each point stands on each curve, from 0."""
+def _places(points: DataFrame, curves: Curves, count: int, width: int) -> DataFrame:
+    """(point, places): where each point stands on each curve, from 0."""
 
     @F.arrow_udf("array<long>")
     def keys_of(vectors: pa.Array) -> pa.Array:
@@ -135,11 +161,11 @@ def _with_places(points: DataFrame, curves: Curves, count: int, width: int) -> D
     ranked = rank_rows(keyed, ["curve", "key", "draw"], keep=["point"]).rows
     in_curve_order = F.sort_array(F.collect_list("position"))
     places = F.transform(in_curve_order, lambda position: (position - 1) % count)
-    return points.join(ranked.groupBy("point").agg(places.alias("places")), "point")
+    return ranked.groupBy("point").agg(places.alias("places"))
 
 
-def _neighbour_gaps(points: DataFrame, probes: pa.RecordBatch, keep: int, width: int) -> np.ndarray:
-    """How many places part each probe from each true neighbour, on the best curve for the two."""
+def _exact(points: DataFrame, probes: pa.RecordBatch, keep: int, width: int) -> DataFrame:
+    """(query, point) for the true neighbours of some ``probes``, at most ``keep`` for each."""
     shared = points.sparkSession.sparkContext.broadcast(probes)
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,14 +174,15 @@ def _neighbour_gaps(points: DataFrame, probes: pa.RecordBatch, keep: int, width:
 
     stored = points.where(F.col("first_id").isNotNull()).select("point", "first_id", "vector")
     exact = _best(stored.mapInArrow(brute_force, _MATCH), keep)
-    of_query = points.select(F.col("point").alias("query"), F.col("places").alias("own_places"))
-    gaps = (
-        staged(exact.where(F.col("query") != F.col("point")))
-        .join(points, "point")
-        .join(of_query, "query")
-        .select(F.array_min(F.zip_with("places", "own_places", lambda a, b: F.abs(a - b))))
-    )
-    return np.array([gap for (gap,) in gaps.collect()] or [0])
+    return exact.where(F.col("query") != F.col("point")).select("query", "point")
+
+
+def _gaps(truth: DataFrame, places: DataFrame) -> np.ndarray:
+    """How many places part each probe from each true neighbour, on the best curve for the two."""
+    gap = F.array_min(F.zip_with("places", "own_places", lambda a, b: F.abs(a - b)))
+    paired = truth.join(places, "point").join(places.toDF("query", "own_places"), "query")
+    gaps = sorted(paired.select("query", "point", gap.alias("gap")).collect())
+    return np.array([row.gap for row in gaps] or [0])
 
 
 def _search_windows(points: DataFrame, count: int, window: int, keep: int, width: int) -> DataFrame:

@@ -50,6 +50,18 @@ def test_clustered_vectors_need_a_narrow_window_also_for_unsampled_queries(spark
     assert checked_recall(search.neighbours, vectors, 7) >= 0.9
 
 
+def test_vectors_without_structure_get_more_curves_and_fewer_comparisons(spark):
+    vectors = np.random.default_rng(10).normal(size=(4_000, 32))
+    corpus = embeddings(spark, enumerate(vectors.tolist()))
+    asked = corpus.where("vec_id % 10 = 0")
+    few, many = (
+        nearest_neighbours(corpus, asked, curves=4, comparisons_per_row=most) for most in (1e9, 25)
+    )
+    assert few.curves == 4 < many.curves
+    assert many.curves * many.window < 0.8 * few.curves * few.window
+    assert checked_recall(many.neighbours, vectors, 10) >= 0.9
+
+
 def test_the_sample_embeddings_reach_the_recall(spark, sample_data):
     folder = str(sample_data / "sf0.1")
     stored = rows(read_table(spark, folder, "embeddings").orderBy("vec_id"), "embedding")
