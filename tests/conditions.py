@@ -39,28 +39,35 @@ def planned_as_if_large(spark: SparkSession) -> Iterator[None]:
 def losing_shuffle_output(spark: SparkSession) -> Iterator[set[int]]:
     """Have Spark forget one task's output of each shuffle, as it does when an executor is lost.
 
-    That task runs again, and its new rows meet the old ones of the others. Gives the shuffles hit.
+    If it is still needed, that task runs again, and its new rows meet the old ones of the others.
+    Gives the shuffles for which that happened.
     """
     shuffles = spark._jsc.sc().env().mapOutputTracker().shuffleStatuses()
 
     def known() -> set[int]:
         return set(map(int, shuffles.keys().mkString(" ").split()))
 
-    earlier, lost, ended = known(), set(), Event()
+    earlier, lost, redone, ended = known(), set(), set(), Event()
 
     def watch() -> None:
         while not ended.wait(0.001):
-            for number in known() - earlier - lost:
+            for number in sorted(known() - earlier - redone, reverse=True):
                 found = shuffles.get(number)
-                if found.isDefined() and (status := found.get()).findMissingPartitions().isEmpty():
-                    for output in status.mapStatuses()[:1]:
-                        status.removeMapOutput(0, output.location())
+                if found.isEmpty() or found.get().findMissingPartitions().nonEmpty():
+                    continue
+                if number in lost:
+                    redone.add(number)
+                elif first := next(iter(found.get().mapStatuses()), None):
+                    # The scheduler handles events in turn, so after this job it is done with the
+                    # stage. A real loss is such an event too, and never interrupts another.
+                    spark._jsc.parallelize([0], 1).count()
+                    found.get().removeMapOutput(0, first.location())
                     lost.add(number)
 
     with ThreadPoolExecutor(1) as pool:
         watching = pool.submit(watch)
         try:
-            yield lost
+            yield redone
         finally:
             ended.set()
         watching.result()
