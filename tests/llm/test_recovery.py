@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from itertools import takewhile
+
 import pytest
 
 import corpus_pipeline
 from almoner.llm import queries
 from tests.conditions import losing_shuffle_output
 
+MAX_TRIES = 10
+
 
 def chats(spark, data_dir):
     return queries.chat_digests(queries.read_table(spark, data_dir, "conversations"))
@@ -26,6 +30,8 @@ def chats(spark, data_dir):
 def test_lost_shuffle_output_changes_no_row(spark, sample_data, query):
     folder = str(sample_data / "sf0.01")
     undisturbed = sorted(query(spark, folder).collect())
-    with losing_shuffle_output(spark) as lost:
-        disturbed = sorted(query(spark, folder).collect())
-    assert lost and disturbed == undisturbed
+    with losing_shuffle_output(spark) as redone:
+        # A loss can come too late to matter, so go on until one has made a task run again.
+        for _ in takewhile(lambda _: not redone, range(MAX_TRIES)):
+            assert sorted(query(spark, folder).collect()) == undisturbed
+    assert redone
