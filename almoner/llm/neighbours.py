@@ -14,7 +14,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 from functools import partial
-from itertools import islice, product
+from itertools import groupby, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from almoner.llm.batches import list_array, runs
+from almoner.llm.cosines import TILE_ROWS, Points, best_matches, unit_vectors
 from almoner.llm.curves import Curves
 from almoner.llm.documents import staged
 from almoner.operators.ranking import rank_rows
@@ -32,16 +33,13 @@ from almoner.session import shuffle_partitions, through_tables
 
 # Each curve shuffles its own copy of the vectors, so only this many are searched at a time.
 CURVES_AT_ONCE = 4
-# A task holds at most this many vector components, and multiplies tiles of this many rows.
+# A task holds at most this many vector components.
 BLOCK_VALUES = 2**23
-TILE_ROWS = 1024
 # From this many comparisons per row and curve, more curves save more than they cost to shuffle.
 COMPARISONS_PER_ROW = 1_000
 
 _RESULT = "query_id long, rank int, vec_id long, score double"
 _MATCH = "query long, point long, first_id long, score double"
-# Matrix products round differently from block to block, by far less than this.
-_ROUNDING = 1e-12
 
 
 class Search(NamedTuple):
@@ -85,14 +83,14 @@ def nearest_neighbours(
     if not askers:
         return Search(spark.createDataFrame([], _RESULT), 0, 1.0, 0)
 
-    sample = _unit(_matrix(_sample(points, fit_rows)["vector"], width))
+    sample = unit_vectors(_sample(points, fit_rows)["vector"], width)
     fresh = (
         staged(_places(points, Curves.fit(sample, curves, number), count, width))
         for number in range(seed, sys.maxsize)
     )
     # One more than k, as the nearest point may hold only the query's own id.
     keep = k + 1
-    truth = staged(_exact(points, _sample(points.where("is_query"), probe_queries), keep, width))
+    truth = staged(_exact(points, probe_queries, keep, width))
     orders, gaps, work = [], np.inf, np.inf
     while True:
         for places in islice(fresh, max(len(orders), 1)):
@@ -154,7 +152,7 @@ def _places(points: DataFrame, curves: Curves, count: int, width: int) -> DataFr
 
     @F.arrow_udf("array<long>")
     def keys_of(vectors: pa.Array) -> pa.Array:
-        keys = curves.keys(_unit(_matrix(vectors, width)))
+        keys = curves.keys(unit_vectors(vectors, width))
         return list_array(np.arange(len(keys) + 1) * keys.shape[1], keys.ravel())
 
     keyed = points.select("point", "draw", F.posexplode(keys_of("vector")).alias("curve", "key"))
@@ -164,15 +162,17 @@ def _places(points: DataFrame, curves: Curves, count: int, width: int) -> DataFr
     return ranked.groupBy("point").agg(places.alias("places"))
 
 
-def _exact(points: DataFrame, probes: pa.RecordBatch, keep: int, width: int) -> DataFrame:
-    """(query, point) for the true neighbours of some ``probes``, at most ``keep`` for each."""
-    shared = points.sparkSession.sparkContext.broadcast(probes)
+def _exact(points: DataFrame, probes: int, keep: int, width: int) -> DataFrame:
+    """(query, point) for the true neighbours of ``probes`` queries, at most ``keep`` for each."""
+    # With all points in one place, every window holds them all.
+    points = points.withColumn("place", F.lit(0))
+    shared = points.sparkSession.sparkContext.broadcast(_sample(points.where("is_query"), probes))
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from (_nearest(shared.value, tile, keep, width) for tile in _tiles(batch))
+            yield from best_matches(shared.value, Points(batch, width), keep, window=0)
 
-    stored = points.where(F.col("first_id").isNotNull()).select("point", "first_id", "vector")
+    stored = points.where("first_id IS NOT NULL").select("point", "first_id", "place", "vector")
     exact = _best(stored.mapInArrow(brute_force, _MATCH), keep)
     return exact.where(F.col("query") != F.col("point")).select("query", "point")
 
@@ -208,7 +208,7 @@ def _search_windows(points: DataFrame, count: int, window: int, keep: int, width
         residents.withColumn("block", block_of(place))
         .union(visitors.withColumn("block", F.explode(F.sequence(block_of(first), block_of(last)))))
         .repartitionById(tasks, (F.col("block") % tasks).cast("int"))
-        .sortWithinPartitions("block", "visits")
+        .sortWithinPartitions("block", "visits", "place")
         .mapInArrow(partial(_search_blocks, window, keep, width), _MATCH)
     )
 
@@ -217,59 +217,19 @@ def _search_blocks(
     window: int, keep: int, width: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Hold one block's residents, and stream any number of visitors past them."""
-    block, residents = None, []
-    for batch in batches:
-        visits = batch["visits"].to_numpy(zero_copy_only=False)
-        for rows in runs(batch, 2 * batch["block"].to_numpy() + visits):
-            if rows["block"][0].as_py() != block:
-                block, residents = rows["block"][0].as_py(), []
-            if not rows["visits"][0].as_py():
-                residents.append(rows)
-            elif residents:
-                for asking, stored in product(_tiles(rows), _tiles(pa.concat_batches(residents))):
-                    yield _nearest(asking, stored, keep, width, window)
-
-
-def _tiles(rows: pa.RecordBatch) -> list[pa.RecordBatch]:
-    return [rows.slice(start, TILE_ROWS) for start in range(0, len(rows), TILE_ROWS)]
-
-
-def _nearest(
-    asking: pa.RecordBatch, stored: pa.RecordBatch, keep: int, width: int, window: int | None = None
-) -> pa.RecordBatch:
-    """The ``keep`` best matches of each asking point among the stored ones within its window."""
-    left, right = _matrix(asking["vector"], width), _matrix(stored["vector"], width)
-    rough = _unit(left) @ _unit(right).T
-    if window is not None:
-        apart = asking["place"].to_numpy()[:, None] - stored["place"].to_numpy()
-        rough[np.abs(apart) > window] = -np.inf
-    cut = max(len(stored) - keep, 0)
-    least = np.maximum(np.partition(rough, cut, axis=1)[:, cut], -1.0)
-    a, b = np.nonzero(rough >= least[:, None] - _ROUNDING)
-
-    lengths = np.linalg.norm(left, axis=1)[a] * np.linalg.norm(right, axis=1)[b]
-    scores = (left[a] * right[b]).sum(axis=1) / lengths
-    order = np.lexsort([stored["first_id"].to_numpy()[b], -scores, a])
-    best = order[np.arange(len(a)) - np.searchsorted(a, a) < keep]
-    return pa.record_batch(
-        {
-            "query": asking["point"].take(a[best]),
-            "point": stored["point"].take(b[best]),
-            "first_id": stored["first_id"].take(b[best]),
-            "score": scores[best],
-        }
+    parts = (
+        rows
+        for batch in batches
+        for rows in runs(batch, 2 * batch["block"].to_numpy() + np.asarray(batch["visits"]))
     )
-
-
-def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
-    """Vectors as rows of doubles, scaled by powers of two so that no square overflows."""
-    matrix = np.zeros((len(vectors), width))
-    matrix[np.arange(width) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten()
-    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-
-
-def _unit(matrix: np.ndarray) -> np.ndarray:
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    for _, of_block in groupby(parts, lambda rows: rows["block"][0].as_py()):
+        residents = None
+        for visits, of_kind in groupby(of_block, lambda rows: rows["visits"][0].as_py()):
+            if not visits:
+                residents = Points(pa.concat_batches(list(of_kind)), width)
+            elif residents:
+                for visitors in of_kind:
+                    yield from best_matches(visitors, residents, keep, window)
 
 
 def _best(matches: DataFrame, keep: int, query: str = "query", tie: str = "first_id") -> DataFrame:

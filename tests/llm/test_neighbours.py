@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from almoner.llm.cosines import Points, best_matches
 from almoner.llm.curves import hilbert_keys
 from almoner.llm.neighbours import nearest_neighbours
 from almoner.llm.queries import nearest_vectors, read_table
@@ -41,6 +44,37 @@ def test_the_curve_visits_every_cell_by_single_steps(axes, bits):
     assert (np.abs(np.diff(cells[np.argsort(keys)], axis=0)).sum(axis=1) == 1).all()
 
 
+def placed(vectors: np.ndarray) -> pa.RecordBatch:
+    numbers = dict.fromkeys(["point", "first_id", "place"], np.arange(len(vectors)))
+    return pa.record_batch({**numbers, "vector": vectors.tolist()})
+
+
+@pytest.mark.parametrize("window", [0, 2, 700, 5_000])
+def test_a_task_finds_exactly_the_best_within_each_window(window):
+    vectors = np.random.default_rng(11).normal(size=(3_500, 8))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    points, stored = placed(vectors), np.arange(300, 3_000)
+    matches = best_matches(points, Points(points.take(stored), 8), 4, window)
+    found = [(row["query"], row["point"]) for batch in matches for row in batch.to_pylist()]
+    expected = []
+    for query, unit in enumerate(units):
+        near = stored[np.abs(stored - query) <= window]
+        expected += [(query, point) for point in near[np.argsort(-units[near] @ unit)[:4]]]
+    assert found == expected
+
+
+def test_near_copies_that_all_tie_are_scored_in_bounded_memory():
+    draw = np.random.default_rng(12)
+    points = placed(draw.normal(size=256) + 1e-9 * draw.normal(size=(500, 256)))
+    tracemalloc.start()
+    try:
+        found = sum(map(len, best_matches(points, Points(points, 256), 6, 500)))
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found == 6 * 500 and peak_bytes < 64 * 2**20
+
+
 def test_clustered_vectors_need_a_narrow_window_also_for_unsampled_queries(spark):
     draw = np.random.default_rng(8)
     vectors = draw.normal(size=(300, 32)).repeat(20, axis=0) + 0.2 * draw.normal(size=(6_000, 32))
