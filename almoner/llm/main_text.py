@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almoner.llm.batches import text_pieces
+from almoner.llm.comment_threads import comment_threads
 from almoner.llm.html_tree import CONTAINERS, Page, read_page
 
 # Tags, and words in a class, id or role, by which a page declares its own furniture.
@@ -36,7 +37,7 @@ QUALIFIERS = frozenset("has with without no tag category".split())
 # if its density sum is at least this share of the peak's.
 LAYOUT_TAGS = frozenset("div center table tbody tr td".split())
 MIN_PART_SHARE = 1 / 3
-# An article element with less text than this many of its headline is only a title card.
+# An element with less text than this many of its headline is only a title card.
 MIN_ARTICLE_HEADLINES = 4
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -85,6 +86,7 @@ class _Node:
 
     tag: str
     parent: _Node | None
+    classes: str | None = None
     own_chars: int = 0
     chars: int = 0
     tags: int = 0
@@ -119,11 +121,12 @@ def _measured(page: Page) -> list[_Node]:
     for node, attributes in zip(inner, page.attributes[1:]):
         node.in_article = node.parent.in_article or node.tag == "article"
         node.is_furniture = node.parent.is_furniture or _is_furniture(node, attributes, body)
-        node.in_link = node.parent.in_link or node.is_furniture or "href" in attributes
-        node.link_chars = node.own_chars * node.in_link
-    for node in reversed(inner):
-        node.parent.link_chars += node.link_chars
-        node.parent.link_tags += node.link_tags + (node.tag == "a")
+        node.in_link, node.classes = "href" in attributes, attributes.get("class")
+    _count_links(nodes)
+    if (story := _story(nodes)) and (threads := comment_threads(page, nodes.index(story))):
+        for element in threads:
+            nodes[element].is_furniture |= not nodes[element].has_headline
+        _count_links(nodes)
 
     link_share = max(body.link_chars, 1) / max(body.chars, 1)
     for node in nodes:
@@ -137,6 +140,19 @@ def _measured(page: Page) -> list[_Node]:
     return nodes
 
 
+def _count_links(nodes: list[_Node]) -> None:
+    """Hand the marks of links and furniture down the tree, and add up what lies under them."""
+    body, *inner = nodes
+    body.link_chars = body.link_tags = 0
+    for node in inner:
+        node.is_furniture |= node.parent.is_furniture
+        node.in_link |= node.parent.in_link or node.is_furniture
+        node.link_chars, node.link_tags = node.own_chars * node.in_link, 0
+    for node in reversed(inner):
+        node.parent.link_chars += node.link_chars
+        node.parent.link_tags += node.link_tags + (node.tag == "a")
+
+
 def _is_furniture(node: _Node, attributes: dict[str, str | None], body: _Node) -> bool:
     declared = {node.tag} & FURNITURE_TAGS
     if attributes:
@@ -160,18 +176,25 @@ def _path_to_body(node: _Node) -> list[_Node]:
     return path
 
 
+def _story(nodes: list[_Node]) -> _Node | None:
+    """The article element, or else the smallest one, that holds the headline and a body of text."""
+    headline = next((n for n in nodes if n.tag == "h1" and n.chars > n.link_chars), None)
+    if not headline:
+        return None
+    path = _path_to_body(headline)
+    article = [node for node in path if node.tag == "article"][:1]
+    least = MIN_ARTICLE_HEADLINES * headline.chars
+    return next((node for node in article + path if node.chars - node.link_chars > least), None)
+
+
 def _peak(nodes: list[_Node]) -> _Node:
     """The container with the largest density sum.
 
     A long thread of comments can outweigh what it is about. So where an article element holds the
     headline and a body of text, the peak is sought within it.
     """
-    scope = nodes[0]
-    if headline := next((n for n in nodes if n.tag == "h1" and n.chars > n.link_chars), None):
-        article = next((n for n in _path_to_body(headline) if n.tag == "article"), scope)
-        if article.chars - article.link_chars > MIN_ARTICLE_HEADLINES * headline.chars:
-            scope = article
-    within = {scope}
+    story = _story(nodes)
+    within = {story if story and story.tag == "article" else nodes[0]}
     for node in nodes:
         if node.parent in within:
             within.add(node)
@@ -186,21 +209,31 @@ def _select(nodes: list[_Node]) -> None:
     peak, threshold = path[0], min(node.density for node in path)
 
     # The peak may be one part of several. The others lie within the nearest element that is an
-    # article or holds the headline, and branch off the path to it.
-    reach = next((n for n in path if n.tag == "article" or n.has_headline), body)
+    # article, or else holds the headline, and branch off the path to it.
+    headed = next((node for node in path if node.has_headline), body)
+    reach = next((node for node in path if node.tag == "article"), headed)
     ancestors = set(path[1 : path.index(reach) + 1])
     core = reach if reach.tag == "article" else peak
     core.kept, within_reach = not core.is_furniture, {reach}
 
+    def is_large_part(node: _Node) -> bool:
+        return node.density >= threshold and node.density_sum >= MIN_PART_SHARE * peak.density_sum
+
+    # Where the headline stands in the first of several like parts, the article goes on after it.
+    for node in nodes[nodes.index(reach) + 1 :] if reach.tag in ("div", "section") else ():
+        is_alike = (node.parent, node.tag, node.classes) == (reach.parent, reach.tag, reach.classes)
+        if is_alike and is_large_part(node) and not node.is_furniture:
+            node.kept = True
+            within_reach.add(node)
+
     def belongs(node: _Node) -> bool:
-        is_dense = node.density >= threshold
         if node.parent.kept or (node.parent in ancestors and node.tag not in LAYOUT_TAGS):
             # Inside an article, a lone link is more likely a source than a way out.
             many_links = node.link_tags > (0 if reach is body else 1)
             is_link_list = many_links and 3 * node.link_chars > 2 * node.chars
-            return is_dense or not (is_link_list and node.tag in CONTAINERS)
+            return node.density >= threshold or not (is_link_list and node.tag in CONTAINERS)
         if node.parent in ancestors:
-            return is_dense and node.density_sum >= MIN_PART_SHARE * peak.density_sum
+            return is_large_part(node)
         return node.tag == "h1" and not node.link_chars
 
     for node in inner:

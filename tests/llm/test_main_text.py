@@ -20,6 +20,8 @@ BLOCKS = f"<h1>{TITLE}</h1><p>{FIRST}</p><p>{SHORT}</p><p>{LAST}</p>"
 LESSER = BLOCKS.replace("h1>", "h2>")
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">{prose(2, n)}</a>' for n in range(9)) + "</ul>"
 COMMENTS = "".join(f"<article><a href='/u'>u</a><p>{prose(150, n)}</p></article>" for n in range(9))
+DATED = "".join(f"<li><p>{prose(120, n)}</p><p>ann, <time>May {n}</time></p>" for n in range(1, 4))
+UNSIGNED = "".join(f"<div><p>{prose(120, n)}</p></div>" for n in range(4))
 
 LAYOUTS = {
     "declared": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><article>{BLOCKS}</article>"
@@ -32,6 +34,11 @@ LAYOUTS = {
     "straight in the body": f"{LINKS}{BLOCKS}<div>{LINKS}</div>",
     "outweighed by comments": f"<main>{BLOCKS}<div id=readerComments>{COMMENTS}</div></main>",
     "outweighed by undeclared comments": f"<article>{BLOCKS}</article><div>{COMMENTS}</div>",
+    "before signed posts": f"<div><div>{BLOCKS}</div><div><h3>Say</h3>{COMMENTS}</div></div>",
+    "before loose posts": f"<div>{LINKS}</div><div>{BLOCKS}</div>{COMMENTS}",
+    "before dated posts": f"<main><section>{BLOCKS}</section><ol>{DATED}</ol></main>",
+    "before a titled thread": f"<div>{BLOCKS}</div><div><h2>Comments</h2>{UNSIGNED}</div>",
+    "around a counted thread": f"<article>{BLOCKS}<div><h3><b>4</b> Replies</h3>{UNSIGNED}</div>",
     "after a title card": f"<article><h1>{TITLE}</h1></article><div><p>{FIRST}<p>{SHORT}<p>{LAST}",
     "named for what it has": f"<nav>{LINKS}</nav><div class='post has-comments no-ads'>{LESSER}",
     "in a wrapper named for its side": f"<div class=sidebar-left>{LINKS}<main>{LESSER}</main>",
@@ -41,6 +48,8 @@ LAYOUTS = {
     f"<p>{SHORT}</p><p hidden>unseen</p><script>'<p>no</p>'</script><p>{LAST}</p></article>",
     "in sections": f"<div>{LINKS}</div><div><h1>{TITLE}</h1><section><p>{FIRST}<p>{SHORT}</section>"
     f"<section><blockquote>{LAST}</blockquote></section></div>",
+    "headed by its largest section": f"<article><section><h1>{TITLE}</h1><p>{FIRST}</section>"
+    f"<section><p>{SHORT}</section><section><p><b>{LAST}</b></section></article>",
     "wrapped in a form": f"<form><div class='with-sidebar'>{LINKS}<div>{BLOCKS}</div></div></form>",
     "unclosed": f"<title>Tab</title><nav>{LINKS}</nav><div><h1>{TITLE}</h2><p><b>{FIRST}<br>"
     f"<p>{SHORT}</i></p><![if x]><!-- <p>no</p> --><p>{LAST}",
@@ -58,6 +67,26 @@ def test_density_alone_finds_an_article_in_two_parts():
     assert main_text(page) == f"{FIRST}\n{SHORT}\n{LAST}"
 
 
+@pytest.mark.parametrize(
+    "name, part, whole",
+    [
+        ("Shop", "<li><a href=/>{}</a><p>{}", "<div>{}<ol>{}</ol></div>"),
+        ("Comments", "<section><h2>{}</h2><p>{}</section>", "<div>{}{}</div>"),
+        ("Shop", "<div><h2><a href=/>{}</a></h2><p>{}</div>", "<div><div>{}</div>{}</div>"),
+    ],
+)
+def test_an_articles_own_lists_and_sections_are_not_taken_for_comments(name, part, whole):
+    page = whole.format(f"<h1>{TITLE}</h1><p>{FIRST}</p>", 2 * part.format(name, LAST))
+    assert main_text(page) == "\n".join([TITLE, FIRST, name, LAST, name, LAST])
+
+
+def test_an_article_goes_on_in_parts_like_the_one_that_holds_its_headline():
+    first, second, other = f"<p>{FIRST}" * 5, f"<p>{LAST}" * 4, f"<p>{prose(70, 9)}" * 4
+    page = f"<div>{LINKS}</div><div class=part><h1>{TITLE}</h1>{first}</div>"
+    page += f"<div class=part>{second}</div><div class=column>{other}</div>"
+    assert main_text(page) == "\n".join([TITLE, *[FIRST] * 5, *[LAST] * 4])
+
+
 def test_links_and_tags_lower_the_density():
     plain = composite_density(400, 4, 0, 0, 0.1)
     assert plain > composite_density(400, 40, 0, 0, 0.1)
