@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from almoner.giving import campaign, estimates, loyalty, projection
+from almoner.giving import appeals, campaign, estimates, loyalty, projection
 from almoner.sources.readers import read_table
 from almoner.sources.schemas import CONSTITUENT, GIFT
 from almoner.sources.store import TableStore
@@ -31,6 +31,12 @@ def lapsed_donors(spark: SparkSession, data_dir: str) -> DataFrame:
     return loyalty.lapsed_donors(*tables)
 
 
+def rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sort eligible donors for appeals by how recently, how often and how much they gave."""
+    tables = (read_table(spark, data_dir, spec) for spec in (CONSTITUENT, GIFT))
+    return appeals.rfm_segments(*tables)
+
+
 def giving_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each donor's unbroken runs of giving years."""
     return loyalty.giving_streaks(read_table(spark, data_dir, GIFT))

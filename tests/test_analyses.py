@@ -9,6 +9,8 @@ from random import Random
 
 import pytest
 
+from almoner.catalog import all_queries, sql_statements
+from almoner.giving.appeals import rfm_segments
 from almoner.giving.campaign import gift_range_chart
 from almoner.giving.estimates import PERCENTILES, gift_percentiles
 from almoner.giving.loyalty import giving_gain_loss
@@ -16,10 +18,20 @@ from almoner.giving.queries import approx_donor_reach
 from almoner.identity.queries import household_prospects
 from almoner.officers.portfolios import ALLOCATION_INPUT, prospect_allocation
 from almoner.officers.stages import stage_progression
+from almoner.operators.selection import SAMPLE_ROWS
 from almoner.organizations.names import similar_organization_names
 from almoner.organizations.support import frequent_organizations, organization_overlap
 from almoner.rules import Years
-from tests.tables import assignment, frame, gift, outside_gift, person, rows
+from tests.tables import (
+    assert_same_table,
+    assignment,
+    frame,
+    gift,
+    outside_gift,
+    person,
+    rows,
+    sql_result,
+)
 
 
 @pytest.mark.parametrize("limit", [6, 100], ids=["portfolios fill up", "room for all"])
@@ -177,6 +189,29 @@ def test_a_range_chart_worked_out_by_hand(data):
     assert rows(chart) == [(1_000, 1, 1_000, 2, 1), (100, 1, 100, 1, 1), (0, 1, 99, 0, 0)]
 
 
+def test_appeal_segments_worked_out_by_hand(data):
+    given = [("A", 2017, 500)] * 3 + [("B", 2018, 10), ("C", 2015, 10), ("C", 2014, 20)]
+    given += [("D", 2001, 900), ("D", 2018, -100), ("gone", 2018, 5), ("gone", 2018, -5)]
+    gifts = [gift(who, year, amount, gift_date=f"{year}-01-01") for who, year, amount in given]
+    gifts += [gift("E", amount=5)] * 2 + [gift("E", is_hard_credit=False), gift("unknown")]
+    data.add(constituent=map(person, [*"AABCDE", "gone"]), gift=gifts)
+    segments = rfm_segments(data.table("constituent"), data.table("gift"))
+    assert sorted(rows(segments.drop("last_gift_date"))) == [
+        ("A", 3, 1_500, 4, 5, 5, "core"),
+        ("B", 1, 10, 5, 1, 1, "new"),
+        ("C", 2, 30, 3, 4, 3, "active"),
+        ("D", 1, 800, 2, 1, 4, "at_risk"),
+        ("E", 1, 10, 1, 1, 1, "dormant"),
+    ]
+
+
+def test_appeal_scores_stay_exact_where_the_fifths_are_found_by_samples(spark, sample_data):
+    folder = str(sample_data / "sf0.1")
+    expected = sql_result(sql_statements()["rfm_segments"], folder)
+    assert len(expected) > SAMPLE_ROWS
+    assert_same_table(all_queries()["rfm_segments"](spark, folder), expected)
+
+
 def test_a_household_counts_every_active_officer_of_one_member(spark, data):
     officers = [("C1", "Active", "Kim"), ("C1", "Active", "Lee"), ("C2", "Active", "Kim")]
     officers += [("C1", "Inactive", "Max")]
