@@ -45,12 +45,19 @@ def officer_gift_credit(
         gifts, holders, PERSON, "gift_date", "assignment_date", usual_dates=campaign_days
     )
     was_assigned = F.isnotnull("assignment_date").alias("was_assigned")
-    return credited.groupBy(was_assigned, "assigned_to", "fiscal_year").agg(
+    groups = credited.groupBy(was_assigned, "assigned_to", "fiscal_year")
+    # For two distinct counts at once, a task would hold each gift and each donor at full width.
+    gift_counts = groups.agg(F.count_distinct("gift_id").alias("gifts"))
+    totals = groups.agg(
         F.count_distinct(PERSON).alias("donors"),
-        F.count_distinct("gift_id").alias("gifts"),
         money_sum_or_zero("gift_amount").alias("giving"),
         money_sum_or_zero(F.when(has_level(MAJOR), F.col("gift_amount"))).alias("major_giving"),
     )
+    # Within a struct, a null officer equals a null officer.
+    group = F.struct("was_assigned", "assigned_to", "fiscal_year")
+    counted = gift_counts.withColumn("group", group).hint("merge")
+    both = totals.withColumn("group", group).join(counted, "group")
+    return both.select("group.*", "donors", "gifts", "giving", "major_giving")
 
 
 def path_to_major_gift(gift: DataFrame, engagement: DataFrame) -> DataFrame:

@@ -60,4 +60,6 @@ def as_of_join(
     day = F.unix_date(row_date)
     holds = day.between(first_day, F.coalesce("_last_day", day))
     blocked = rows.withColumn("_block", block_of(day))
-    return lookup_join(blocked, periods, [key, "_block"], "left", holds).drop("_block", "_last_day")
+    # Spark sizes the periods without their copies, and would hand all of them to every task.
+    joined = lookup_join(blocked, periods.hint("merge"), [key, "_block"], "left", holds)
+    return joined.drop("_block", "_last_day")

@@ -117,3 +117,16 @@ def test_each_states_top_is_cut_before_the_shuffle(spark, data_dir, plan_of):
 @pytest.mark.parametrize("name", ["visit_attribution", "officer_gift_credit", "path_to_major_gift"])
 def test_joins_on_dates_are_equi_joins(spark, data_dir, plan_of, name):
     assert not re.search("Cartesian|NestedLoop", plan_of(all_queries()[name](spark, data_dir)))
+
+
+@pytest.mark.parametrize("name", ["visit_attribution", "officer_gift_credit"])
+def test_the_copies_of_dated_events_are_never_broadcast(spark, data, capsys, name):
+    data.add(gift=[gift("C1", 2010)], prospect_assignment=[assignment("C1")])
+    all_queries()[name](spark, data.path).explain("formatted")
+    plan = capsys.readouterr().out
+    assert nodes(plan, "SortMergeJoin") and "Broadcast" not in plan
+
+
+def test_officer_credit_copies_no_gift_for_its_distinct_counts(spark, data, plan_of):
+    data.add(gift=[gift("C1", 2010)], prospect_assignment=[assignment("C1")])
+    assert not nodes(plan_of(all_queries()["officer_gift_credit"](spark, data.path)), "Expand")
