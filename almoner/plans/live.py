@@ -14,7 +14,7 @@ from almoner.plans.loading import APPENDED_RECORDS, QUARANTINE, stage_export
 from almoner.plans.refresh import stage_layers
 from almoner.rules import DEFAULT_RULES, ScoringRules
 from almoner.sources.readers import Sources
-from almoner.sources.schemas import CONSTITUENT, SOURCE_TABLES
+from almoner.sources.schemas import CONSTITUENT, ENGAGEMENT, EXTERNAL_GIVING, GIFT, SOURCE_TABLES
 from almoner.sources.store import Part, TableStore
 
 # For each layer, the column whose sum shows at a glance whether two copies of it agree.
@@ -26,6 +26,12 @@ CONTROL_COLUMNS = {
     "propensity_score": PROPENSITY,
     "unified_prospect_model": COMBINED,
 }
+# The one table that each summary is made from.
+SUMMARIZED_TABLES = {
+    "giving_summary": GIFT.name,
+    "engagement_summary": ENGAGEMENT.name,
+    "external_giving_summary": EXTERNAL_GIVING.name,
+}
 LAYER_TOTALS = """
     SELECT '{layer}' AS layer, count(*) AS row_count,
            count(DISTINCT constituent_id) AS constituents,
@@ -41,11 +47,13 @@ class LiveModel:
     """Each write commits the changed sources together with the six layers rebuilt from them.
 
     So the layers never lag behind the sources, and a write that stops has changed neither. Once
-    the store is published, its views follow each commit.
+    the store is published, its views follow each commit. A summary that this object made is kept
+    for as long as nobody has written to it or to its table.
     """
 
     def __init__(self, store: TableStore, rules: ScoringRules = DEFAULT_RULES) -> None:
         self._store, self._rules = store, rules
+        self._committed: dict[str, list[str]] = {}
 
     def start_empty(self, database: str) -> None:
         """Empty the five sources, forget what was appended, and publish the store by name."""
@@ -69,10 +77,19 @@ class LiveModel:
 
     def _commit(self, contents: Iterable[Part]) -> None:
         store, parts = self._store, {part.table: part for part in contents}
-        sources = Sources.of(
-            lambda spec: store.read_part(parts.get(spec.name) or store.content(spec.name))
-        )
-        store.commit(replace=(parts | stage_layers(sources, store, self._rules)).values())
+        parts |= {name: store.content(name) for name in Sources._fields if name not in parts}
+        sources = Sources.of(lambda spec: store.read_part(parts[spec.name]))
+        current = [
+            store.content(summary)
+            for summary, table in SUMMARIZED_TABLES.items()
+            if self._is_unchanged(parts[table]) and self._is_unchanged(store.content(summary))
+        ]
+        parts |= stage_layers(sources, store, self._rules, current)
+        store.commit(replace=parts.values())
+        self._committed = {name: list(part.folders) for name, part in parts.items()}
+
+    def _is_unchanged(self, part: Part) -> bool:
+        return self._committed.get(part.table) == list(part.folders)
 
 
 def layer_totals(spark: SparkSession, database: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,11 +66,20 @@ def stage_model(
 
 
 def stage_layers(
-    sources: Sources, store: TableStore, rules: ScoringRules = DEFAULT_RULES
+    sources: Sources,
+    store: TableStore,
+    rules: ScoringRules = DEFAULT_RULES,
+    current: Iterable[Part] = (),
 ) -> dict[str, Part]:
-    """Write each of the six layers once. The scores are made from the summaries as written."""
-    written = store.stage_all(dict(zip(SUMMARY_COLUMNS, summarize(sources, rules))))
-    summaries = Summaries(*map(store.read_part, written.values()))
+    """Write each of the six layers once. The scores are made from the summaries as written.
+
+    The ``current`` summaries were made from these same sources and rules, and stay as they are.
+    """
+    kept = {part.table: part for part in current}
+    named = zip(SUMMARY_COLUMNS, summarize(sources, rules))
+    written = kept | store.stage_all({name: df for name, df in named if name not in kept})
+    whole = (written[name]._replace(layout=Layout()) for name in SUMMARY_COLUMNS)
+    summaries = Summaries(*map(store.read_part, whole))
     shown = {
         name: part._replace(layout=Layout(shown=SUMMARY_COLUMNS[name]))
         for name, part in written.items()

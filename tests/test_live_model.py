@@ -56,6 +56,17 @@ def test_a_stopped_write_changes_no_view_and_a_restart_takes_the_export_again(sp
     assert rows(analyst.table("restarted.giving_summary"), "lifetime_giving") == [(100,)]
 
 
+def test_a_merge_keeps_the_summaries_unless_another_job_changed_their_table(data, store):
+    data.add(constituent=[person("C1")], gift=[gift("C1")])
+    model = LiveModel(store)
+    model.replace(data.sources())
+    contacts = store.content("engagement_summary")
+    store.commit(append=[store.stage("gift", data.table("gift"))])
+    model.merge(data.table("constituent_change"))
+    assert store.content("engagement_summary") == contacts
+    assert rows(store.read("unified_prospect_model"), "lifetime_giving") == [(200,)]
+
+
 def as_text(value) -> str | None:
     if isinstance(value, datetime):
         value = value.replace(microsecond=0)
